@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from incimart.operators.constraints import constraint_report
 from incimart.operators.relational import rank_within, sum_by_key
 from incimart.sources.tables import read_catalog, read_mart
 
@@ -167,12 +168,14 @@ def state_share_of_national(spark: SparkSession, data_dir: str) -> DataFrame:
     per_state = mart.groupBy("estado").agg(
         F.sum("total_emergencias").cast("bigint").alias("total"),
         F.sum("total_delitos").alias("_d"), F.sum("total_accidentes").alias("_a"))
-    everything = Window.partitionBy()  # per-state rows only: tens of rows
+    # The national totals are three numbers; fetch them once and divide.
+    nt, nd, na = mart.agg(F.sum("total_emergencias"), F.sum("total_delitos"),
+                          F.sum("total_accidentes")).first()
     return per_state.select(
         "estado", "total",
-        (F.col("total") / F.sum("total").over(everything)).alias("participacion"),
-        (F.col("_d") / F.sum("_d").over(everything)).alias("participacion_delitos"),
-        (F.col("_a") / F.sum("_a").over(everything)).alias("participacion_accidentes"))
+        (F.col("total") / F.lit(nt)).alias("participacion"),
+        (F.col("_d") / F.lit(nd)).alias("participacion_delitos"),
+        (F.col("_a") / F.lit(na)).alias("participacion_accidentes"))
 
 
 def rolling_7day_state_emergencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,28 +317,6 @@ MART_NOT_NULL = ("id", "fecha", "estado", "total_delitos", "total_accidentes", "
 MAX_NAME_LENGTH = 100
 
 
-def constraint_report(df: DataFrame, not_null=MART_NOT_NULL, primary_key: str = "id",
-                      max_length: dict[str, int] | None = None) -> DataFrame:
-    """Violations per declared rule: ``not_null_<col>``, ``primary_key_<col>``
-    (rows whose key value appears more than once) and ``max_length_<col>``
-    (values longer than n code points).  One row per rule, 0 when it holds."""
-    max_length = {"estado": MAX_NAME_LENGTH} if max_length is None else max_length
-    rules = [f"not_null_{c}" for c in not_null] + [f"primary_key_{primary_key}"] + \
-        [f"max_length_{c}" for c in max_length]
-    row_checks = df.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in not_null],
-        *[F.count_if(F.char_length(c) > n).alias(f"max_length_{c}") for c, n in max_length.items()])
-    dup = (df.groupBy(primary_key).agg(F.count(F.lit(1)).alias("_n"))
-           .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("_v")))
-    row_rules = [r for r in rules if not r.startswith("primary_key_")]
-    stack = ", ".join(f"'{r}', `{r}`" for r in row_rules)
-    long = (row_checks.selectExpr(f"stack({len(row_rules)}, {stack}) as (regla, violaciones)")
-            .unionByName(dup.select(F.lit(f"primary_key_{primary_key}").alias("regla"),
-                                    F.col("_v").alias("violaciones"))))
-    from incimart.operators.relational import fixed_rows
-    return fixed_rows(long, "regla", rules, "violaciones")
-
-
 def mart_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored mart against its declared constraints."""
-    return constraint_report(read_mart(spark, data_dir))
+    return constraint_report(read_mart(spark, data_dir), MART_NOT_NULL, "id", {"estado": MAX_NAME_LENGTH})
