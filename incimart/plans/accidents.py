@@ -283,3 +283,14 @@ def accident_store_partitioned(spark: SparkSession, data_dir: str,
     back = spark.read.parquet(target)
     return back.select(F.col("code").cast("bigint").alias("code"), F.col("anio").cast("int").alias("anio"),
                        "mes", "dia", "fecha", "estado")
+
+
+def accident_peak_hours_by_state(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each state's k hours of day with the most usable accidents, to see when
+    its emergency services saturate (ties broken by the earlier hour)."""
+    rows = _usable(spark, data_dir, keep=("ID_HORA",))
+    hora = decimal_int(F.trim("ID_HORA"), "int")
+    counts = (rows.select("estado", hora.alias("hora")).where(F.col("hora").between(0, 23))
+              .groupBy("estado", "hora").agg(F.count(F.lit(1)).alias("accidentes")))
+    ranked = rank_within(counts, ["estado"], [F.desc("accidentes"), F.asc("hora")], k)
+    return ranked.select("estado", F.col("rango").cast("int").alias("rango"), "hora", "accidentes")

@@ -174,3 +174,15 @@ HAVING count(*) >= 2
     "PASAMUERTO", "PASAHERIDO", "PEATMUERTO", "PEATHERIDO", "CLASACC", "ESTATUS")))
 
 ACCIDENT_STORE_PARTITIONED_SQL = ACCIDENT_RECORDS_CONFORMED_SQL
+
+ACCIDENT_PEAK_HOURS_BY_STATE_SQL = f"""
+WITH {CLASSIFIED_ACCIDENTS_CTE},
+h AS (
+    SELECT estado, CASE WHEN regexp_full_match(trim(ID_HORA, ' '), '[0-9]+')
+                        THEN try_cast(trim(ID_HORA, ' ') AS INTEGER) END AS hora
+    FROM usable
+),
+g AS (SELECT estado, hora, count(*) AS accidentes FROM h WHERE hora BETWEEN 0 AND 23 GROUP BY estado, hora),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY estado ORDER BY accidentes DESC, hora) AS INTEGER) AS rango FROM g)
+SELECT estado, rango, hora, accidentes FROM r WHERE rango <= 3
+"""

@@ -293,3 +293,19 @@ def crime_description_top_words(spark: SparkSession, data_dir: str, k: int = 10)
     counts = word_counts_by_type(latest_versions(read_crimes(spark, data_dir)))
     ranked = rank_within(counts, ["tipo"], [F.desc("veces"), F.asc("palabra")], k)
     return ranked.select("tipo", F.col("rango").cast("int").alias("rango"), "palabra", "veces")
+
+
+HOUR_TEXT = r"^[0-9]{1,2}:[0-9]{2}$"
+
+
+def crime_hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current crime reports by ISO weekday of the incident date and hour of
+    day (from ``hora``, ``HH:MM``), the crime side of when emergency services
+    saturate.  Reports without a readable date or hour are left out."""
+    latest = latest_versions(read_crimes(spark, data_dir))
+    hora = F.trim("hora")
+    hour = F.when(hora.rlike(HOUR_TEXT), F.split(hora, ":")[0].try_cast("int"))
+    fecha = parse_flexible_date("fecha")
+    return (latest.select((F.weekday(fecha) + 1).alias("dia_semana"), hour.alias("hora"))
+            .where(F.col("dia_semana").isNotNull() & F.col("hora").between(0, 23))
+            .groupBy("dia_semana", "hora").agg(F.count(F.lit(1)).alias("reportes")))

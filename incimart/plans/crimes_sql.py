@@ -64,3 +64,26 @@ SELECT regla, CAST(filas AS BIGINT) AS filas FROM (
 ) ORDER BY ord
 """.replace("ALL_COLUMNS", "id_reporte, fecha, hora, estado, municipio, delito, modalidad, victimas, "
                            "descripcion, estatus, capturado")
+
+CRIME_HOUR_WEEKDAY_HEATMAP_SQL = """
+WITH latest AS (
+    SELECT DISTINCT * FROM crime_reports c
+    WHERE capturado = (SELECT max(capturado) FROM crime_reports d WHERE d.id_reporte = c.id_reporte)
+),
+parsed AS (
+    SELECT CASE
+             WHEN regexp_full_match(trim(fecha, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+               THEN CAST(try_strptime(trim(fecha, ' '), '%Y-%m-%d') AS DATE)
+             WHEN regexp_full_match(trim(fecha, ' '), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+               THEN CAST(try_strptime(trim(fecha, ' '), '%d/%m/%Y') AS DATE)
+             WHEN regexp_full_match(trim(fecha, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+               THEN CAST(try_strptime(trim(fecha, ' '), '%Y-%m-%d %H:%M:%S') AS DATE)
+           END AS dia,
+           CASE WHEN regexp_full_match(trim(hora, ' '), '[0-9]{1,2}:[0-9]{2}')
+                THEN try_cast(split_part(trim(hora, ' '), ':', 1) AS INTEGER) END AS h
+    FROM latest
+)
+SELECT CAST(isodow(dia) AS INTEGER) AS dia_semana, h AS hora, count(*) AS reportes
+FROM parsed WHERE dia IS NOT NULL AND h BETWEEN 0 AND 23
+GROUP BY ALL
+"""
