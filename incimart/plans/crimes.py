@@ -176,9 +176,9 @@ def infer_text_types(df: DataFrame) -> DataFrame:
         col = F.col(c)
         checks += [
             F.count(col).alias(f"{c}__n"),
-            F.bool_and(F.coalesce(col.rlike(INTEGER_TEXT) & col.try_cast("bigint").isNotNull(),
-                                  F.lit(True))).alias(f"{c}__int"),
-            F.bool_and(F.coalesce(col.rlike(DECIMAL_TEXT), F.lit(True))).alias(f"{c}__dec"),
+            F.bool_and(col.isNull() | (col.rlike(INTEGER_TEXT) & col.try_cast("bigint").isNotNull()))
+            .alias(f"{c}__int"),
+            F.bool_and(col.isNull() | col.rlike(DECIMAL_TEXT)).alias(f"{c}__dec"),
         ]
     verdict = nulled.agg(*checks).first() if checks else None
     out = []

@@ -19,7 +19,17 @@ def duckdb_rows(sql: str, data_dir: str):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    types = [str(d[1]) for d in cur.description]
+    rows = cur.fetchall()
+    duckdb_rows.types = types
+    return cols, rows
+
+
+# Spark simple type name -> DuckDB type names it may come back as.
+SAME_TYPE = {
+    "bigint": {"BIGINT", "HUGEINT"}, "int": {"INTEGER"}, "double": {"DOUBLE", "FLOAT"},
+    "string": {"VARCHAR"}, "date": {"DATE"}, "timestamp_ntz": {"TIMESTAMP"}, "array<bigint>": {"BIGINT[]"},
+}
 
 
 def _norm(v):
@@ -64,5 +74,8 @@ def assert_same_rows(actual, expected, ordered: bool = False):
 def assert_matches_sql(df, sql: str, data_dir: str, ordered: bool = False):
     cols, expected = duckdb_rows(sql, data_dir)
     assert df.columns == cols, f"columns {df.columns} != {cols}"
+    for (name, spark_type), duck_type in zip(df.dtypes, duckdb_rows.types):
+        assert duck_type in SAME_TYPE.get(spark_type, {spark_type.upper()}), \
+            f"column {name}: {spark_type} vs {duck_type}"
     actual = [tuple(r) for r in df.collect()]
     assert_same_rows(actual, expected, ordered)
