@@ -33,14 +33,19 @@ CRIME_COLUMNS = ("id_reporte", "fecha", "hora", "estado", "municipio", "delito",
 # Reusable transformations
 # --------------------------------------------------------------------------
 
-def latest_versions(crimes: DataFrame, first_capture: str | None = None) -> DataFrame:
+def latest_versions(crimes: DataFrame, first_capture: str | None = None,
+                    columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per ``id_reporte``: the version with the greatest ``capturado``.
 
     Rows sharing id and capture time are identical, so the choice is unique.
     With ``first_capture`` set, the earliest ``capturado`` of the report is
-    added under that name in the same aggregation.
+    added under that name in the same aggregation.  ``columns`` limits the
+    carried columns (``capturado`` is always kept), so long narratives are
+    not shuffled by callers that never read them.
     """
     cols = [c for c in crimes.columns if c != "id_reporte"]
+    if columns is not None:
+        cols = [c for c in cols if c in columns or c == "capturado"]
     aggs = [F.max_by(F.struct(*cols), "capturado").alias("_v")]
     extra = []
     if first_capture:
@@ -74,14 +79,21 @@ def state_resolution(crimes: DataFrame, catalog: DataFrame) -> DataFrame:
     return resolve_names(crimes, "estado", catalog)
 
 
-def conform_reports(latest: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+CONFORMED_SOURCE_COLUMNS = ("fecha", "estado", "delito", "estatus", "capturado")
+
+
+def conform_reports(latest: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = (),
+                    spellings: DataFrame | None = None) -> DataFrame:
     """Current reports with parsed dates and catalog state names.
 
     ``latest`` holds one row per report (see :func:`latest_versions`).  The
-    spelling lookup has one row per distinct spelling; adaptive execution
-    turns its join into a broadcast once the lookup is seen to be small.
+    spelling lookup has one row per distinct spelling, taken from
+    ``spellings`` (any frame with an ``estado`` column covering the reports,
+    typically the raw feed: a one-column scan) or else from ``latest``;
+    adaptive execution turns its join into a broadcast once the lookup is
+    seen to be small.
     """
-    lookup = state_resolution(latest, catalog)
+    lookup = state_resolution(spellings if spellings is not None else latest, catalog)
     return (latest.join(lookup, "estado", "left")
             .select("id_reporte",
                     parse_flexible_date("fecha").alias("fecha"),
@@ -89,8 +101,14 @@ def conform_reports(latest: DataFrame, catalog: DataFrame, keep: tuple[str, ...]
                     "delito", "estatus", "capturado", *keep))
 
 
-def conformed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform_reports(latest_versions(read_crimes(spark, data_dir)), read_catalog(spark, data_dir))
+def conformed_reports(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (),
+                      first_capture: str | None = None) -> DataFrame:
+    """Conformed current reports read from ``data_dir`` (see :func:`conform_reports`)."""
+    crimes = read_crimes(spark, data_dir)
+    latest = latest_versions(crimes, first_capture=first_capture,
+                             columns=CONFORMED_SOURCE_COLUMNS + tuple(keep))
+    extra = tuple(keep) + ((first_capture,) if first_capture else ())
+    return conform_reports(latest, read_catalog(spark, data_dir), keep=extra, spellings=crimes)
 
 
 # --------------------------------------------------------------------------
@@ -141,8 +159,7 @@ def crime_types_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_lag_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from incident to first capture of each report, per state."""
-    latest = latest_versions(read_crimes(spark, data_dir), first_capture="primera")
-    reports = (conform_reports(latest, read_catalog(spark, data_dir), keep=("primera",))
+    reports = (conformed_reports(spark, data_dir, first_capture="primera")
                .where(F.col("fecha").isNotNull())
                .select("estado", F.datediff(F.to_date("primera"), F.col("fecha")).alias("lag")))
     stats = reports.groupBy("estado").agg(
@@ -275,22 +292,23 @@ def word_counts_by_type(reports: DataFrame) -> DataFrame:
     """Occurrences of every word per crime type in the narratives.
 
     Spark splits the text into runs of letters and combining marks and counts
-    them per (type, run); only the distinct runs pass through Python, where
-    they are NFC-normalised, re-split into letter runs and lower-cased.
+    them per (type, run) - a table bounded by types x vocabulary.  Only those
+    aggregated rows pass through Python, where each run is NFC-normalised,
+    re-split into letter runs and lower-cased; a second aggregation merges
+    runs that normalise to the same word.
     """
     runs = (reports.where(F.col("descripcion").isNotNull())
             .select(F.lower(F.trim("delito")).alias("tipo"),
-                    F.explode(F.regexp_extract_all("descripcion", F.lit(r"[\p{L}\p{M}]+"), 0)).alias("_run"))
+                    F.explode(F.split("descripcion", r"[^\p{L}\p{M}]+")).alias("_run"))
+            .where(F.col("_run") != "")
             .groupBy("tipo", "_run").agg(F.count(F.lit(1)).alias("_n")))
-    distinct_runs = runs.select("_run").distinct().withColumn("_words", nfc_words("_run"))
-    return (runs.join(distinct_runs, "_run")
-            .select("tipo", F.explode("_words").alias("palabra"), "_n")
+    return (runs.select("tipo", F.explode(nfc_words("_run")).alias("palabra"), "_n")
             .groupBy("tipo", "palabra").agg(F.sum("_n").cast("bigint").alias("veces")))
 
 
 def crime_description_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent words in current narratives for each crime type."""
-    counts = word_counts_by_type(latest_versions(read_crimes(spark, data_dir)))
+    counts = word_counts_by_type(latest_versions(read_crimes(spark, data_dir), columns=("delito", "descripcion")))
     ranked = rank_within(counts, ["tipo"], [F.desc("veces"), F.asc("palabra")], k)
     return ranked.select("tipo", F.col("rango").cast("int").alias("rango"), "palabra", "veces")
 
@@ -302,7 +320,7 @@ def crime_hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current crime reports by ISO weekday of the incident date and hour of
     day (from ``hora``, ``HH:MM``), the crime side of when emergency services
     saturate.  Reports without a readable date or hour are left out."""
-    latest = latest_versions(read_crimes(spark, data_dir))
+    latest = latest_versions(read_crimes(spark, data_dir), columns=("fecha", "hora"))
     hora = F.trim("hora")
     hour = F.when(hora.rlike(HOUR_TEXT), F.split(hora, ":")[0].try_cast("int"))
     fecha = parse_flexible_date("fecha")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incimart.operators.graph import components_from_memberships
-from incimart.plans.crimes import conform_reports, latest_versions
+from incimart.plans.crimes import CONFORMED_SOURCE_COLUMNS, conform_reports, latest_versions
 from incimart.sources.tables import read_catalog, read_crimes
 
 MIN_NARRATIVE_WORDS = 20
@@ -29,10 +29,12 @@ def _groups(reports: DataFrame, key_cols: list[str], tag: int) -> DataFrame:
     return keyed.join(shared, key_cols).select(F.col("id_reporte").alias("node"), "group")
 
 
-def link_reports(latest: DataFrame, catalog: DataFrame) -> DataFrame:
+def link_reports(crimes: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(id_reporte, grupo, tamano)`` for every report in a group of two or
     more linked reports; ``grupo`` is the smallest id of the group."""
-    conformed = conform_reports(latest, catalog, keep=("hora", "descripcion"))
+    keep = ("hora", "descripcion")
+    latest = latest_versions(crimes, columns=CONFORMED_SOURCE_COLUMNS + keep)
+    conformed = conform_reports(latest, catalog, keep=keep, spellings=crimes)
     words = F.size(F.split(F.trim("descripcion"), r"\s+"))
     reports = conformed.select(
         "id_reporte", "fecha", "estado", "hora",
@@ -48,4 +50,4 @@ def link_reports(latest: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def crime_report_linkage_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link crime reports describing the same incident into groups."""
-    return link_reports(latest_versions(read_crimes(spark, data_dir)), read_catalog(spark, data_dir))
+    return link_reports(read_crimes(spark, data_dir), read_catalog(spark, data_dir))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from incimart.plans.accidents import count_accidents_by_day_state, usable_accidents
 from incimart.plans.cases import count_case_files_by_day
 from incimart.plans.crimes import (
-    conform_reports, count_crimes_by_day, count_crimes_by_day_state, latest_versions,
+    CONFORMED_SOURCE_COLUMNS, conform_reports, count_crimes_by_day, count_crimes_by_day_state, latest_versions,
 )
 from incimart.sources.tables import read_accidents, read_case_files, read_catalog, read_crimes, read_mart
 
@@ -53,7 +53,8 @@ def build_mart(crimes: DataFrame, accidents: DataFrame, catalog: DataFrame) -> D
 def build_normalized_mart(crimes: DataFrame, accidents: DataFrame, catalog: DataFrame) -> DataFrame:
     """The normalized mart (DATE keys): current reports with parsed dates and
     resolved states, joined to usable-accident counts."""
-    reports = (conform_reports(latest_versions(crimes), catalog)
+    latest = latest_versions(crimes, columns=CONFORMED_SOURCE_COLUMNS)
+    reports = (conform_reports(latest, catalog, spellings=crimes)
                .where(F.col("fecha").isNotNull() & F.col("estado").isNotNull()))
     crime_side = reports.groupBy("fecha", "estado").agg(F.count(F.lit(1)).alias("total_delitos"))
     accident_side = (usable_accidents(accidents, catalog)
