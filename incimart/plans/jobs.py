@@ -8,15 +8,16 @@
   feeds plus the comparison loaded as tables.
 * ``ingest_*`` - land one raw feed as a table, typed only where stated.
 
-Row counts are gathered with :class:`pyspark.sql.Observation`, so reporting
-how many rows were read or rejected costs no extra pass over the data.
+Row counts come from what a job has already written or aggregated (the
+landed table, the per-reason accident counts), so reporting them costs no
+extra pass over the raw feed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incimart.plans.accidents import classify_accidents
@@ -24,6 +25,7 @@ from incimart.plans.crimes import count_crimes_by_day_state
 from incimart.plans.maintenance import export_mart_csv
 from incimart.plans.mart import MART_COLUMNS, add_total, compare_daily_sources
 from incimart.sources.csv_io import LATIN1, UTF8, cast_columns, read_csv_text
+from incimart.session import ensure_checkpoint_dir
 from incimart.sources.tables import ACCIDENT_COLUMNS
 
 CRIME_TYPES = {"id_reporte": "bigint", "capturado": "timestamp_ntz"}
@@ -38,10 +40,6 @@ class JobResult:
     metrics: dict[str, int] = field(default_factory=dict)
 
 
-def _observed(obs: Observation) -> dict[str, int]:
-    return {k: int(v) for k, v in obs.get.items()}
-
-
 # --------------------------------------------------------------------------
 # Raw feeds
 # --------------------------------------------------------------------------
@@ -67,10 +65,11 @@ def read_case_file_feed(spark: SparkSession, path: str) -> DataFrame:
     return cast_columns(raw, CASE_FILE_TYPES)
 
 
-def _land(df: DataFrame, path: str, name: str) -> JobResult:
-    obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("filas_leidas")).write.mode("overwrite").parquet(path)
-    return JobResult(df.sparkSession.read.parquet(path), _observed(obs))
+def _land(df: DataFrame, path: str, metric: str = "filas_leidas") -> JobResult:
+    """Write ``df`` as a Parquet table (replacing it) and count what landed."""
+    df.write.mode("overwrite").parquet(path)
+    landed = df.sparkSession.read.parquet(path)
+    return JobResult(landed, {metric: landed.count()})
 
 
 def ingest_accident_feed(spark: SparkSession, feed_path: str, table_path: str) -> JobResult:
@@ -79,17 +78,17 @@ def ingest_accident_feed(spark: SparkSession, feed_path: str, table_path: str) -
     missing = [c for c in ACCIDENT_COLUMNS if c not in feed.columns]
     if missing:
         raise ValueError(f"accident feed lacks columns {missing}")
-    return _land(feed.select(*ACCIDENT_COLUMNS), table_path, "accident_feed")
+    return _land(feed.select(*ACCIDENT_COLUMNS), table_path)
 
 
 def ingest_crime_feed(spark: SparkSession, feed_path: str, table_path: str) -> JobResult:
     """Land the own crime feed as a typed raw table, replacing the previous load."""
-    return _land(read_crime_feed(spark, feed_path), table_path, "crime_feed")
+    return _land(read_crime_feed(spark, feed_path), table_path)
 
 
 def ingest_case_file_feed(spark: SparkSession, feed_path: str, table_path: str) -> JobResult:
     """Land the external case-file export as a typed raw table."""
-    return _land(read_case_file_feed(spark, feed_path), table_path, "case_file_feed")
+    return _land(read_case_file_feed(spark, feed_path), table_path)
 
 
 # --------------------------------------------------------------------------
@@ -102,25 +101,30 @@ def run_emergency_mart_job(spark: SparkSession, crimes_path: str, accidents_path
     replace the mart table and export it as CSV.
 
     Metrics: accident rows read and rows left out for a bad code or date.
-    The mart is written once and the CSV is exported from the written table,
-    so the feeds are scanned a single time.
+    Accidents are aggregated once per (fecha, estado, rejection reason); that
+    small table is checkpointed and feeds both the mart and the metrics.  The
+    mart is written once and the CSV is exported from the written table, so
+    each feed is scanned a single time.
     """
+    ensure_checkpoint_dir(spark)
     crimes = read_csv_text(spark, crimes_path, encoding=UTF8, multiline=True)
     accidents = read_accident_feed(spark, accidents_path)
-    obs = Observation("accident_quality")
-    classified = classify_accidents(accidents, catalog).observe(
-        obs,
-        F.count(F.lit(1)).alias("accidentes_leidos"),
-        F.count_if(F.col("motivo").startswith("code")).alias("rechazos_codigo"),
-        F.count_if(F.col("motivo").startswith("date")).alias("rechazos_fecha"))
-    accident_side = (classified.where(F.col("motivo").isNull())
-                     .groupBy("fecha", "estado").agg(F.count(F.lit(1)).alias("total_accidentes")))
+    per_reason = (classify_accidents(accidents, catalog)
+                  .groupBy("fecha", "estado", "motivo").agg(F.count(F.lit(1)).alias("n"))
+                  .checkpoint())
+    accident_side = (per_reason.where(F.col("motivo").isNull())
+                     .select("fecha", "estado", F.col("n").alias("total_accidentes")))
     crime_side = count_crimes_by_day_state(crimes)
     mart = add_total(crime_side.join(accident_side, ["fecha", "estado"], "inner")).select(*MART_COLUMNS)
     mart.write.mode("overwrite").parquet(mart_path)
     stored = spark.read.parquet(mart_path)
     export_mart_csv(stored, csv_path)
-    return JobResult(stored, _observed(obs))
+    metrics = per_reason.agg(
+        F.sum("n").alias("accidentes_leidos"),
+        F.coalesce(F.sum(F.when(F.col("motivo").startswith("code"), F.col("n"))), F.lit(0)).alias("rechazos_codigo"),
+        F.coalesce(F.sum(F.when(F.col("motivo").startswith("date"), F.col("n"))), F.lit(0)).alias("rechazos_fecha"),
+    ).first().asDict()
+    return JobResult(stored, {k: int(v or 0) for k, v in metrics.items()})
 
 
 def run_source_comparison_job(spark: SparkSession, own_path: str, external_path: str,
@@ -132,11 +136,7 @@ def run_source_comparison_job(spark: SparkSession, own_path: str, external_path:
     """
     own = read_csv_text(spark, own_path, encoding=UTF8, multiline=True, lower_headers=True)
     external = read_csv_text(spark, external_path, encoding=UTF8, multiline=True, lower_headers=True)
-    own_obs, ext_obs = Observation("own_feed"), Observation("external_feed")
-    own.observe(own_obs, F.count(F.lit(1)).alias("filas_propia")).write.mode("overwrite").parquet(own_table)
-    external.observe(ext_obs, F.count(F.lit(1)).alias("filas_externa")) \
-        .write.mode("overwrite").parquet(external_table)
-    landed_own = spark.read.parquet(own_table)
-    landed_ext = spark.read.parquet(external_table)
-    compare_daily_sources(landed_own, landed_ext).write.mode("overwrite").parquet(comparison_table)
-    return JobResult(spark.read.parquet(comparison_table), {**_observed(own_obs), **_observed(ext_obs)})
+    landed_own = _land(own, own_table, "filas_propia")
+    landed_ext = _land(external, external_table, "filas_externa")
+    compare_daily_sources(landed_own.table, landed_ext.table).write.mode("overwrite").parquet(comparison_table)
+    return JobResult(spark.read.parquet(comparison_table), {**landed_own.metrics, **landed_ext.metrics})
