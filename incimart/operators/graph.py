@@ -38,7 +38,7 @@ def components_from_memberships(memberships: DataFrame, node: str = "node", grou
     ensure_checkpoint_dir(spark)
     m = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint()
     labels = m.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         group_labels = (m.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl")))
         proposed = (m.join(group_labels, "g").groupBy("n").agg(F.min("gl").alias("label")))
         new_labels = (labels.join(proposed.withColumnRenamed("label", "p"), "n", "left")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from incimart.operators.graph import components_from_memberships
 from incimart.plans.crimes import CONFORMED_SOURCE_COLUMNS, conform_reports, latest_versions
+from incimart.session import ensure_checkpoint_dir
 from incimart.sources.tables import read_catalog, read_crimes
 
 MIN_NARRATIVE_WORDS = 20
@@ -36,10 +37,12 @@ def link_reports(crimes: DataFrame, catalog: DataFrame) -> DataFrame:
     latest = latest_versions(crimes, columns=CONFORMED_SOURCE_COLUMNS + keep)
     conformed = conform_reports(latest, catalog, keep=keep, spellings=crimes)
     words = F.size(F.split(F.trim("descripcion"), r"\s+"))
+    # Materialised once: both kinds of key read these rows twice each.
+    ensure_checkpoint_dir(crimes.sparkSession)
     reports = conformed.select(
         "id_reporte", "fecha", "estado", "hora",
         F.when(F.col("descripcion").isNotNull() & (words >= MIN_NARRATIVE_WORDS), F.col("descripcion"))
-        .alias("narrativa"))
+        .alias("narrativa")).checkpoint()
     memberships = _groups(reports, ["fecha", "estado", "hora"], 0).unionByName(
         _groups(reports, ["narrativa"], 1))
     comps = components_from_memberships(memberships)
