@@ -67,25 +67,26 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     return ranked
 
 
-def nearest_rank_percentiles(df: DataFrame, group: Sequence[str], value: str,
-                             percents: Mapping[str, int]) -> DataFrame:
-    """Exact nearest-rank percentiles per group.
-
-    For each alias -> percent ``p``, the smallest ``value`` such that at
-    least ``p`` percent of the group's values are at or below it.  Works on
-    counts per (group, value) followed by a running sum, so no group is ever
-    collected into one buffer: the work per group is bounded by its number
-    of distinct values.  Rows with a null ``value`` are ignored.
+def distribution_stats(df: DataFrame, group: Sequence[str], value: str,
+                       percents: Mapping[str, int], extra: Mapping[str, object] | None = None) -> DataFrame:
+    """Count ``n``, mean ``mean``, maximum ``max`` and exact nearest-rank
+    percentiles of ``value`` per group, all from one table of counts per
+    (group, value) - so the input is scanned and shuffled once, and no group
+    is ever gathered whole.  ``extra`` maps an output name to a function of
+    (value column, count column) giving a further aggregate, for example the
+    number of values above a threshold.  Null values are ignored.
     """
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n")))
     running = Window.partitionBy(*group).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group)
     cum = (counts.withColumn("_cum", F.sum("_n").over(running))
-           .withColumn("_tot", F.sum("_n").over(whole)))
-    aggs = [F.min(F.when(F.col("_cum") * 100 >= F.col("_tot") * p, F.col(value))).alias(alias)
-            for alias, p in percents.items()]
+           .withColumn("_tot", F.sum("_n").over(Window.partitionBy(*group))))
+    v, n = F.col(value), F.col("_n")
+    aggs = [F.sum(n).alias("n"), (F.sum(v * n) / F.sum(n)).alias("mean"), F.max(v).alias("max")]
+    aggs += [F.min(F.when(F.col("_cum") * 100 >= F.col("_tot") * p, v)).alias(alias)
+             for alias, p in percents.items()]
+    aggs += [fn(v, n).alias(alias) for alias, fn in (extra or {}).items()]
     return cum.groupBy(*group).agg(*aggs)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incimart.functions.cleaning import is_missing, parse_flexible_date
-from incimart.operators.relational import fixed_rows, nearest_rank_percentiles, rank_within
+from incimart.operators.relational import distribution_stats, fixed_rows, rank_within
 from incimart.sources.tables import read_case_files
 
 LATE_REPORT_DAYS = 30
@@ -92,16 +92,11 @@ def case_reporting_delay_by_category(spark: SparkSession, data_dir: str) -> Data
     mean, exact nearest-rank median and 90th percentile, maximum and the
     number of files opened more than 30 days after the offence."""
     delays = case_delays(read_case_files(spark, data_dir))
-    stats = delays.groupBy("categoria_delito").agg(
-        F.count(F.lit(1)).alias("carpetas"),
-        F.avg("demora").alias("promedio"),
-        F.max("demora").alias("maximo"),
-        F.count_if(F.col("demora") > LATE_REPORT_DAYS).alias("tardias"))
-    pct = nearest_rank_percentiles(delays, ["categoria_delito"], "demora", {"p50": 50, "p90": 90})
-    return (stats.join(pct, stats["categoria_delito"].eqNullSafe(pct["categoria_delito"]))
-            .select(stats["categoria_delito"], "carpetas", "promedio",
-                    F.col("p50").cast("int").alias("p50"), F.col("p90").cast("int").alias("p90"),
-                    F.col("maximo").cast("int").alias("maximo"), "tardias"))
+    late = {"tardias": lambda v, n: F.coalesce(F.sum(F.when(v > LATE_REPORT_DAYS, n)), F.lit(0))}
+    stats = distribution_stats(delays, ["categoria_delito"], "demora", {"p50": 50, "p90": 90}, late)
+    return stats.select("categoria_delito", F.col("n").alias("carpetas"), F.col("mean").alias("promedio"),
+                        F.col("p50").cast("int").alias("p50"), F.col("p90").cast("int").alias("p90"),
+                        F.col("max").cast("int").alias("maximo"), F.col("tardias").cast("bigint").alias("tardias"))
 
 
 def approx_case_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -22,7 +22,7 @@ from incimart.functions.cleaning import (
     MISSING_TOKENS, is_iso_date_text, is_missing, null_if_missing, parse_flexible_date,
 )
 from incimart.functions.names import resolve_names
-from incimart.operators.relational import bounded_broadcast, fixed_rows, nearest_rank_percentiles, rank_within
+from incimart.operators.relational import bounded_broadcast, distribution_stats, fixed_rows, rank_within
 from incimart.sources.tables import read_catalog, read_crimes
 
 CRIME_COLUMNS = ("id_reporte", "fecha", "hora", "estado", "municipio", "delito", "modalidad",
@@ -162,15 +162,10 @@ def capture_lag_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = (conformed_reports(spark, data_dir, first_capture="primera")
                .where(F.col("fecha").isNotNull())
                .select("estado", F.datediff(F.to_date("primera"), F.col("fecha")).alias("lag")))
-    stats = reports.groupBy("estado").agg(
-        F.count(F.lit(1)).alias("reportes"),
-        F.avg("lag").alias("promedio"),
-        F.max("lag").alias("maximo"))
-    pct = nearest_rank_percentiles(reports, ["estado"], "lag", {"p50": 50, "p90": 90})
-    return (stats.join(pct, stats["estado"].eqNullSafe(pct["estado"]))
-            .select(stats["estado"], "reportes", "promedio",
-                    F.col("p50").cast("int").alias("p50"), F.col("p90").cast("int").alias("p90"),
-                    F.col("maximo").cast("int").alias("maximo")))
+    stats = distribution_stats(reports, ["estado"], "lag", {"p50": 50, "p90": 90})
+    return stats.select("estado", F.col("n").alias("reportes"), F.col("mean").alias("promedio"),
+                        F.col("p50").cast("int").alias("p50"), F.col("p90").cast("int").alias("p90"),
+                        F.col("max").cast("int").alias("maximo"))
 
 
 # Regular expressions for the raw-load typing pass.
