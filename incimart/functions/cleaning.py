@@ -92,6 +92,26 @@ def parse_flexible_date(col: Column | str) -> Column:
     )
 
 
+def clean_int_code(col: Column | str, strict: bool = False) -> Column:
+    """A region code from text: every tab and surrounding space removed,
+    then digits read as a BIGINT.  Junk, empty text and null give null; with
+    ``strict`` they stop the query with an error instead."""
+    c = _c(col)
+    code = decimal_int(strip_tabs_and_spaces(c))
+    if not strict:
+        return code
+    return F.when(code.isNotNull(), code).otherwise(
+        F.raise_error(F.concat(F.lit("invalid region code: "), F.coalesce(c.cast("string"), F.lit("null")))))
+
+
+def strict_date_from_parts(year: Column, month: Column, day: Column) -> Column:
+    """:func:`date_from_parts` that stops the query on a null part or an
+    impossible date instead of returning null."""
+    d = date_from_parts(year, month, day)
+    return F.when(d.isNotNull(), d).otherwise(F.raise_error(F.concat(
+        F.lit("invalid date: "), F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string")))))
+
+
 def count_text(col: Column | str) -> Column:
     """A count stored as text: digits after removing surrounding spaces give
     the number, anything else (null, junk, signs) gives 0."""

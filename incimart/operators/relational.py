@@ -30,6 +30,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def catalog_lookup(df: DataFrame, key: str | Column, catalog: DataFrame, catalog_key: str = "code",
+                   value: str = "estado", out: str = "estado", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Add ``out``: the catalog's ``value`` for ``df[key]`` (null when the key
+    is unknown).  The catalog is broadcast after a size check, so the lookup
+    adds no shuffle of ``df``."""
+    dim = bounded_broadcast(catalog.select(F.col(catalog_key).alias("_lk"), F.col(value).alias("_lv")), max_rows)
+    key_col = F.col(key) if isinstance(key, str) else key
+    return df.join(dim, key_col == dim["_lk"], "left").drop("_lk").withColumnRenamed("_lv", out)
+
+
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Discard rows with a null in any key column."""
     return df.dropna(subset=list(keys))

@@ -24,7 +24,7 @@ from incimart.functions.cleaning import (
     DIGITS, date_from_parts, decimal_int, is_missing, iso_text, strip_spaces,
     strip_tabs_and_spaces, count_text,
 )
-from incimart.operators.relational import bounded_broadcast, fixed_rows, rank_within
+from incimart.operators.relational import catalog_lookup, fixed_rows, rank_within
 from incimart.sources.tables import ACCIDENT_COLUMNS, read_accidents, read_catalog
 
 # Rejection reasons, in the order they are tested.
@@ -55,9 +55,7 @@ def classify_accidents(accidents: DataFrame, catalog: DataFrame,
               .withColumn("_mi", decimal_int("_m", "int"))
               .withColumn("_di", decimal_int("_d", "int"))
               .withColumn("fecha_dia", date_from_parts(F.col("_yi"), F.col("_mi"), F.col("_di"))))
-    cat = bounded_broadcast(catalog.select(F.col("code").alias("_cat_code"),
-                                           F.col("estado").alias("_cat_estado")))
-    joined = staged.join(cat, staged["_code"] == cat["_cat_code"], "left")
+    joined = catalog_lookup(staged, "_code", catalog, out="_cat_estado")
     motivo = (F.when(is_missing("_code_txt"), "code_missing")
               .when(~F.col("_code_txt").rlike(DIGITS), "code_invalid")
               .when(F.col("_cat_estado").isNull(), "code_unknown")

@@ -60,6 +60,23 @@ def load_mart_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def insert_rows(rows: DataFrame, path: str, staging: str) -> DataFrame:
+    """Append rows (no ids; date text is coerced to DATE) to the typed mart
+    table at ``path``: ids continue above the largest stored id, omitted
+    counts default to 0, and the combined table must still meet the declared
+    constraints.  The new table is written to ``staging`` (the current one
+    cannot be overwritten while it is being read); point readers at it, or
+    copy it over ``path``, once the call returns."""
+    spark = rows.sparkSession
+    stored = spark.read.parquet(path)
+    ensure_checkpoint_dir(spark)
+    new = prepare_mart_load(rows, start_id=_max_id(stored) + 1)
+    combined = stored.select(*MART_OUTPUT).unionByName(new).checkpoint()
+    assert_constraints(constraint_report(combined, MART_OUTPUT, "id", {"estado": 100}))
+    combined.write.mode("overwrite").parquet(staging)
+    return spark.read.parquet(staging)
+
+
 def mart_table_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Reload the stored mart's rows (ids regenerated) into a typed table."""
     rows = read_mart(spark, data_dir).drop("id")

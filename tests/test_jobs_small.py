@@ -180,3 +180,25 @@ def test_empty_inputs(spark, catalog):
     crimes_df = spark.createDataFrame([("2024-01-01", "Jalisco")], "fecha string, estado string")
     acc = spark.createDataFrame([("14", "2024", "1", "2")], "ID_ENTIDAD string, ANIO string, MES string, ID_DIA string")
     assert mart.build_mart(crimes_df, acc, catalog).count() == 0
+
+
+def test_strict_cleaning_raises(spark):
+    from incimart.functions.cleaning import clean_int_code, strict_date_from_parts
+    ok = spark.createDataFrame([("\t1\t4",)], "c string").select(clean_int_code("c", strict=True)).first()[0]
+    assert ok == 14
+    with pytest.raises(Exception, match="invalid region code"):
+        spark.createDataFrame([("x",)], "c string").select(clean_int_code("c", strict=True)).collect()
+    with pytest.raises(Exception, match="invalid date"):
+        spark.createDataFrame([(2023, 2, 30)], "y int, m int, d int").select(
+            strict_date_from_parts(F.col("y"), F.col("m"), F.col("d"))).collect()
+
+
+def test_insert_rows_continues_ids(spark):
+    path = fresh("mart")
+    base = spark.createDataFrame([r[:5] for r in MART_ROWS], "fecha date, estado string, total_delitos int, total_accidentes int, total_emergencias int")
+    maintenance.load_mart_table(base, path)
+    more = spark.createDataFrame([("2024-01-03", "C", 1, 1)], "fecha string, estado string, total_delitos int, total_accidentes int")
+    out = maintenance.insert_rows(more, path, fresh("staged"))
+    assert sorted(r.id for r in out.collect()) == [1, 2, 3, 4]
+    assert out.where("id = 4").first().asDict() == {"id": 4, "fecha": dt.date(2024, 1, 3), "estado": "C",
+                                                     "total_delitos": 1, "total_accidentes": 1, "total_emergencias": 0}
