@@ -172,3 +172,34 @@ def mart_vs_feeds_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
            .when(in_s, "solo_guardado").otherwise("solo_reconstruido"))
     return both.select("fecha", "estado", "delitos_guardado", "accidentes_guardado",
                        "delitos_reconstruido", "accidentes_reconstruido", cmp.alias("estado_cmp"))
+
+
+def emergency_hour_weekday_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When emergency services saturate, per state: current crime reports
+    (resolved state, parsed date, hour of ``hora``) and usable accidents (hour
+    of ``ID_HORA``) per ISO weekday and hour, their total, and ``rango``, the
+    rank of that weekday-hour within the state (1 = busiest; ties share a
+    rank).  Both sides are aggregated before they are joined."""
+    from incimart.functions.cleaning import decimal_int
+    from incimart.plans.accidents import usable_accidents
+    from incimart.plans.crimes import HOUR_TEXT, conformed_reports
+    from pyspark.sql import Window
+
+    reports = conformed_reports(spark, data_dir, keep=("hora",))
+    hora = F.trim("hora")
+    crime_side = (reports.select("estado", (F.weekday("fecha") + 1).alias("dia_semana"),
+                                 F.when(hora.rlike(HOUR_TEXT), F.split(hora, ":")[0].try_cast("int")).alias("hora"))
+                  .where(F.col("estado").isNotNull() & F.col("dia_semana").isNotNull() & F.col("hora").between(0, 23))
+                  .groupBy("estado", "dia_semana", "hora").agg(F.count(F.lit(1)).alias("delitos")))
+    accidents = usable_accidents(read_accidents(spark, data_dir), read_catalog(spark, data_dir), keep=("ID_HORA",))
+    accident_side = (accidents.select("estado", (F.weekday("fecha_dia") + 1).alias("dia_semana"),
+                                      decimal_int(F.trim("ID_HORA"), "int").alias("hora"))
+                     .where(F.col("hora").between(0, 23))
+                     .groupBy("estado", "dia_semana", "hora").agg(F.count(F.lit(1)).alias("accidentes")))
+    both = crime_side.join(accident_side, ["estado", "dia_semana", "hora"], "full_outer")
+    delitos = F.coalesce("delitos", F.lit(0)).cast("bigint")
+    accidentes = F.coalesce("accidentes", F.lit(0)).cast("bigint")
+    out = both.select("estado", "dia_semana", "hora", delitos.alias("delitos"), accidentes.alias("accidentes"),
+                      (delitos + accidentes).alias("total"))
+    busiest = Window.partitionBy("estado").orderBy(F.desc("total"))
+    return out.withColumn("rango", F.rank().over(busiest).cast("int"))

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from incimart.plans import crimes, mart
-from incimart.plans.accidents_sql import ACCIDENT_COUNTS_BY_DAY_STATE_SQL
+from incimart.plans.accidents_sql import ACCIDENT_COUNTS_BY_DAY_STATE_SQL, CLASSIFIED_ACCIDENTS_CTE
 
 from compare import duckdb_rows
 
@@ -154,3 +154,30 @@ def test_normalized_mart(spark, sf001, feed):
            for r in mart.emergency_mart_normalized(spark, sf001).collect()}
     want = {k: (n, acc[k], n + acc[k]) for k, n in crimes_side.items() if k in acc}
     assert got == want
+
+
+def test_hour_weekday_saturation(spark, sf001, feed):
+    raw, _, _, expected = feed
+    latest_hora = raw.sort_values("capturado").drop_duplicates("id_reporte", keep="last").set_index("id_reporte")["hora"]
+    counts = Counter()
+    for r in expected.itertuples():
+        h = latest_hora[r.id_reporte]
+        if none(r.fecha) is None or none(r.estado) is None or none(h) is None:
+            continue
+        h = h.strip(" ")
+        if not re.fullmatch(r"\d{1,2}:\d{2}", h) or not 0 <= int(h.split(":")[0]) <= 23:
+            continue
+        counts[(r.estado, r.fecha.isoweekday(), int(h.split(":")[0]))] += 1
+    _, acc = duckdb_rows(f"WITH {CLASSIFIED_ACCIDENTS_CTE} SELECT estado, isodow(dia_fecha), "
+                         "try_cast(trim(ID_HORA, ' ') AS INTEGER) FROM usable "
+                         "WHERE regexp_full_match(trim(ID_HORA, ' '), '[0-9]+')", sf001)
+    acc_counts = Counter((e, d, h) for e, d, h in acc if h is not None and 0 <= h <= 23)
+    got = {(r.estado, r.dia_semana, r.hora): (r.delitos, r.accidentes, r.total, r.rango)
+           for r in mart.emergency_hour_weekday_by_state(spark, sf001).collect()}
+    keys = set(counts) | set(acc_counts)
+    assert set(got) == keys
+    for k in keys:
+        d, a = counts[k], acc_counts[k]
+        assert got[k][:3] == (d, a, d + a)
+    for k, (_, _, t, rank) in got.items():
+        assert rank == 1 + sum(1 for k2, v in got.items() if k2[0] == k[0] and v[2] > t)
