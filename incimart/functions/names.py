@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from incimart.operators.relational import bounded_broadcast
+
 
 def _make_folder():
     # Built in a closure so the function ships to executors by value and the
@@ -68,7 +70,7 @@ def resolve_names(spellings: DataFrame, column: str, catalog: DataFrame,
            .agg(F.min("_cat").alias("_cat"), F.count("*").alias("_n"))
            .where(F.col("_n") == 1)
            .drop("_n"))
-    return (folded.join(F.broadcast(cat), "_fold", "left")
+    return (folded.join(bounded_broadcast(cat), "_fold", "left")
             .select(F.col(column), F.col("_cat").alias(out)))
 
 

@@ -7,14 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in the package relies on: adaptive execution re-plans
-# joins and shuffle sizes at runtime, and a fixed time zone keeps timestamp
-# arithmetic identical on every executor.
+# joins and shuffle sizes at runtime (and splits skewed join partitions), a
+# fixed time zone keeps timestamp arithmetic identical on every executor, and
+# the RocksDB state store keeps large streaming state (such as every report id
+# seen, for distinct counts) off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
