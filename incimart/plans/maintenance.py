@@ -60,6 +60,20 @@ def load_mart_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+MART_DDL = ("id BIGINT NOT NULL, fecha DATE NOT NULL, estado VARCHAR(100) NOT NULL, "
+            "total_delitos INT NOT NULL, total_accidentes INT NOT NULL, total_emergencias INT NOT NULL")
+
+
+def register_mart_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Drop and recreate the catalog table ``name`` over the Parquet data at
+    ``path`` with the mart's declared column types, so reports can read it
+    with ``spark.table(name)`` and SQL users see the typed schema.  Dropping
+    the table definition leaves the data in place."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({MART_DDL}) USING parquet LOCATION '{path}'")
+    return spark.table(name)
+
+
 def insert_rows(rows: DataFrame, path: str, staging: str) -> DataFrame:
     """Append rows (no ids; date text is coerced to DATE) to the typed mart
     table at ``path``: ids continue above the largest stored id, omitted

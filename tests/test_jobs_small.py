@@ -202,3 +202,14 @@ def test_insert_rows_continues_ids(spark):
     assert sorted(r.id for r in out.collect()) == [1, 2, 3, 4]
     assert out.where("id = 4").first().asDict() == {"id": 4, "fecha": dt.date(2024, 1, 3), "estado": "C",
                                                      "total_delitos": 1, "total_accidentes": 1, "total_emergencias": 0}
+
+
+def test_registered_table_reads_by_name(spark):
+    path = fresh("mart")
+    rows = spark.createDataFrame([r[:5] for r in MART_ROWS], "fecha date, estado string, total_delitos int, total_accidentes int, total_emergencias int")
+    maintenance.load_mart_table(rows, path)
+    table = maintenance.register_mart_table(spark, "mart_for_reports", path)
+    assert table.count() == 3
+    assert [tuple(r) for r in reports.top_states_report(spark.table("mart_for_reports"), 1).collect()] == [("B", 13, 6, 7)]
+    maintenance.register_mart_table(spark, "mart_for_reports", path)
+    assert spark.table("mart_for_reports").count() == 3
