@@ -63,7 +63,7 @@ def accident_features(accidents: DataFrame, catalog: DataFrame) -> DataFrame:
         (F.weekday("fecha_dia") + 1).cast("string").alias("cat_dia"),
         *[count_text(c).cast("double").alias(f"num_{c}") for c in VEHICLE_COLUMNS],
         F.coalesce(F.when((age > 0) & (age < 110), age), F.lit(0)).cast("double").alias("num_edad"),
-        (F.col("CLASACC") == "Fatal").cast("int").alias("fatal"))
+        (F.col("CLASACC") == "Fatal").cast("int").alias("fatal"))  # null when the class is unknown
 
 
 def fatality_pipeline(categories: list[str], numeric: list[str]) -> Pipeline:
@@ -79,8 +79,9 @@ def fatality_pipeline(categories: list[str], numeric: list[str]) -> Pipeline:
 def train_and_score_fatality(features: DataFrame, train_year: int = 2023, score_year: int = 2024) -> DataFrame:
     """Fit on ``train_year`` (fatal rows re-weighted to balance the classes)
     and score ``score_year``: ``probabilidad`` of a fatal outcome and the
-    0/1 ``prediccion``."""
-    train = features.where(F.col("anio") == train_year)
+    0/1 ``prediccion``.  Rows whose class is unknown do not train the model
+    but are scored (their ``fatal`` stays null)."""
+    train = features.where((F.col("anio") == train_year) & F.col("fatal").isNotNull())
     fatal_share = train.agg(F.avg("fatal")).first()[0] or 0.5
     weighted = train.withColumn(
         "peso", F.when(F.col("fatal") == 1, F.lit((1 - fatal_share) / max(fatal_share, 1e-9))).otherwise(F.lit(1.0)))

@@ -17,10 +17,16 @@ def test_fatality_model_ranks_next_year_better_than_chance(spark, sf001):
     scored = models.accident_fatality_model(spark, sf001).cache()
     assert scored.where(F.col("probabilidad").isNull()).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="probabilidad", labelCol="fatal").evaluate(
-        scored.withColumn("fatal", F.col("fatal").cast("double")))
+        scored.where(F.col("fatal").isNotNull()).withColumn("fatal", F.col("fatal").cast("double")))
     assert auc > 0.52
 
 
+def test_fatality_model_handles_unknown_classes(spark, odd):
+    scored = models.accident_fatality_model(spark, odd)
+    agg = scored.agg(F.count("*"), F.count_if(F.col("fatal").isNull()), F.count_if(F.col("probabilidad").isNull())).first()
+    assert agg[0] > 0 and agg[1] > 0 and agg[2] == 0
+
+
 def test_hotspots_cover_every_valid_case_file(spark, sf001):
     centres = models.case_hotspot_kmeans(spark, sf001, k=6).collect()
     cases = spark.read.parquet(f"{sf001}/case_files.parquet")
