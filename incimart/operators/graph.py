@@ -11,7 +11,7 @@ are then propagated by minimum in alternating aggregations:
 
 Both steps are hash aggregations with a map-side partial step, so a group
 holding a third of all records costs no more than a large count.  Each round
-the labels are checkpointed to the shared checkpoint folder, which cuts the
+the labels are written to the shared checkpoint folder, which cuts the
 lineage (so a lost executor recomputes one round, not all of them) and
 gives the convergence test a materialised input.  The number of rounds is
 bounded by the diameter of the graph, which is small for entity-resolution
@@ -23,27 +23,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incimart.session import ensure_checkpoint_dir
+from incimart.session import materialize
 
 
 def components_from_memberships(memberships: DataFrame, node: str = "node", group: str = "group",
-                                max_rounds: int = 100) -> DataFrame:
+                                group_min: str | None = None, max_rounds: int = 100) -> DataFrame:
     """Connected components of the record-group graph.
 
     ``memberships`` holds one row per (node, group); node ids must be
     orderable (the component label is the smallest node id it contains).
+    When the caller already knows each group's smallest member (column
+    ``group_min``), labels start from it, which saves the first round.
     Returns ``(node, component)`` for every node that appears.
     """
-    spark = memberships.sparkSession
-    ensure_checkpoint_dir(spark)
-    m = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint()
-    labels = m.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    seed = F.col(group_min) if group_min else F.col(node)
+    m = materialize(memberships.select(F.col(node).alias("n"), F.col(group).alias("g"), seed.alias("s")).distinct(),
+                    "components/memberships")
+    labels = m.groupBy("n").agg(F.least(F.min("s"), F.col("n")).alias("label"))
+    m = m.select("n", "g")
     for _ in range(max_rounds):
         group_labels = (m.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl")))
         proposed = (m.join(group_labels, "g").groupBy("n").agg(F.min("gl").alias("label")))
-        new_labels = (labels.join(proposed.withColumnRenamed("label", "p"), "n", "left")
-                      .select("n", F.least("label", F.coalesce("p", "label")).alias("label"))
-                      .checkpoint())
+        new_labels = materialize(
+            labels.join(proposed.withColumnRenamed("label", "p"), "n", "left")
+            .select("n", F.least("label", F.coalesce("p", "label")).alias("label")),
+            "components/labels")
         changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "n")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new_labels

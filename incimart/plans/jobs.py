@@ -25,7 +25,7 @@ from incimart.plans.crimes import count_crimes_by_day_state
 from incimart.plans.maintenance import export_mart_csv
 from incimart.plans.mart import MART_COLUMNS, add_total, compare_daily_sources
 from incimart.sources.csv_io import LATIN1, UTF8, cast_columns, read_csv_text
-from incimart.session import ensure_checkpoint_dir
+from incimart.session import materialize
 from incimart.sources.tables import ACCIDENT_COLUMNS
 
 CRIME_TYPES = {"id_reporte": "bigint", "capturado": "timestamp_ntz"}
@@ -102,16 +102,15 @@ def run_emergency_mart_job(spark: SparkSession, crimes_path: str, accidents_path
 
     Metrics: accident rows read and rows left out for a bad code or date.
     Accidents are aggregated once per (fecha, estado, rejection reason); that
-    small table is checkpointed and feeds both the mart and the metrics.  The
+    small table is materialised and feeds both the mart and the metrics.  The
     mart is written once and the CSV is exported from the written table, so
     each feed is scanned a single time.
     """
-    ensure_checkpoint_dir(spark)
     crimes = read_csv_text(spark, crimes_path, encoding=UTF8, multiline=True)
     accidents = read_accident_feed(spark, accidents_path)
-    per_reason = (classify_accidents(accidents, catalog)
-                  .groupBy("fecha", "estado", "motivo").agg(F.count(F.lit(1)).alias("n"))
-                  .checkpoint())
+    per_reason = materialize(classify_accidents(accidents, catalog)
+                             .groupBy("fecha", "estado", "motivo").agg(F.count(F.lit(1)).alias("n")),
+                             "mart_job/accidents_per_reason")
     accident_side = (per_reason.where(F.col("motivo").isNull())
                      .select("fecha", "estado", F.col("n").alias("total_accidentes")))
     crime_side = count_crimes_by_day_state(crimes)

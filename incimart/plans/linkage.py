@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from incimart.operators.graph import components_from_memberships
 from incimart.plans.crimes import CONFORMED_SOURCE_COLUMNS, conform_reports, latest_versions
-from incimart.session import ensure_checkpoint_dir
+from incimart.session import materialize
 from incimart.sources.tables import read_catalog, read_crimes
 
 MIN_NARRATIVE_WORDS = 20
@@ -26,8 +26,9 @@ def _groups(reports: DataFrame, key_cols: list[str], tag: int) -> DataFrame:
     tag telling the kinds of key apart)."""
     keyed = reports.select("id_reporte", *key_cols).dropna(subset=key_cols)
     sizes = keyed.groupBy(*key_cols).agg(F.min("id_reporte").alias("_gid"), F.count(F.lit(1)).alias("_n"))
-    shared = sizes.where(F.col("_n") >= 2).select(*key_cols, (F.col("_gid") * 2 + tag).alias("group"))
-    return keyed.join(shared, key_cols).select(F.col("id_reporte").alias("node"), "group")
+    shared = sizes.where(F.col("_n") >= 2).select(*key_cols, (F.col("_gid") * 2 + tag).alias("group"),
+                                                  F.col("_gid").alias("group_min"))
+    return keyed.join(shared, key_cols).select(F.col("id_reporte").alias("node"), "group", "group_min")
 
 
 def link_reports(crimes: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -38,14 +39,13 @@ def link_reports(crimes: DataFrame, catalog: DataFrame) -> DataFrame:
     conformed = conform_reports(latest, catalog, keep=keep, spellings=crimes)
     words = F.size(F.split(F.trim("descripcion"), r"\s+"))
     # Materialised once: both kinds of key read these rows twice each.
-    ensure_checkpoint_dir(crimes.sparkSession)
-    reports = conformed.select(
+    reports = materialize(conformed.select(
         "id_reporte", "fecha", "estado", "hora",
         F.when(F.col("descripcion").isNotNull() & (words >= MIN_NARRATIVE_WORDS), F.col("descripcion"))
-        .alias("narrativa")).checkpoint()
+        .alias("narrativa")), "linkage/reports")
     memberships = _groups(reports, ["fecha", "estado", "hora"], 0).unionByName(
         _groups(reports, ["narrativa"], 1))
-    comps = components_from_memberships(memberships)
+    comps = components_from_memberships(memberships, group_min="group_min")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("tamano"))
     return (comps.join(sizes, "component")
             .select(F.col("node").alias("id_reporte"), F.col("component").alias("grupo"), "tamano"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from incimart.operators.constraints import apply_defaults, assert_constraints, constraint_report
 from incimart.operators.keys import surrogate_key
-from incimart.session import ensure_checkpoint_dir, scratch_path
+from incimart.session import materialize, scratch_path
 from incimart.sources.csv_io import read_csv_typed, write_csv
 from incimart.sources.tables import MART_SCHEMA, read_mart
 
@@ -47,13 +47,12 @@ def prepare_mart_load(rows: DataFrame, start_id: int = 1) -> DataFrame:
 def load_mart_table(rows: DataFrame, path: str) -> DataFrame:
     """Recreate the typed mart table at ``path`` from ``rows`` (no ids).
 
-    The prepared rows are checkpointed once, checked against the declared
+    The prepared rows are materialised once, checked against the declared
     constraints and written only when every check passes; otherwise
     :class:`~incimart.operators.constraints.LoadRejected` is raised and the
     previous table stays as it was.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
-    prepared = prepare_mart_load(rows).checkpoint()
+    prepared = materialize(prepare_mart_load(rows), "mart_load/prepared")
     report = constraint_report(prepared, MART_OUTPUT, "id", {"estado": 100})
     assert_constraints(report)
     prepared.write.mode("overwrite").parquet(path)
@@ -83,9 +82,8 @@ def insert_rows(rows: DataFrame, path: str, staging: str) -> DataFrame:
     copy it over ``path``, once the call returns."""
     spark = rows.sparkSession
     stored = spark.read.parquet(path)
-    ensure_checkpoint_dir(spark)
     new = prepare_mart_load(rows, start_id=_max_id(stored) + 1)
-    combined = stored.select(*MART_OUTPUT).unionByName(new).checkpoint()
+    combined = materialize(stored.select(*MART_OUTPUT).unionByName(new), "mart_load/combined")
     assert_constraints(constraint_report(combined, MART_OUTPUT, "id", {"estado": 100}))
     combined.write.mode("overwrite").parquet(staging)
     return spark.read.parquet(staging)

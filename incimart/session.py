@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the package relies on: adaptive execution re-plans
 # joins and shuffle sizes at runtime (and splits skewed join partitions), a
@@ -66,3 +66,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     deleted to make room for the next run.
     """
     return f"{checkpoint_root(spark)}/incimart/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh Parquet folder under the shared checkpoint
+    root and return it read back.
+
+    This cuts the lineage like a reliable checkpoint (a lost executor
+    recomputes nothing before this point, and later stages read the stored
+    files), but in a single job: ``DataFrame.checkpoint()`` on an unpersisted
+    frame computes it twice, once to count and once to write.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
