@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from incimart.operators.relational import bounded_broadcast
 
 
 def _make_folder():
@@ -53,6 +52,35 @@ def _make_fold_udf(fold):
 fold_name = _make_fold_udf(fold_text)
 
 
+# Catalogs up to this many rows are folded on the driver (a bounded read).
+LOCAL_CATALOG_ROWS = 10_000
+
+
+def folded_catalog(catalog: DataFrame, catalog_column: str = "estado") -> DataFrame:
+    """``(_fold, _cat)``: each folded form shared by exactly one catalog name.
+
+    A catalog of at most :data:`LOCAL_CATALOG_ROWS` rows is read with a
+    limited collect and folded in the driver, then broadcast (its size is
+    known).  A larger one is folded on the executors and joined without a
+    hint.
+    """
+    spark = catalog.sparkSession
+    names = [r[0] for r in catalog.select(catalog_column).where(F.col(catalog_column).isNotNull())
+             .distinct().limit(LOCAL_CATALOG_ROWS + 1).collect()]
+    if len(names) <= LOCAL_CATALOG_ROWS:
+        by_fold: dict[str, list[str]] = {}
+        for name in names:
+            by_fold.setdefault(fold_text(name), []).append(name)
+        rows = [(f, v[0]) for f, v in by_fold.items() if len(v) == 1]
+        return F.broadcast(spark.createDataFrame(rows, "_fold string, _cat string"))
+    return (catalog.select(F.col(catalog_column).alias("_cat"))
+            .withColumn("_fold", fold_name(F.col("_cat")))
+            .groupBy("_fold")
+            .agg(F.min("_cat").alias("_cat"), F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") == 1)
+            .drop("_n"))
+
+
 def resolve_names(spellings: DataFrame, column: str, catalog: DataFrame,
                   catalog_column: str = "estado",
                   out: str = "estado_catalogo") -> DataFrame:
@@ -60,17 +88,12 @@ def resolve_names(spellings: DataFrame, column: str, catalog: DataFrame,
     with the same folded form, when exactly one catalog name has it.
 
     Returns ``(column, out)`` with one row per distinct non-null spelling;
-    ``out`` is null when no catalog name or several fold alike.
+    ``out`` is null when no catalog name or several fold alike.  Only the
+    distinct spellings pass through Python.
     """
     distinct = spellings.select(column).where(F.col(column).isNotNull()).distinct()
     folded = distinct.withColumn("_fold", fold_name(F.col(column)))
-    cat = (catalog.select(F.col(catalog_column).alias("_cat"))
-           .withColumn("_fold", fold_name(F.col("_cat")))
-           .groupBy("_fold")
-           .agg(F.min("_cat").alias("_cat"), F.count("*").alias("_n"))
-           .where(F.col("_n") == 1)
-           .drop("_n"))
-    return (folded.join(bounded_broadcast(cat), "_fold", "left")
+    return (folded.join(folded_catalog(catalog, catalog_column), "_fold", "left")
             .select(F.col(column), F.col("_cat").alias(out)))
 
 
