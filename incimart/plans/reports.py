@@ -320,3 +320,19 @@ MAX_NAME_LENGTH = 100
 def mart_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored mart against its declared constraints."""
     return constraint_report(read_mart(spark, data_dir), MART_NOT_NULL, "id", {"estado": MAX_NAME_LENGTH})
+
+
+def state_peak_day_alerts(spark: SparkSession, data_dir: str, factor: float = 1.5,
+                          window_days: int = 28, min_days: int = 7) -> DataFrame:
+    """Days whose emergencies reach ``factor`` times the state's recent
+    baseline: the mean daily total over the previous ``window_days``
+    calendar days that have rows (at least ``min_days`` of them), for
+    dispatch planning.  Works on the (estado, fecha) totals, so each window
+    partition holds one state's days."""
+    per_day = daily_state_totals(read_mart(spark, data_dir))
+    before = Window.partitionBy("estado").orderBy(F.unix_date("fecha")).rangeBetween(-window_days, -1)
+    scored = (per_day.withColumn("base", F.avg("total_dia").over(before))
+              .withColumn("dias_base", F.count(F.lit(1)).over(before).cast("int")))
+    return (scored.where((F.col("dias_base") >= min_days) & (F.col("total_dia") >= F.col("base") * factor))
+            .select("estado", "fecha", "total_dia", F.col("base").alias("linea_base"), "dias_base",
+                    (F.col("total_dia") / F.col("base")).alias("razon")))

@@ -200,3 +200,15 @@ SELECT regla, CAST(violaciones AS BIGINT) AS violaciones FROM (VALUES
 ) AS t(regla, violaciones, ord)
 ORDER BY ord
 """
+
+STATE_PEAK_DAY_ALERTS_SQL = """
+WITH d AS (SELECT estado, fecha, CAST(sum(total_emergencias) AS BIGINT) AS total_dia
+           FROM emergency_mart GROUP BY estado, fecha),
+b AS (
+    SELECT x.estado, x.fecha, x.total_dia, avg(y.total_dia) AS linea_base, CAST(count(y.fecha) AS INTEGER) AS dias_base
+    FROM d x LEFT JOIN d y ON x.estado = y.estado AND y.fecha BETWEEN x.fecha - INTERVAL 28 DAY AND x.fecha - INTERVAL 1 DAY
+    GROUP BY x.estado, x.fecha, x.total_dia
+)
+SELECT estado, fecha, total_dia, linea_base, dias_base, total_dia / linea_base AS razon
+FROM b WHERE dias_base >= 7 AND total_dia >= linea_base * 1.5
+"""

@@ -56,6 +56,7 @@ CASES = {
     "cumulative_state_totals": (reports.cumulative_state_totals, reports_sql.CUMULATIVE_STATE_TOTALS_SQL, False),
     "weekday_profile_by_state": (reports.weekday_profile_by_state, reports_sql.WEEKDAY_PROFILE_BY_STATE_SQL, False),
     "mart_gap_days": (reports.mart_gap_days, reports_sql.MART_GAP_DAYS_SQL, False),
+    "state_peak_day_alerts": (reports.state_peak_day_alerts, reports_sql.STATE_PEAK_DAY_ALERTS_SQL, False),
     "daily_anomalies_zscore": (reports.daily_anomalies_zscore, reports_sql.DAILY_ANOMALIES_ZSCORE_SQL, False),
     "crime_accident_correlation": (reports.crime_accident_correlation, reports_sql.CRIME_ACCIDENT_CORRELATION_SQL, False),
     "emergency_mart_monthly_rollup": (reports.emergency_mart_monthly_rollup, reports_sql.EMERGENCY_MART_MONTHLY_ROLLUP_SQL, False),
