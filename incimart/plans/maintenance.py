@@ -112,14 +112,18 @@ def mart_csv_export(spark: SparkSession, data_dir: str, path: str | None = None,
     return read_csv_typed(spark, target, MART_SCHEMA)
 
 
+def _clustered(mart: DataFrame) -> DataFrame:
+    """Rows with ``anio`` added, range-partitioned on (anio, estado, fecha)
+    so a big year or state spreads over several tasks and files, and sorted
+    by state and date within each file."""
+    return (mart.withColumn("anio", F.year("fecha"))
+            .repartitionByRange("anio", "estado", "fecha")
+            .sortWithinPartitions("anio", "estado", "fecha"))
+
+
 def write_clustered(mart: DataFrame, path: str) -> None:
-    """Rewrite the mart partitioned by year, each file sorted by state and
-    date.  Range partitioning on (anio, estado, fecha) spreads a big year or
-    state over several tasks and files."""
-    (mart.withColumn("anio", F.year("fecha"))
-     .repartitionByRange("anio", "estado", "fecha")
-     .sortWithinPartitions("anio", "estado", "fecha")
-     .write.mode("overwrite").partitionBy("anio").parquet(path))
+    """Rewrite the mart partitioned by year, each file sorted by state and date."""
+    _clustered(mart).write.mode("overwrite").partitionBy("anio").parquet(path)
 
 
 def mart_clustered_layout(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -144,13 +148,15 @@ def _typed_batch(batch: DataFrame) -> DataFrame:
                           ("total_delitos", "total_accidentes", "total_emergencias")])
 
 
-def merge_mart(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_mart(stored: DataFrame, batch: DataFrame, start_id: int | None = None) -> DataFrame:
     """Upsert ``batch`` (fecha, estado and the three counts) into ``stored``.
 
     A key already stored keeps one row, with its smallest id and the batch's
     counts; its other rows go.  A new key gets an id above the table's
     largest, numbered in ascending (fecha, estado) order.  Keys absent from
     the batch are untouched.  Merging the same batch again changes nothing.
+    ``start_id`` overrides the first new id (when ``stored`` is only part of
+    the table).
     """
     keys = ["fecha", "estado"]
     b = _typed_batch(batch)
@@ -160,23 +166,73 @@ def merge_mart(stored: DataFrame, batch: DataFrame) -> DataFrame:
                .groupBy(*keys).agg(F.min("id").alias("id"))
                .join(b, keys))
     new_keys = b.join(stored_keys, keys, "left_anti")
-    numbered = surrogate_key(new_keys, keys, start=_max_id(stored) + 1)
+    first = start_id if start_id is not None else _max_id(stored) + 1
+    numbered = surrogate_key(new_keys, keys, start=first)
     cols = list(MART_OUTPUT)
     return unchanged.select(*cols).unionByName(updated.select(*cols)).unionByName(numbered.select(*cols))
 
 
-def overwrite_range(stored: DataFrame, rebuilt: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def overwrite_range(stored: DataFrame, rebuilt: DataFrame, start: dt.date, end: dt.date,
+                    start_id: int | None = None) -> DataFrame:
     """Replace every stored row dated within [start, end] by the rebuilt rows
     of that range; rows outside it are untouched.  New rows get ids above
-    the stored maximum in ascending (fecha, estado) order."""
+    the stored maximum (or from ``start_id``) in ascending (fecha, estado)
+    order."""
     in_range = F.col("fecha").between(F.lit(start), F.lit(end))
     kept = stored.where(~in_range | F.col("fecha").isNull())
     fresh = _typed_batch(rebuilt).where(in_range)
-    numbered = surrogate_key(fresh, ["fecha", "estado"], start=_max_id(stored) + 1)
+    first = start_id if start_id is not None else _max_id(stored) + 1
+    numbered = surrogate_key(fresh, ["fecha", "estado"], start=first)
     cols = list(MART_OUTPUT)
     return kept.select(*cols).unionByName(numbered.select(*cols))
 
 
+def _rewrite_years(path: str, stored: DataFrame, years: list[int], new_rows: DataFrame) -> DataFrame:
+    """Replace only the ``years`` partitions of the year-partitioned table at
+    ``path`` with ``new_rows`` (staged first: a table cannot be overwritten
+    while it is being read), leaving every other year's files untouched."""
+    spark = stored.sparkSession
+    staged = materialize(new_rows.select(*MART_OUTPUT), "mart_partitions/staged")
+    present = {r[0] for r in staged.select(F.year("fecha")).distinct().collect()}
+    if set(years) <= present:
+        (_clustered(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("anio").parquet(path))
+    else:
+        # A year would be left empty, and a dynamic overwrite cannot empty a
+        # partition: rewrite the whole (small, day-by-state) table instead.
+        others = stored.where(~F.col("anio").isin(years)).select(*MART_OUTPUT)
+        whole = materialize(others.unionByName(staged), "mart_partitions/whole")
+        write_clustered(whole, path)
+    return spark.read.parquet(path)
+
+
+def upsert_partitioned(path: str, batch: DataFrame) -> DataFrame:
+    """Merge ``batch`` into the year-partitioned mart at ``path`` (as laid out
+    by :func:`write_clustered`), rewriting only the years the batch touches.
+    Semantics as :func:`merge_mart`; ids stay unique across all years."""
+    spark = batch.sparkSession
+    stored = spark.read.parquet(path)
+    b = _typed_batch(batch)
+    years = [r[0] for r in b.select(F.year("fecha")).where(F.col("fecha").isNotNull()).distinct().collect()]
+    if not years:
+        return stored
+    affected = stored.where(F.col("anio").isin(years)).drop("anio")
+    merged = merge_mart(affected, b, start_id=_max_id(stored) + 1)
+    return _rewrite_years(path, stored, years, merged)
+
+
+def overwrite_range_partitioned(path: str, rebuilt: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Backfill [start, end] in the year-partitioned mart at ``path``,
+    rewriting only the years the range covers (semantics as
+    :func:`overwrite_range`)."""
+    spark = rebuilt.sparkSession
+    stored = spark.read.parquet(path)
+    years = list(range(start.year, end.year + 1))
+    affected = stored.where(F.col("anio").isin(years)).drop("anio")
+    replaced = overwrite_range(affected, rebuilt, start, end, start_id=_max_id(stored) + 1)
+    return _rewrite_years(path, stored, years, replaced)
+
+
 def _rebuilt_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     from incimart.plans.mart import emergency_mart_rows
     return emergency_mart_rows(spark, data_dir)
@@ -185,17 +241,22 @@ def _rebuilt_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_incremental_merge(spark: SparkSession, data_dir: str, path: str | None = None,
                            since: str = "2024-07-01") -> DataFrame:
     """Upsert the mart rows rebuilt from the feeds for dates from ``since``
-    into the stored mart, writing the merged table in one job."""
+    into the stored mart.  The mart is kept partitioned by year (laid out at
+    ``path`` first when it is a new folder) and only the years the batch
+    touches are rewritten."""
     batch = _rebuilt_mart(spark, data_dir).where(F.col("fecha") >= since)
     target = path or scratch_path(spark, "mart_merged")
-    merge_mart(read_mart(spark, data_dir), batch).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    if path is None:
+        write_clustered(read_mart(spark, data_dir), target)
+    return upsert_partitioned(target, batch).select(*MART_OUTPUT)
 
 
 def mart_range_overwrite(spark: SparkSession, data_dir: str, path: str | None = None,
                          start: dt.date = dt.date(2024, 1, 1), end: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
-    """Backfill: recompute the mart for [start, end] and overwrite exactly that range."""
+    """Backfill: recompute the mart for [start, end] and overwrite exactly
+    that range of the year-partitioned mart (laid out at ``path`` first when
+    it is a new folder), rewriting only the years the range covers."""
     target = path or scratch_path(spark, "mart_backfill")
-    result = overwrite_range(read_mart(spark, data_dir), _rebuilt_mart(spark, data_dir), start, end)
-    result.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    if path is None:
+        write_clustered(read_mart(spark, data_dir), target)
+    return overwrite_range_partitioned(target, _rebuilt_mart(spark, data_dir), start, end).select(*MART_OUTPUT)

@@ -213,3 +213,31 @@ def test_registered_table_reads_by_name(spark):
     assert [tuple(r) for r in reports.top_states_report(spark.table("mart_for_reports"), 1).collect()] == [("B", 13, 6, 7)]
     maintenance.register_mart_table(spark, "mart_for_reports", path)
     assert spark.table("mart_for_reports").count() == 3
+
+
+def test_partitioned_upsert_touches_only_batch_years(spark):
+    path = fresh("by_year")
+    stored = stored_mart(spark).union(spark.createDataFrame([(2, dt.date(2023, 5, 5), "Q", 1, 1, 2)],
+                                                            stored_mart(spark).schema))
+    maintenance.write_clustered(stored, path)
+    files_2023_before = set(os.listdir(os.path.join(path, "anio=2023")))
+    files_2024_before = {f for f in os.listdir(os.path.join(path, "anio=2024"))}
+    batch = spark.createDataFrame([("2024-07-01", "A", 4, 4, 8), ("2024-07-03", "C", 1, 1, 2)],
+                                  "fecha string, estado string, total_delitos long, total_accidentes long, total_emergencias long")
+    expected = sorted(tuple(r) for r in maintenance.merge_mart(stored, batch).collect())
+    out = maintenance.upsert_partitioned(path, batch).select(*maintenance.MART_OUTPUT)
+    assert sorted(tuple(r) for r in out.collect()) == expected
+    again = maintenance.upsert_partitioned(path, batch).select(*maintenance.MART_OUTPUT)
+    assert sorted(tuple(r) for r in again.collect()) == expected
+    assert {f for f in os.listdir(os.path.join(path, "anio=2024"))} != files_2024_before
+    assert set(os.listdir(os.path.join(path, "anio=2023"))) == files_2023_before
+
+
+def test_partitioned_backfill_can_empty_a_year(spark):
+    path = fresh("by_year")
+    stored = stored_mart(spark).where("fecha >= '2024-07-01'")
+    maintenance.write_clustered(stored.union(spark.createDataFrame(
+        [(9, dt.date(2023, 5, 5), "Q", 1, 1, 2)], stored.schema)), path)
+    rebuilt = spark.createDataFrame([], "fecha string, estado string, total_delitos long, total_accidentes long, total_emergencias long")
+    out = maintenance.overwrite_range_partitioned(path, rebuilt, dt.date(2023, 1, 1), dt.date(2023, 12, 31))
+    assert sorted(r.id for r in out.collect()) == [1, 3, 5]
