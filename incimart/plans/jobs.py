@@ -95,8 +95,13 @@ def ingest_case_file_feed(spark: SparkSession, feed_path: str, table_path: str)
 # Main job and second job
 # --------------------------------------------------------------------------
 
+class DirtyFeed(ValueError):
+    """A strict run found feed rows that cannot enter the mart."""
+
+
 def run_emergency_mart_job(spark: SparkSession, crimes_path: str, accidents_path: str,
-                           catalog: DataFrame, mart_path: str, csv_path: str) -> JobResult:
+                           catalog: DataFrame, mart_path: str, csv_path: str,
+                           strict: bool = False) -> JobResult:
     """Count crimes and accidents per day and state, keep keys with both,
     replace the mart table and export it as CSV.
 
@@ -104,13 +109,23 @@ def run_emergency_mart_job(spark: SparkSession, crimes_path: str, accidents_path
     Accidents are aggregated once per (fecha, estado, rejection reason); that
     small table is materialised and feeds both the mart and the metrics.  The
     mart is written once and the CSV is exported from the written table, so
-    each feed is scanned a single time.
+    each feed is scanned a single time.  With ``strict`` any rejected
+    accident row stops the job (:class:`DirtyFeed`) before anything is
+    written.
     """
     crimes = read_csv_text(spark, crimes_path, encoding=UTF8, multiline=True)
     accidents = read_accident_feed(spark, accidents_path)
     per_reason = materialize(classify_accidents(accidents, catalog)
                              .groupBy("fecha", "estado", "motivo").agg(F.count(F.lit(1)).alias("n")),
                              "mart_job/accidents_per_reason")
+    metrics = per_reason.agg(
+        F.sum("n").alias("accidentes_leidos"),
+        F.coalesce(F.sum(F.when(F.col("motivo").startswith("code"), F.col("n"))), F.lit(0)).alias("rechazos_codigo"),
+        F.coalesce(F.sum(F.when(F.col("motivo").startswith("date"), F.col("n"))), F.lit(0)).alias("rechazos_fecha"),
+    ).first().asDict()
+    metrics = {k: int(v or 0) for k, v in metrics.items()}
+    if strict and metrics["rechazos_codigo"] + metrics["rechazos_fecha"] > 0:
+        raise DirtyFeed(f"accident feed has rows with a bad state code or date: {metrics}")
     accident_side = (per_reason.where(F.col("motivo").isNull())
                      .select("fecha", "estado", F.col("n").alias("total_accidentes")))
     crime_side = count_crimes_by_day_state(crimes)
@@ -118,12 +133,7 @@ def run_emergency_mart_job(spark: SparkSession, crimes_path: str, accidents_path
     mart.write.mode("overwrite").parquet(mart_path)
     stored = spark.read.parquet(mart_path)
     export_mart_csv(stored, csv_path)
-    metrics = per_reason.agg(
-        F.sum("n").alias("accidentes_leidos"),
-        F.coalesce(F.sum(F.when(F.col("motivo").startswith("code"), F.col("n"))), F.lit(0)).alias("rechazos_codigo"),
-        F.coalesce(F.sum(F.when(F.col("motivo").startswith("date"), F.col("n"))), F.lit(0)).alias("rechazos_fecha"),
-    ).first().asDict()
-    return JobResult(stored, {k: int(v or 0) for k, v in metrics.items()})
+    return JobResult(stored, metrics)
 
 
 def run_source_comparison_job(spark: SparkSession, own_path: str, external_path: str,

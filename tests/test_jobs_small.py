@@ -241,3 +241,12 @@ def test_partitioned_backfill_can_empty_a_year(spark):
     rebuilt = spark.createDataFrame([], "fecha string, estado string, total_delitos long, total_accidentes long, total_emergencias long")
     out = maintenance.overwrite_range_partitioned(path, rebuilt, dt.date(2023, 1, 1), dt.date(2023, 12, 31))
     assert sorted(r.id for r in out.collect()) == [1, 3, 5]
+
+
+def test_strict_main_job_refuses_dirty_feed(spark, catalog):
+    crimes_path = write_text(fresh("crimes"), CRIMES_CSV, "utf-8")
+    acc_path = write_text(fresh("acc"), ACCIDENTS_CSV, "latin-1")
+    mart_path = fresh("mart")
+    with pytest.raises(jobs.DirtyFeed):
+        jobs.run_emergency_mart_job(spark, crimes_path, acc_path, catalog, mart_path, fresh("csv"), strict=True)
+    assert not os.path.exists(mart_path)
