@@ -18,9 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from incimart.functions.cleaning import (
-    MISSING_TOKENS, is_iso_date_text, is_missing, null_if_missing, parse_flexible_date,
-)
+from incimart.functions.cleaning import is_iso_date_text, is_missing, null_if_missing, parse_flexible_date
 from incimart.functions.names import resolve_names
 from incimart.operators.relational import bounded_broadcast, distribution_stats, fixed_rows, rank_within
 from incimart.sources.tables import read_catalog, read_crimes

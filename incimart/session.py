@@ -51,14 +51,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() usable: set the context's checkpoint
-    directory from ``spark.checkpoint.dir`` when only the setting is present."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return spark.sparkContext.getCheckpointDir()
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared checkpoint root.
 

@@ -250,3 +250,28 @@ def test_strict_main_job_refuses_dirty_feed(spark, catalog):
     with pytest.raises(jobs.DirtyFeed):
         jobs.run_emergency_mart_job(spark, crimes_path, acc_path, catalog, mart_path, fresh("csv"), strict=True)
     assert not os.path.exists(mart_path)
+
+
+def test_merge_current_reports(spark):
+    from incimart.sources.tables import CRIME_SCHEMA
+
+    def row(i, estatus, hour):
+        return (i, "2024-01-01", "10:00", "A", None, "Robo", None, "1", None, estatus, dt.datetime(2024, 1, 1, hour))
+
+    current = spark.createDataFrame([row(1, "Abierta", 1), row(2, "Abierta", 5)], CRIME_SCHEMA)
+    batch = spark.createDataFrame([row(1, "Cerrada", 3), row(2, "Cerrada", 4), row(3, "Abierta", 2)], CRIME_SCHEMA)
+    merged = crimes.merge_current(current, batch)
+    got = {r.id_reporte: r.estatus for r in merged.collect()}
+    assert got == {1: "Cerrada", 2: "Abierta", 3: "Abierta"}
+    again = crimes.merge_current(merged, batch)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in merged.collect())
+
+
+def test_jdbc_credentials_come_from_caller_or_environment(monkeypatch):
+    from incimart.sources.jdbc_io import connection_properties
+    # Made-up credentials for the test.
+    monkeypatch.setenv("INCIMART_DB_USER", "lector")
+    monkeypatch.setenv("INCIMART_DB_PASSWORD", "no-es-real")
+    assert connection_properties() == {"user": "lector", "password": "no-es-real"}
+    assert connection_properties(user="otro", driver="org.example.Driver") == {
+        "user": "otro", "password": "no-es-real", "driver": "org.example.Driver"}
