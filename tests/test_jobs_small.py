@@ -275,3 +275,12 @@ def test_jdbc_credentials_come_from_caller_or_environment(monkeypatch):
     assert connection_properties() == {"user": "lector", "password": "no-es-real"}
     assert connection_properties(user="otro", driver="org.example.Driver") == {
         "user": "otro", "password": "no-es-real", "driver": "org.example.Driver"}
+
+
+def test_duplicate_groups_with_nulls_and_without_broadcast(spark, monkeypatch):
+    rows = [("a", None), ("a", None), ("a", "x"), (None, None), (None, None), (None, None), ("b", "y")]
+    df = spark.createDataFrame(rows, "p string, q string")
+    want = {("a", None, 2), (None, None, 3)}
+    assert {tuple(r) for r in accidents.duplicate_groups(df, ["p", "q"]).collect()} == want
+    monkeypatch.setattr(accidents, "CANDIDATE_BROADCAST_ROWS", 0)
+    assert {tuple(r) for r in accidents.duplicate_groups(df, ["p", "q"]).collect()} == want
