@@ -24,8 +24,7 @@ from incimart.functions.cleaning import (
     DIGITS, date_from_parts, decimal_int, is_missing, iso_text, strip_spaces,
     strip_tabs_and_spaces, count_text,
 )
-from incimart.operators.relational import catalog_lookup, fixed_rows, rank_within
-from incimart.session import materialize
+from incimart.operators.relational import catalog_lookup, duplicate_groups, fixed_rows, rank_within
 from incimart.sources.tables import ACCIDENT_COLUMNS, read_accidents, read_catalog
 
 # Rejection reasons, in the order they are tested.
@@ -226,33 +225,6 @@ def fatality_by_cause_and_road(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("tasa_fatal", F.col("fatales") / F.col("accidentes"))
 
 
-CANDIDATE_BROADCAST_ROWS = 5_000_000
-
-
-def duplicate_groups(rows: DataFrame, columns: Sequence[str], out: str = "copias") -> DataFrame:
-    """Groups of two or more identical rows (all ``columns`` equal, nulls
-    equal) with their number of copies.
-
-    Two phases keep the wide shuffle small: a 64-bit hash of every row is
-    counted first (16 bytes per row cross the network), and only rows whose
-    hash repeats are grouped exactly on all columns.  Hash collisions only add
-    candidates, so the result is exact.  The candidate hashes reach the scan
-    as a size-checked broadcast; if there are too many, every row is grouped
-    directly.
-    """
-    row_hash = F.xxhash64(*[F.col(c) for c in columns])
-    candidates = materialize(
-        rows.select(row_hash.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2).select("_h"),
-        "duplicates/candidate_hashes")
-    if candidates.limit(CANDIDATE_BROADCAST_ROWS + 1).count() <= CANDIDATE_BROADCAST_ROWS:
-        suspects = rows.withColumn("_h", row_hash).join(F.broadcast(candidates), "_h", "left_semi").drop("_h")
-    else:
-        suspects = rows
-    return (suspects.groupBy(*columns).agg(F.count(F.lit(1)).alias(out))
-            .where(F.col(out) >= 2))
-
-
 def accident_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accident rows occurring more than once (all 29 columns equal, nulls
     equal), a sign of file chunks loaded twice."""

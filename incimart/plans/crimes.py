@@ -20,7 +20,9 @@ from pyspark.sql.types import ArrayType, StringType
 
 from incimart.functions.cleaning import is_iso_date_text, is_missing, null_if_missing, parse_flexible_date
 from incimart.functions.names import resolve_names
-from incimart.operators.relational import bounded_broadcast, distribution_stats, fixed_rows, rank_within
+from incimart.operators.relational import (
+    bounded_broadcast, distribution_stats, duplicate_groups, fixed_rows, rank_within,
+)
 from incimart.sources.tables import read_catalog, read_crimes
 
 CRIME_COLUMNS = ("id_reporte", "fecha", "hora", "estado", "municipio", "delito", "modalidad",
@@ -215,29 +217,31 @@ def crime_validation_summary(crimes: DataFrame, catalog: DataFrame) -> DataFrame
     """Rows breaking each data-quality rule that decides whether a crime row
     can join the mart; a row may break several rules.
 
-    One pass: the feed is reduced to its distinct rows with their number of
-    copies (a partial-aggregated shuffle that collapses re-sent rows), and
-    every rule is then a weighted count over that table; superseded versions
-    come from a window over each report's few distinct versions.
+    No step shuffles whole rows (narratives included): the row rules are one
+    aggregation over the date and state columns, repeated rows come from
+    :func:`duplicate_groups` (row hashes first, exact grouping of candidates
+    only) and superseded versions from counts per (report, capture time).
     """
-    copies = crimes.groupBy(*crimes.columns).agg(F.count(F.lit(1)).alias("_n"))
     names = bounded_broadcast(catalog.select(F.col("estado").alias("_cat")).distinct())
-    flagged = (copies.join(names, copies["estado"] == names["_cat"], "left")
-               .withColumn("_newest", F.max("capturado").over(Window.partitionBy("id_reporte"))))
-    n = F.col("_n")
-
-    def rows_where(cond):
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
-
-    counts = flagged.agg(
-        rows_where(is_missing("fecha")).alias("fecha_missing"),
-        rows_where(~is_missing("fecha") & ~is_iso_date_text("fecha")).alias("fecha_not_iso"),
-        rows_where(is_missing("estado")).alias("estado_missing"),
-        rows_where(~is_missing("estado") & F.col("_cat").isNull()).alias("estado_not_catalog"),
-        F.coalesce(F.sum(n - 1), F.lit(0)).alias("repeated_row"),
-        rows_where(F.col("capturado") < F.col("_newest")).alias("superseded_version"))
-    stack = ", ".join(f"'{r}', `{r}`" for r in VALIDATION_RULES)
-    long = counts.selectExpr(f"stack({len(VALIDATION_RULES)}, {stack}) as (regla, filas)")
+    flagged = crimes.select("fecha", "estado").join(names, F.col("estado") == names["_cat"], "left")
+    per_row = flagged.agg(
+        F.count_if(is_missing("fecha")).alias("fecha_missing"),
+        F.count_if(~is_missing("fecha") & ~is_iso_date_text("fecha")).alias("fecha_not_iso"),
+        F.count_if(is_missing("estado")).alias("estado_missing"),
+        F.count_if(~is_missing("estado") & F.col("_cat").isNull()).alias("estado_not_catalog"))
+    repeated = (duplicate_groups(crimes, crimes.columns, "_n")
+                .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("filas"))
+                .select(F.lit("repeated_row").alias("regla"), "filas"))
+    versions = crimes.groupBy("id_reporte", "capturado").agg(F.count(F.lit(1)).alias("_n"))
+    newest = F.max("capturado").over(Window.partitionBy("id_reporte"))
+    superseded = (versions.withColumn("_newest", newest)
+                  .agg(F.coalesce(F.sum(F.when(F.col("capturado") < F.col("_newest"), F.col("_n"))), F.lit(0))
+                       .alias("filas"))
+                  .select(F.lit("superseded_version").alias("regla"), "filas"))
+    row_rules = VALIDATION_RULES[:4]
+    stack = ", ".join(f"'{r}', `{r}`" for r in row_rules)
+    long = (per_row.selectExpr(f"stack({len(row_rules)}, {stack}) as (regla, filas)")
+            .unionByName(repeated).unionByName(superseded))
     return fixed_rows(long, "regla", VALIDATION_RULES, "filas")
 
 

@@ -281,6 +281,7 @@ def test_duplicate_groups_with_nulls_and_without_broadcast(spark, monkeypatch):
     rows = [("a", None), ("a", None), ("a", "x"), (None, None), (None, None), (None, None), ("b", "y")]
     df = spark.createDataFrame(rows, "p string, q string")
     want = {("a", None, 2), (None, None, 3)}
-    assert {tuple(r) for r in accidents.duplicate_groups(df, ["p", "q"]).collect()} == want
-    monkeypatch.setattr(accidents, "CANDIDATE_BROADCAST_ROWS", 0)
-    assert {tuple(r) for r in accidents.duplicate_groups(df, ["p", "q"]).collect()} == want
+    from incimart.operators import relational
+    assert {tuple(r) for r in relational.duplicate_groups(df, ["p", "q"]).collect()} == want
+    monkeypatch.setattr(relational, "CANDIDATE_BROADCAST_ROWS", 0)
+    assert {tuple(r) for r in relational.duplicate_groups(df, ["p", "q"]).collect()} == want
