@@ -138,3 +138,28 @@ def duplicate_groups(rows: DataFrame, columns: Sequence[str], out: str = "copias
         suspects = rows
     return (suspects.groupBy(*columns).agg(F.count(F.lit(1)).alias(out))
             .where(F.col(out) >= 2))
+
+
+def distinct_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The distinct rows of ``rows`` (all ``columns`` equal, nulls equal)
+    without shuffling the rows that have no copy.
+
+    Rows whose 64-bit hash is unique cannot have an identical copy, so they
+    pass straight through (a map-side anti-join against the broadcast set of
+    repeated hashes); only rows whose hash repeats are de-duplicated
+    exactly.  When the repeated hashes are too many to broadcast, this is a
+    plain ``distinct``.
+    """
+    cols = list(columns or rows.columns)
+    row_hash = F.xxhash64(*[F.col(c) for c in cols])
+    candidates = materialize(
+        rows.select(row_hash.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2).select("_h"),
+        "distinct/candidate_hashes")
+    if candidates.limit(CANDIDATE_BROADCAST_ROWS + 1).count() > CANDIDATE_BROADCAST_ROWS:
+        return rows.select(*cols).distinct()
+    hashed = rows.select(*cols).withColumn("_h", row_hash)
+    cand = F.broadcast(candidates)
+    unique = hashed.join(cand, "_h", "left_anti").drop("_h")
+    repeated = hashed.join(cand, "_h", "left_semi").drop("_h").distinct()
+    return unique.unionByName(repeated)

@@ -21,8 +21,9 @@ from pyspark.sql.types import ArrayType, StringType
 from incimart.functions.cleaning import is_iso_date_text, is_missing, null_if_missing, parse_flexible_date
 from incimart.functions.names import resolve_names
 from incimart.operators.relational import (
-    bounded_broadcast, distribution_stats, duplicate_groups, fixed_rows, rank_within,
+    bounded_broadcast, distinct_rows, distribution_stats, duplicate_groups, fixed_rows, rank_within,
 )
+from incimart.session import materialize
 from incimart.sources.tables import read_catalog, read_crimes
 
 CRIME_COLUMNS = ("id_reporte", "fecha", "hora", "estado", "municipio", "delito", "modalidad",
@@ -33,8 +34,11 @@ CRIME_COLUMNS = ("id_reporte", "fecha", "hora", "estado", "municipio", "delito",
 # Reusable transformations
 # --------------------------------------------------------------------------
 
+MULTI_ROW_REPORTS_BROADCAST = 5_000_000
+
+
 def latest_versions(crimes: DataFrame, first_capture: str | None = None,
-                    columns: tuple[str, ...] | None = None) -> DataFrame:
+                    columns: tuple[str, ...] | None = None, singles_pass_through: bool = False) -> DataFrame:
     """One row per ``id_reporte``: the version with the greatest ``capturado``.
 
     Rows sharing id and capture time are identical, so the choice is unique.
@@ -42,6 +46,11 @@ def latest_versions(crimes: DataFrame, first_capture: str | None = None,
     added under that name in the same aggregation.  ``columns`` limits the
     carried columns (``capturado`` is always kept), so long narratives are
     not shuffled by callers that never read them.
+
+    ``singles_pass_through`` is for callers that carry the narratives: the
+    ids with more than one row are found first (a shuffle of ids only), and
+    reports with a single row - most of them - skip the aggregation through a
+    map-side anti-join against those ids (broadcast after a size check).
     """
     cols = [c for c in crimes.columns if c != "id_reporte"]
     if columns is not None:
@@ -51,8 +60,21 @@ def latest_versions(crimes: DataFrame, first_capture: str | None = None,
     if first_capture:
         aggs.append(F.min("capturado").alias(first_capture))
         extra.append(first_capture)
-    latest = crimes.groupBy("id_reporte").agg(*aggs)
-    return latest.select("id_reporte", *[F.col(f"_v.{c}").alias(c) for c in cols], *extra)
+
+    def aggregate(rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy("id_reporte").agg(*aggs)
+        return latest.select("id_reporte", *[F.col(f"_v.{c}").alias(c) for c in cols], *extra)
+
+    if not singles_pass_through:
+        return aggregate(crimes)
+    multi = materialize(crimes.groupBy("id_reporte").agg(F.count(F.lit(1)).alias("_n"))
+                        .where(F.col("_n") >= 2).select("id_reporte"), "latest/multi_row_ids")
+    if multi.limit(MULTI_ROW_REPORTS_BROADCAST + 1).count() > MULTI_ROW_REPORTS_BROADCAST:
+        return aggregate(crimes)
+    ids = F.broadcast(multi)
+    singles = crimes.join(ids, "id_reporte", "left_anti").select(
+        "id_reporte", *cols, *[F.col("capturado").alias(e) for e in extra])
+    return singles.unionByName(aggregate(crimes.join(ids, "id_reporte", "left_semi")))
 
 
 def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -127,12 +149,13 @@ def own_crime_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crime_report_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every report (upsert view of the feed)."""
-    return latest_versions(read_crimes(spark, data_dir))
+    return latest_versions(read_crimes(spark, data_dir), singles_pass_through=True)
 
 
 def crime_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed without exact re-sent rows; every distinct version kept."""
-    return read_crimes(spark, data_dir).distinct()
+    """The feed without exact re-sent rows; every distinct version kept.
+    Only rows that may have a copy are shuffled (see ``distinct_rows``)."""
+    return distinct_rows(read_crimes(spark, data_dir))
 
 
 def crime_reports_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +333,8 @@ def word_counts_by_type(reports: DataFrame) -> DataFrame:
 
 def crime_description_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent words in current narratives for each crime type."""
-    counts = word_counts_by_type(latest_versions(read_crimes(spark, data_dir), columns=("delito", "descripcion")))
+    counts = word_counts_by_type(latest_versions(read_crimes(spark, data_dir), columns=("delito", "descripcion"),
+                                                 singles_pass_through=True))
     ranked = rank_within(counts, ["tipo"], [F.desc("veces"), F.asc("palabra")], k)
     return ranked.select("tipo", F.col("rango").cast("int").alias("rango"), "palabra", "veces")
 

@@ -35,7 +35,7 @@ def link_reports(crimes: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(id_reporte, grupo, tamano)`` for every report in a group of two or
     more linked reports; ``grupo`` is the smallest id of the group."""
     keep = ("hora", "descripcion")
-    latest = latest_versions(crimes, columns=CONFORMED_SOURCE_COLUMNS + keep)
+    latest = latest_versions(crimes, columns=CONFORMED_SOURCE_COLUMNS + keep, singles_pass_through=True)
     conformed = conform_reports(latest, catalog, keep=keep, spellings=crimes)
     words = F.size(F.split(F.trim("descripcion"), r"\s+"))
     # Materialised once: both kinds of key read these rows twice each.

@@ -177,7 +177,8 @@ def crime_type_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     be read off the output; ``coincide`` says whether the prediction agrees
     with the recorded type (a check on the delito field).
     """
-    rows = text_training_rows(latest_versions(read_crimes(spark, data_dir), columns=("delito", "descripcion")))
+    rows = text_training_rows(latest_versions(read_crimes(spark, data_dir), columns=("delito", "descripcion"),
+                                              singles_pass_through=True))
     rows = rows.withColumn("en_prueba", held_out(rows))
     train = rows.where(~F.col("en_prueba") & F.col("tipo").isNotNull())
     model = text_pipeline().fit(train)
