@@ -42,18 +42,19 @@ def test_repartitioning_changes_nothing(spark, odd):
     assert r1 == r2
 
 
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
 def test_pass_through_paths_equal_plain_ones(spark, odd, monkeypatch):
     from incimart.operators import relational
     from incimart.plans import crimes
     feed = spark.read.parquet(f"{odd}/crime_reports.parquet")
-    plain = sorted(tuple(r) for r in crimes.latest_versions(feed, first_capture="primera").collect())
-    fast = sorted(tuple(r) for r in crimes.latest_versions(feed, first_capture="primera",
-                                                           singles_pass_through=True).collect())
-    assert plain == fast
-    want = sorted(tuple(r) for r in feed.distinct().collect())
-    assert sorted(tuple(r) for r in relational.distinct_rows(feed).collect()) == want
+    plain = _rows(crimes.latest_versions(feed, first_capture="primera"))
+    assert _rows(crimes.latest_versions(feed, first_capture="primera", singles_pass_through=True)) == plain
+    want = _rows(feed.distinct())
+    assert _rows(relational.distinct_rows(feed)) == want
     monkeypatch.setattr(relational, "CANDIDATE_BROADCAST_ROWS", 0)
     monkeypatch.setattr(crimes, "MULTI_ROW_REPORTS_BROADCAST", 0)
-    assert sorted(tuple(r) for r in relational.distinct_rows(feed).collect()) == want
-    assert sorted(tuple(r) for r in crimes.latest_versions(feed, first_capture="primera",
-                                                           singles_pass_through=True).collect()) == plain
+    assert _rows(relational.distinct_rows(feed)) == want
+    assert _rows(crimes.latest_versions(feed, first_capture="primera", singles_pass_through=True)) == plain
