@@ -113,6 +113,8 @@ def fixed_rows(df: DataFrame, key: str, values: Sequence[str], measure: str,
             .orderBy("_ord").drop("_ord"))
 
 
+# Hashes of possibly repeated rows up to this many (8 bytes each) are
+# broadcast to the scan; beyond it the exact step shuffles every row.
 CANDIDATE_BROADCAST_ROWS = 5_000_000
 
 

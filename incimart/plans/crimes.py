@@ -34,6 +34,8 @@ CRIME_COLUMNS = ("id_reporte", "fecha", "hora", "estado", "municipio", "delito",
 # Reusable transformations
 # --------------------------------------------------------------------------
 
+# Ids of reports with several rows up to this many are broadcast so that
+# single-row reports can skip the aggregation.
 MULTI_ROW_REPORTS_BROADCAST = 5_000_000
 
 
