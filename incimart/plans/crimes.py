@@ -355,3 +355,19 @@ def crime_hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return (latest.select((F.weekday(fecha) + 1).alias("dia_semana"), hour.alias("hora"))
             .where(F.col("dia_semana").isNotNull() & F.col("hora").between(0, 23))
             .groupBy("dia_semana", "hora").agg(F.count(F.lit(1)).alias("reportes")))
+
+
+def crime_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reports move between statuses across their versions: per
+    (estatus_desde, estatus_hacia), the number of consecutive version pairs
+    of a report (ordered by capture time) whose status changes, and the
+    number of reports with such a change.  Exact copies are collapsed first,
+    so each report's window holds only its distinct versions."""
+    versions = read_crimes(spark, data_dir).select("id_reporte", "capturado", "estatus").distinct()
+    prev = F.lag("estatus").over(Window.partitionBy("id_reporte").orderBy("capturado"))
+    first = F.row_number().over(Window.partitionBy("id_reporte").orderBy("capturado"))
+    pairs = (versions.select("id_reporte", prev.alias("estatus_desde"), F.col("estatus").alias("estatus_hacia"),
+                             first.alias("_pos"))
+             .where((F.col("_pos") > 1) & ~F.col("estatus_desde").eqNullSafe(F.col("estatus_hacia"))))
+    return (pairs.groupBy("estatus_desde", "estatus_hacia")
+            .agg(F.count(F.lit(1)).alias("transiciones"), F.count_distinct("id_reporte").alias("reportes")))

@@ -87,3 +87,17 @@ SELECT CAST(isodow(dia) AS INTEGER) AS dia_semana, h AS hora, count(*) AS report
 FROM parsed WHERE dia IS NOT NULL AND h BETWEEN 0 AND 23
 GROUP BY ALL
 """
+
+CRIME_STATUS_TRANSITIONS_SQL = """
+WITH v AS (SELECT DISTINCT id_reporte, capturado, estatus FROM crime_reports),
+p AS (
+    SELECT id_reporte,
+           lag(estatus) OVER (PARTITION BY id_reporte ORDER BY capturado) AS estatus_desde,
+           estatus AS estatus_hacia,
+           row_number() OVER (PARTITION BY id_reporte ORDER BY capturado) AS pos
+    FROM v
+)
+SELECT estatus_desde, estatus_hacia, count(*) AS transiciones, count(DISTINCT id_reporte) AS reportes
+FROM p WHERE pos > 1 AND estatus_desde IS DISTINCT FROM estatus_hacia
+GROUP BY estatus_desde, estatus_hacia
+"""

@@ -25,6 +25,7 @@ CASES = {
     "fatality_by_cause_and_road": (accidents.fatality_by_cause_and_road, accidents_sql.FATALITY_BY_CAUSE_AND_ROAD_SQL, False),
     "accident_duplicate_rows": (accidents.accident_duplicate_rows, accidents_sql.ACCIDENT_DUPLICATE_ROWS_SQL, False),
     "accident_peak_hours_by_state": (accidents.accident_peak_hours_by_state, accidents_sql.ACCIDENT_PEAK_HOURS_BY_STATE_SQL, False),
+    "crime_status_transitions": (crimes.crime_status_transitions, crimes_sql.CRIME_STATUS_TRANSITIONS_SQL, False),
     "crime_hour_weekday_heatmap": (crimes.crime_hour_weekday_heatmap, crimes_sql.CRIME_HOUR_WEEKDAY_HEATMAP_SQL, False),
     "accident_store_partitioned": (accidents.accident_store_partitioned, accidents_sql.ACCIDENT_STORE_PARTITIONED_SQL, False),
     "crime_counts_by_day_state": (crimes.crime_counts_by_day_state, crimes_sql.CRIME_COUNTS_BY_DAY_STATE_SQL, False),
