@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+import itertools
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,10 @@ from incimart.sources.tables import read_table
 
 # How texts are split before encoding; merges never cross these pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A task forgets the words it has encoded once it holds this many (about 100 MB).
-CACHED_WORDS = 500_000
+# Texts split into words at a time, which bounds the word objects in memory.
+SPLIT_ROWS = 500
 END = -1
+NO_MERGE = np.iinfo(np.int32).max
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,83 +43,109 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def replay_merges(words: Iterable[bytes], ranks: dict[bytes, int], vocabulary: dict[int, bytes],
-                  pairs: dict[tuple[int, int], int | None]) -> Iterator[list[int]]:
-    """Token ids of each word.  ``pairs`` remembers the merge of two tokens
-    (None if there is none) from call to call."""
-    byte_ids = [ranks[bytes([b])] for b in range(256)]
-    tokens: list[int] = []  # all words one after the other, END after each
-    for word in words:
-        tokens.extend([byte_ids[b] for b in word])
-        tokens.append(END)
-    after = list(range(1, len(tokens) + 1))
-    before = list(range(-1, len(tokens) - 1))
-    places: dict[int, list[int]] = {}
-
-    def merge_of(left: int, right: int) -> int | None:
-        if left == END or right == END:
-            return None
-        if (left, right) not in pairs:
-            pairs[left, right] = ranks.get(vocabulary[left] + vocabulary[right])
-        return pairs[left, right]
-
-    for i in range(len(tokens) - 1):
-        if (rank := merge_of(tokens[i], tokens[i + 1])) is not None:
-            places.setdefault(rank, []).append(i)
+class Merges:
+    """Which two tokens combine to which one: pairs as sorted numbers, and the
+    rank of each, which is also the new token's id."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        found = sorted((ranks[t[:k]] << 32 | ranks[t[k:]], rank) for t, rank in ranks.items()
+                       for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks)
+        self.pairs, self.merged = np.array(found + [(1 << 62, NO_MERGE)], np.int64).T.copy()
+        # Whether a token can be part of one with a lower rank.
+        lowest = np.full(max(ranks.values()) + 1, NO_MERGE, np.int64)
+        for part in (self.pairs[:-1] >> 32, self.pairs[:-1] & 0xFFFFFFFF):
+            np.minimum.at(lowest, part, self.merged[:-1])
+        self.opens_earlier = lowest < np.arange(len(lowest))
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where((self.pairs[at] == pair) & (left != END), self.merged[at], NO_MERGE)
+
+
+def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all words, one word after the other, and each word's number of ids."""
+    if not words:
+        return np.zeros(0, "<u4"), np.zeros(0, np.int64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    text = np.frombuffer(b"\0".join(words) + b"\0", np.uint8)
+    word = np.repeat(np.arange(len(words)), lengths)
+    tokens = merges.byte_ids[text]
+    tokens[np.cumsum(lengths) - 1] = END
+    after, before = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+    rank_at = np.append(merges.of(tokens[:-1], tokens[1:]), NO_MERGE)  # of the pair that starts here
+    order = np.argsort(rank_at, kind="stable")
+    order = order[:np.searchsorted(rank_at[order], NO_MERGE)]
+    present, first = np.unique(rank_at[order], return_index=True)
+    # The inverted index: merge -> places where its pair stands.
+    places = {r: order[a:b].tolist() for r, a, b in zip(present.tolist(), first.tolist(), [*first[1:].tolist(), len(order)])}
     waiting = list(places)
-    heapq.heapify(waiting)
-    dead = bytearray(len(tokens))
+    dead = np.zeros(len(tokens), bool)
+
+    def note(changed: np.ndarray, new: np.ndarray) -> None:
+        rank_at[changed] = new
+        real = new != NO_MERGE
+        for r, place in zip(new[real].tolist(), changed[real].tolist()):
+            if r in places:
+                places[r].append(place)
+            else:
+                places[r] = [place]
+                heapq.heappush(waiting, r)
+
     while waiting:
         rank = heapq.heappop(waiting)
-        todo = sorted(places.pop(rank, ()))
-        for k, i in enumerate(todo):
-            if dead[i] or merge_of(tokens[i], tokens[j := after[i]]) != rank:
-                continue  # a neighbour has taken one of the two parts
-            tokens[i], dead[j] = rank, 1
-            after[i] = right = after[j]
-            before[right] = i
-            earlier = False
-            for at in (before[i], i) if i else (i,):
-                if (new := merge_of(tokens[at], tokens[after[at]])) is not None:
-                    if new not in places:
-                        places[new] = []
-                        heapq.heappush(waiting, new)
-                    places[new].append(at)
-                    earlier |= new < rank
-            if earlier and k + 1 < len(todo):  # that merge comes first
-                places.setdefault(rank, []).extend(todo[k + 1:])
-                heapq.heappush(waiting, rank)
-                break
-    ids: list[int] = []
-    for i, token in enumerate(tokens):
-        if token == END:
-            yield ids
-            ids = []
-        elif not dead[i]:
-            ids.append(token)
+        at = np.array(places.pop(rank))
+        at = at[rank_at[at] == rank]  # a neighbour may have taken a part
+        if not len(at):
+            continue
+        if len(at) > 1:
+            at = np.unique(at)
+            # Places that overlap form chains; from the left, every other one merges.
+            step = np.arange(len(at))
+            chained = np.concatenate([[False], after[at[:-1]] == at[1:]])
+            at = at[(step - np.maximum.accumulate(np.where(chained, 0, step))) % 2 == 0]
+            if merges.opens_earlier[rank]:  # then a word's next place has to wait for what this merge opens up
+                leads = np.concatenate([[True], word[at[1:]] != word[at[:-1]]])
+                if not leads.all():
+                    places[rank] = at[~leads].tolist()
+                    heapq.heappush(waiting, rank)
+                    at = at[leads]
+        gone = after[at]
+        right = after[gone]
+        tokens[at], dead[gone], rank_at[gone] = rank, True, NO_MERGE
+        after[at], before[right] = right, at
+        note(at, merges.of(tokens[at], tokens[right]))
+        left = before[at]
+        left = left[left >= 0]
+        note(left, merges.of(tokens[left], tokens[after[left]]))
+    kept = ~dead & (tokens != END)
+    return tokens[kept].astype("<u4"), np.bincount(word[kept], minlength=len(words))
 
 
 def encoder(ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
     """Column function: text -> token ids as little-endian unsigned 32-bit integers."""
+    merges = Merges(ranks)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import regex
 
         split = regex.compile(split_pattern).findall
-        vocabulary = {i: token for token, i in ranks.items()}
-        pairs: dict[tuple[int, int], int | None] = {}
-        known: dict[str, bytes] = {}
         for texts in batches:
+            number = defaultdict(itertools.count().__next__)  # word -> its place among the distinct ones
+            pieces = []
+            for start in range(0, len(texts), SPLIT_ROWS):
+                for text in texts.slice(start, SPLIT_ROWS).to_pylist():
+                    found = split(text or "")
+                    pieces.append(np.fromiter(map(number.__getitem__, found), np.int32, len(found)))
+            ids, counts = replay_merges([w.encode() for w in number], merges)
+            first = np.concatenate([[0], np.cumsum(counts)])
             out = []
-            for start in range(0, len(texts), 1000):
-                pieces = [split(t or "") for t in texts.slice(start, 1000).to_pylist()]
-                new = list(set().union(*pieces).difference(known))
-                for word, ids in zip(new, replay_merges((w.encode() for w in new), ranks, vocabulary, pairs)):
-                    known[word] = np.array(ids, "<u4").tobytes()
-                out += [b"".join(map(known.__getitem__, p)) for p in pieces]
-                if len(known) > CACHED_WORDS:
-                    known.clear()
+            for own in pieces:
+                n = counts[own]
+                begin = np.cumsum(n) - n
+                out.append(ids[np.arange(n.sum()) + np.repeat(first[own] - begin, n)].tobytes())
             yield pa.array(out, pa.binary())
 
     return encode.asNondeterministic()

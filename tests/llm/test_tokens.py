@@ -7,7 +7,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from incimart.llm.tokens import SPLIT_PATTERN, decoder, default_ranks_path, encoder, read_ranks, replay_merges
+from incimart.llm.tokens import SPLIT_PATTERN, Merges, decoder, default_ranks_path, encoder, read_ranks, replay_merges
 from llm.helpers import ODD_TEXTS, documents, table_texts
 
 
@@ -30,6 +30,6 @@ def test_lower_merge_that_appears_late_goes_first():
     # "ab" forms first; "aba" outranks a second "ab" in the same word.
     ranks = {bytes([b]): b for b in range(256)} | {b"ab": 400, b"aba": 300}
     library = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
-    vocabulary = {i: t for t, i in ranks.items()}
-    for word in ("abab", "ababab", "aabab", "bababa", "abaab"):
-        assert next(replay_merges([word.encode()], ranks, vocabulary, {})) == library.encode_ordinary(word)
+    words = ["abab", "ababab", "aabab", "bababa", "abaab", "x"]
+    ids, counts = replay_merges([w.encode() for w in words], Merges(ranks))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode_ordinary(w) for w in words]
