@@ -2,7 +2,7 @@
 
 A byte goes if it lies in a ``LENGTH``-byte string that also starts in a document
 with a smaller id.  To find these strings, the suffixes of all texts are sorted in
-buckets, one bucket at a time, by their first ``LENGTH`` bytes.
+buckets, one bucket at a time, as far as ``LENGTH`` bytes.
 
 The bucket of a suffix follows from its smallest eight-byte string (by hash) within
 those bytes.  Neighbouring suffixes mostly share it, so they travel together as one
@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from incimart.llm.packing import pack, unpack
-from incimart.llm.textbytes import blocks, mix, runs, utf8_bytes
+from incimart.llm.textbytes import blocks, factors, mix, runs, utf8_bytes
 from incimart.sources.tables import read_table
 
 LENGTH = 50
 STEP = 8
 # Text bytes whose suffixes share a bucket, on average.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 3 << 20
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -65,10 +65,11 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _send(buckets: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        zstd = pa.Codec("zstd", compression_level=5)
         for batch in batches:
             ids, keys = np.asarray(batch["id"]), np.asarray(batch["key"])
             parts = []
-            for a, b in blocks(batch["text"]):
+            for a, b in blocks(batch["text"], 1 << 20):
                 data, offsets = utf8_bytes(batch["text"].slice(a, b - a))
                 starts, ends, least = _pieces(data, offsets)
                 rows = np.searchsorted(offsets, starts, side="right") - 1
@@ -89,38 +90,35 @@ def _send(buckets: int):
                     text, sizes, at, row = map(np.concatenate, (text, sizes, at, row))
                     own, which = np.unique(row, return_inverse=True)
                     yield pa.RecordBatch.from_pydict(
-                        {"bucket": pa.array([bucket], pa.int32()), "text": [pa.compress(text.tobytes(), codec="zstd", asbytes=True)], "sizes": [pack(sizes)],
+                        {"bucket": pa.array([bucket], pa.int32()), "text": [zstd.compress(text.tobytes(), asbytes=True)], "sizes": [pack(sizes)],
                          "places": [pack(at)], "ids": [pack(ids[own])], "keys": [pack(keys[own])], "docs": [pack(which)]})
 
     return send
 
 
 def equal_strings(data: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort suffixes by their first ``LENGTH`` bytes, eight at a time; only those
-    still tied go on.  Returns the order and where each group of equal strings starts."""
+    """Sort suffixes by their first eight bytes, and those that tie by a 64-bit
+    fingerprint of the others up to ``LENGTH``.  Returns the order and where each
+    group of equal strings starts."""
     bytes_at = _eight_bytes(data)
-    order = np.arange(len(suffixes))
-    starts = np.zeros(len(suffixes), bool)
-    starts[:1] = True
-    slots = order.copy()
-    group = np.zeros(len(suffixes), np.int64)
-    for offset in [*range(0, LENGTH - STEP, STEP), LENGTH - STEP]:
-        members = order[slots]
-        key = bytes_at[suffixes[members] + offset]
-        again = np.argsort(key)
-        if offset:
-            again = again[np.argsort(group[again], kind="stable")]
-        members, key, group = members[again], key[again], group[again]
-        order[slots] = members
-        new = np.ones(len(slots), bool)
-        new[1:] = (key[1:] != key[:-1]) | (group[1:] != group[:-1])
-        starts[slots[new]] = True
-        tied = ~(new & np.append(new[1:], True))
-        group = np.cumsum(new)[tied]
-        slots = slots[tied]
-        if not len(slots):
-            break
-    return order, np.flatnonzero(starts)
+    key = bytes_at[suffixes]
+    order = np.argsort(key)
+    key = key[order]
+    new = np.append(True, key[1:] != key[:-1])
+    slots = np.flatnonzero(~(new & np.append(new[1:], True)))
+    group = np.cumsum(new, dtype=np.int32)[slots]
+    members = order[slots]
+    rest = np.zeros(len(slots), np.uint64)
+    at = suffixes[members]
+    for factor, offset in zip(factors(LENGTH // STEP, seed=3), [*range(STEP, LENGTH - STEP, STEP), LENGTH - STEP]):
+        rest = mix(rest + bytes_at[at + offset] * factor)
+    # The group goes into the fingerprint's place in the order: equal ones stay side by side.
+    again = np.argsort(rest)
+    again = again[np.argsort(group[again], kind="stable")]
+    rest, group = rest[again], group[again]
+    order[slots] = members[again]
+    new[slots[1:]] |= (rest[1:] != rest[:-1]) | (group[1:] != group[:-1])
+    return order, np.flatnonzero(new)
 
 
 _SPANS = "key long, start long, end long"
@@ -152,11 +150,18 @@ def _find(pieces: pa.Table) -> pa.Table:
 _KEPT = StructType().add("n_removed", LongType()).add("n_spans", LongType()).add("kept", BinaryType())
 
 
+@F.arrow_udf(BinaryType())
+def _compressed(texts: pa.Array) -> pa.Array:
+    """Texts for a shuffle, which packs them less well itself."""
+    zstd = pa.Codec("zstd", compression_level=3)
+    return pa.array([zstd.compress(t.as_py().encode(), asbytes=True) for t in texts], pa.binary())
+
+
 @F.arrow_udf(_KEPT)
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, sizes: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
-    for text, found in zip(texts, spans):
-        text, kept, at, n = (text.as_py() or "").encode(), [], 0, 0
+    for text, size, found in zip(texts, sizes, spans):
+        text, kept, at, n = pa.decompress(text.as_py(), size.as_py(), codec="zstd", asbytes=True), [], 0, 0
         removed = 0
         for span in sorted((s["start"], s["end"]) for s in found.as_py() or ()):
             if span[0] > at or not n:
@@ -179,8 +184,9 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         _send(buckets), "bucket int, text binary, sizes binary, places binary, ids binary, keys binary, docs binary")
     spans = (sent.groupBy("bucket").applyInArrow(_find, _SPANS).distinct().groupBy("key")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return (rows.join(spans, "key", "left").withColumn("cut", _cut.asNondeterministic()("text", "spans"))
-            .select("id", F.octet_length("text").cast("bigint").alias("n_bytes"), "cut.*"))
+    packed = rows.select("id", "key", F.octet_length("text").cast("bigint").alias("n_bytes"), _compressed.asNondeterministic()("text").alias("packed"))
+    return (packed.join(spans, "key", "left").withColumn("cut", _cut.asNondeterministic()("packed", "n_bytes", "spans"))
+            .select("id", "n_bytes", "cut.*"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
