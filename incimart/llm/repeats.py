@@ -28,7 +28,7 @@ from incimart.sources.tables import read_table
 LENGTH = 50
 STEP = 8
 # Text bytes whose suffixes share a bucket, on average.
-BUCKET_BYTES = 3 << 20
+BUCKET_BYTES = 3 << 19
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -135,8 +135,8 @@ def _find(pieces: pa.Table) -> pa.Table:
     sizes, places = np.concatenate(sizes), np.concatenate(places)
     begin = np.cumsum(sizes) - sizes
     count = sizes - LENGTH + 1
-    piece = np.repeat(np.arange(len(sizes)), count)
-    inside = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
+    piece = np.repeat(np.arange(len(sizes), dtype=np.int32), count)
+    inside = np.arange(len(piece), dtype=np.int32) - np.repeat((np.cumsum(count) - count).astype(np.int32), count)
     order, starts = equal_strings(data, begin[piece] + inside)
     own = ids[piece]
     smallest = np.repeat(np.minimum.reduceat(own[order], starts), np.diff(np.append(starts, len(order))))

@@ -33,6 +33,8 @@ from incimart.sources.tables import read_table
 
 # Text bytes whose words and pairs are added up in one task.
 PLACE_BYTES = 16 << 20
+# Text bytes in a block.
+BLOCK_TEXT_BYTES = 12 << 20
 PAIR_BITS = 40
 EM_ROUNDS = 30
 # Held-out estimates are grouped by logarithms in steps of an eighth of a power of two.
@@ -71,22 +73,28 @@ def _pairs(vocabulary: np.ndarray, index: np.ndarray, first: np.ndarray, places:
     return key[order], number[which], before
 
 
-def _send(places: int):
+def _send(places: int, texts_only: bool):
+    """Rows of every block: its texts, or the words and pairs to add up.  Blocks are
+    numbered by partition and place in it, which are the same each time."""
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        for k, batch in enumerate(batches):
-            if not batch.num_rows:
-                continue
+        parts = (batch.slice(a, b - a) for batch in batches for a, b in blocks(batch["text"], BLOCK_TEXT_BYTES))
+        for k, batch in enumerate(parts):
             block = TaskContext.get().partitionId() << 32 | k
             tokens, first = _tokens(batch["text"])
             part = np.repeat(np.asarray(batch["part"]), np.diff(first))  # 0: not for training, 1: counts, 2: weights
             vocabulary, index = np.unique(tokens, return_inverse=True)
+            if texts_only:
+                docs = pa.BufferOutputStream()
+                with pa.ipc.new_stream(docs, (about := batch.drop_columns("text")).schema) as out:
+                    out.write_batch(about)
+                row = (block, TEXTS, -1, pack(index), pack_sorted(vocabulary.view(np.int64)), pack_sorted(first), docs.getvalue().to_pybytes())
+                yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(row, _ARROW.types)], schema=_ARROW)
+                continue
             key, number, _ = _pairs(vocabulary, index, first, places)
-            docs = pa.BufferOutputStream()
-            with pa.ipc.new_stream(docs, (about := batch.drop_columns("text")).schema) as out:
-                out.write_batch(about)
-            rows = [(block, TEXTS, -1, pack(index), pack_sorted(vocabulary.view(np.int64)), pack_sorted(first), docs.getvalue().to_pybytes())]
+            rows = []
             word_place = (vocabulary % np.uint64(places)).astype(np.int64)
             for kind, keys, place, of in ((WORDS, vocabulary.view(np.int64), word_place, index), (PAIRS, key, key >> PAIR_BITS, number)):
                 counts, held = (np.bincount(of[part == p], minlength=len(keys)) for p in (1, 2))
@@ -115,11 +123,10 @@ def _add_up(sent: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ARROW.types)], schema=_ARROW)
 
 
-def _looked_up(block: list[dict], places: int) -> tuple:
+def _looked_up(texts: pa.Table, added: pa.Table, places: int) -> tuple:
     """A block's documents, text starts and, for the counting part and the other one,
     the counts of each token, of the token before it and of the pair."""
-    block = sorted(block, key=lambda r: r["place"])
-    texts = next(r for r in block if r["kind"] == TEXTS)
+    texts, block = texts.to_pylist()[0], sorted(added.to_pylist(), key=lambda r: r["place"])
     index, first = unpack(texts["keys"]), unpack_sorted(texts["more"])
     vocabulary = unpack_sorted(texts["counts"]).view(np.uint64)
     _, number, before = _pairs(vocabulary, index, first, places)
@@ -143,15 +150,13 @@ def _held_out_estimates(places: int, total: int):
     and the word's estimates (-1: never seen)."""
     steps = lambda p: np.where(p > 0, np.round(-STEPS * np.log2(np.maximum(p, 1e-300))), -1).astype(np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch["rows"]:
-                docs, first, ((word, before, pair), _) = _looked_up(block.as_py(), places)
-                held = np.repeat(docs["part"].to_numpy() == 2, np.diff(first))
-                word, before, pair = word[held], before[held], pair[held]
-                groups = np.stack([_size_class(before), steps(pair / np.maximum(before, 1)), steps(word / max(total, 1))])
-                groups, n = np.unique(groups, axis=1, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(g.astype(np.int64)) for g in (*groups, n)], names=["seen", "pair", "word", "n"])
+    def count(texts: pa.Table, added: pa.Table) -> pa.Table:
+        docs, first, ((word, before, pair), _) = _looked_up(texts, added, places)
+        held = np.repeat(docs["part"].to_numpy() == 2, np.diff(first))
+        word, before, pair = word[held], before[held], pair[held]
+        groups = np.stack([_size_class(before), steps(pair / np.maximum(before, 1)), steps(word / max(total, 1))])
+        groups, n = np.unique(groups, axis=1, return_counts=True)
+        return pa.table([pa.array(g.astype(np.int64)) for g in (*groups, n)], names=["seen", "pair", "word", "n"])
 
     return count
 
@@ -178,18 +183,15 @@ def _score(places: int, totals: tuple[int, int], weights: dict[int, np.ndarray])
     distinct, total = totals
     table = np.array([weights[k] for k in range(65)])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch["rows"]:
-                docs, first, (counted, held) = _looked_up(block.as_py(), places)
-                word, before, pair = (a + b for a, b in zip(counted, held))
-                mix_of = table[_size_class(before)]
-                chance = (mix_of[:, 0] * pair / np.maximum(before, 1) + mix_of[:, 1] * word / max(total, 1) + mix_of[:, 2] / (distinct + 1))
-                per_text = lambda values: pa.array(np.add.reduceat(values, first[:-1]))
-                yield pa.RecordBatch.from_arrays(
-                    [*docs.columns[0].chunks, pa.array(docs["part"].to_numpy() == 0), pa.array(np.diff(first)), per_text((word > 0).astype(np.int64)),
-                     pa.array(np.full(docs.num_rows, total)), per_text(np.log10((word + 1) / (total + distinct + 1))), per_text(np.log10(chance))],
-                    names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    def score(texts: pa.Table, added: pa.Table) -> pa.Table:
+        docs, first, (counted, held) = _looked_up(texts, added, places)
+        word, before, pair = (a + b for a, b in zip(counted, held))
+        mix_of = table[_size_class(before)]
+        chance = mix_of[:, 0] * pair / np.maximum(before, 1) + mix_of[:, 1] * word / max(total, 1) + mix_of[:, 2] / (distinct + 1)
+        per_text = lambda values: pa.array(np.add.reduceat(values, first[:-1]))
+        return pa.table([docs["id"], pa.array(docs["part"].to_numpy() == 0), pa.array(np.diff(first)), per_text((word > 0).astype(np.int64)),
+                         pa.array(np.full(docs.num_rows, total)), per_text(np.log10((word + 1) / (total + distinct + 1))), per_text(np.log10(chance))],
+                        names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return score
 
@@ -203,17 +205,18 @@ def score_texts(docs: DataFrame, part: Column, doc_id: str = "doc_id", text: str
     words with one added to every count.  Scores are sums of log10 probabilities."""
     rows = docs.select(F.col(doc_id).alias("id"), part.cast("int").alias("part"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     places = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PLACE_BYTES + 1
-    sent = materialize(rows.mapInArrow(_send(places), _SENT), "scoring/sent")
-    added = materialize(sent.where(F.col("kind") != TEXTS).groupBy("kind", "place").applyInArrow(_add_up, _SENT), "scoring/added")
+    added = materialize(rows.mapInArrow(_send(places, texts_only=False), _SENT).groupBy("kind", "place").applyInArrow(_add_up, _SENT),
+                        "scoring/added")
     sums = np.sum([unpack(r[0]) for r in added.where(F.col("kind") == TOTALS).select("counts").collect()] or [[0] * 4], axis=0).tolist()
-    blocks_ = materialize(sent.where(F.col("kind") == TEXTS).unionByName(added.where(F.col("kind") != TOTALS)).groupBy("block")
-                          .agg(F.collect_list(F.struct("kind", "place", "keys", "counts", "more", "docs")).alias("rows")), "scoring/blocks")
-    estimates = (blocks_.select("rows").mapInArrow(_held_out_estimates(places, sums[1]), "seen long, pair long, word long, n long")
+    # Reading the texts again takes less room than storing what they sent.
+    met = (rows.mapInArrow(_send(places, texts_only=True), _SENT).groupBy("block")
+           .cogroup(added.where(F.col("kind") != TOTALS).groupBy("block")))
+    estimates = (met.applyInArrow(_held_out_estimates(places, sums[1]), "seen long, pair long, word long, n long")
                  .groupBy("seen", "pair", "word").agg(F.sum("n").alias("n")).collect())  # bounded by the number of steps
     weights = mixture_weights(np.array(estimates, np.int64).reshape(-1, 4), 1 / (sums[0] + 1))
     result = (f"id {rows.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
               "base_score double, score double")
-    return blocks_.select("rows").mapInArrow(_score(places, (sums[2], sums[3]), weights), result)
+    return met.applyInArrow(_score(places, (sums[2], sums[3]), weights), result)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
