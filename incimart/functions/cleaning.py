@@ -18,10 +18,10 @@ MISSING_TOKENS = (
     "nan", "null",
 )
 
-DIGITS = r"^[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DMY_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DIGITS = r"^[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DMY_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -52,28 +52,10 @@ def _make_fold_udf(fold):
 fold_name = _make_fold_udf(fold_text)
 
 
-# Catalogs up to this many rows are folded on the driver (a bounded read).
-LOCAL_CATALOG_ROWS = 10_000
-
-
 def folded_catalog(catalog: DataFrame, catalog_column: str = "estado") -> DataFrame:
-    """``(_fold, _cat)``: each folded form shared by exactly one catalog name.
-
-    A catalog of at most :data:`LOCAL_CATALOG_ROWS` rows is read with a
-    limited collect and folded in the driver, then broadcast (its size is
-    known).  A larger one is folded on the executors and joined without a
-    hint.
-    """
-    spark = catalog.sparkSession
-    names = [r[0] for r in catalog.select(catalog_column).where(F.col(catalog_column).isNotNull())
-             .distinct().limit(LOCAL_CATALOG_ROWS + 1).collect()]
-    if len(names) <= LOCAL_CATALOG_ROWS:
-        by_fold: dict[str, list[str]] = {}
-        for name in names:
-            by_fold.setdefault(fold_text(name), []).append(name)
-        rows = [(f, v[0]) for f, v in by_fold.items() if len(v) == 1]
-        return F.broadcast(spark.createDataFrame(rows, "_fold string, _cat string"))
-    return (catalog.select(F.col(catalog_column).alias("_cat"))
+    """``(_fold, _cat)``: each folded form that exactly one distinct catalog
+    name has.  A name listed several times counts once."""
+    return (catalog.select(F.col(catalog_column).alias("_cat")).where(F.col("_cat").isNotNull()).distinct()
             .withColumn("_fold", fold_name(F.col("_cat")))
             .groupBy("_fold")
             .agg(F.min("_cat").alias("_cat"), F.count(F.lit(1)).alias("_n"))

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from incimart.operators.relational import bounded_broadcast
 
 
 def _asc(c: str | Column) -> Column:
@@ -33,7 +32,6 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str], out: str = "id", start
     before = Window.orderBy(_asc(bucket)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(F.col(bucket).alias("_bucket"),
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    offsets = bounded_broadcast(offsets)
     joined = df.join(offsets, df[bucket].eqNullSafe(offsets["_bucket"]), "inner").drop("_bucket")
     within = Window.partitionBy(bucket).orderBy(*[_asc(c) for c in order_by])
     numbered = joined.withColumn(out, (F.lit(start - 1) + F.col("_offset") + F.row_number().over(within))

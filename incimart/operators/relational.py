@@ -17,27 +17,12 @@ from pyspark.sql import functions as F
 
 from incimart.session import materialize
 
-# Dimension tables smaller than this many rows may be broadcast.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for a broadcast join only after checking it is small.
-
-    Counts at most ``max_rows + 1`` rows (a cheap, limited job); a larger
-    table is returned without the hint and Spark falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def catalog_lookup(df: DataFrame, key: str | Column, catalog: DataFrame, catalog_key: str = "code",
-                   value: str = "estado", out: str = "estado", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   value: str = "estado", out: str = "estado") -> DataFrame:
     """Add ``out``: the catalog's ``value`` for ``df[key]`` (null when the key
-    is unknown).  The catalog is broadcast after a size check, so the lookup
-    adds no shuffle of ``df``."""
-    dim = bounded_broadcast(catalog.select(F.col(catalog_key).alias("_lk"), F.col(value).alias("_lv")), max_rows)
+    is unknown).  Spark broadcasts a catalog below its size threshold; then
+    the lookup adds no shuffle of ``df``."""
+    dim = catalog.select(F.col(catalog_key).alias("_lk"), F.col(value).alias("_lv"))
     key_col = F.col(key) if isinstance(key, str) else key
     return df.join(dim, key_col == dim["_lk"], "left").drop("_lk").withColumnRenamed("_lv", out)
 
@@ -113,11 +98,6 @@ def fixed_rows(df: DataFrame, key: str, values: Sequence[str], measure: str,
             .orderBy("_ord").drop("_ord"))
 
 
-# Hashes of possibly repeated rows up to this many (8 bytes each) are
-# broadcast to the scan; beyond it the exact step shuffles every row.
-CANDIDATE_BROADCAST_ROWS = 5_000_000
-
-
 def duplicate_groups(rows: DataFrame, columns: Sequence[str], out: str = "copias") -> DataFrame:
     """Groups of two or more identical rows (all ``columns`` equal, nulls
     equal) with their number of copies.
@@ -125,19 +105,15 @@ def duplicate_groups(rows: DataFrame, columns: Sequence[str], out: str = "copias
     Two phases keep the wide shuffle small: a 64-bit hash of every row is
     counted first (16 bytes per row cross the network), and only rows whose
     hash repeats are grouped exactly on all columns.  Hash collisions only add
-    candidates, so the result is exact.  The candidate hashes reach the scan
-    as a size-checked broadcast; if there are too many, every row is grouped
-    directly.
+    candidates, so the result is exact.  The candidate hashes are
+    stored, so Spark chooses the join by their size.
     """
     row_hash = F.xxhash64(*[F.col(c) for c in columns])
     candidates = materialize(
         rows.select(row_hash.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= 2).select("_h"),
         "duplicates/candidate_hashes")
-    if candidates.limit(CANDIDATE_BROADCAST_ROWS + 1).count() <= CANDIDATE_BROADCAST_ROWS:
-        suspects = rows.withColumn("_h", row_hash).join(F.broadcast(candidates), "_h", "left_semi").drop("_h")
-    else:
-        suspects = rows
+    suspects = rows.withColumn("_h", row_hash).join(candidates, "_h", "left_semi").drop("_h")
     return (suspects.groupBy(*columns).agg(F.count(F.lit(1)).alias(out))
             .where(F.col(out) >= 2))
 
@@ -147,10 +123,8 @@ def distinct_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> Data
     without shuffling the rows that have no copy.
 
     Rows whose 64-bit hash is unique cannot have an identical copy, so they
-    pass straight through (a map-side anti-join against the broadcast set of
-    repeated hashes); only rows whose hash repeats are de-duplicated
-    exactly.  When the repeated hashes are too many to broadcast, this is a
-    plain ``distinct``.
+    pass straight through (an anti-join against the stored repeated hashes);
+    only rows whose hash repeats are de-duplicated exactly.
     """
     cols = list(columns or rows.columns)
     row_hash = F.xxhash64(*[F.col(c) for c in cols])
@@ -158,10 +132,7 @@ def distinct_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> Data
         rows.select(row_hash.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= 2).select("_h"),
         "distinct/candidate_hashes")
-    if candidates.limit(CANDIDATE_BROADCAST_ROWS + 1).count() > CANDIDATE_BROADCAST_ROWS:
-        return rows.select(*cols).distinct()
     hashed = rows.select(*cols).withColumn("_h", row_hash)
-    cand = F.broadcast(candidates)
-    unique = hashed.join(cand, "_h", "left_anti").drop("_h")
-    repeated = hashed.join(cand, "_h", "left_semi").drop("_h").distinct()
+    unique = hashed.join(candidates, "_h", "left_anti").drop("_h")
+    repeated = hashed.join(candidates, "_h", "left_semi").drop("_h").distinct()
     return unique.unionByName(repeated)

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, StringType
 from incimart.functions.cleaning import is_iso_date_text, is_missing, null_if_missing, parse_flexible_date
 from incimart.functions.names import resolve_names
 from incimart.operators.relational import (
-    bounded_broadcast, distinct_rows, distribution_stats, duplicate_groups, fixed_rows, rank_within,
+    distinct_rows, distribution_stats, duplicate_groups, fixed_rows, rank_within,
 )
 from incimart.session import materialize
 from incimart.sources.tables import read_catalog, read_crimes
@@ -34,11 +34,6 @@ CRIME_COLUMNS = ("id_reporte", "fecha", "hora", "estado", "municipio", "delito",
 # Reusable transformations
 # --------------------------------------------------------------------------
 
-# Ids of reports with several rows up to this many are broadcast so that
-# single-row reports can skip the aggregation.
-MULTI_ROW_REPORTS_BROADCAST = 5_000_000
-
-
 def latest_versions(crimes: DataFrame, first_capture: str | None = None,
                     columns: tuple[str, ...] | None = None, singles_pass_through: bool = False) -> DataFrame:
     """One row per ``id_reporte``: the version with the greatest ``capturado``.
@@ -51,8 +46,8 @@ def latest_versions(crimes: DataFrame, first_capture: str | None = None,
 
     ``singles_pass_through`` is for callers that carry the narratives: the
     ids with more than one row are found first (a shuffle of ids only), and
-    reports with a single row - most of them - skip the aggregation through a
-    map-side anti-join against those ids (broadcast after a size check).
+    reports with a single row - most of them - skip the aggregation through an
+    anti-join against those stored ids, whose size tells Spark how to join them.
     """
     cols = [c for c in crimes.columns if c != "id_reporte"]
     if columns is not None:
@@ -71,12 +66,9 @@ def latest_versions(crimes: DataFrame, first_capture: str | None = None,
         return aggregate(crimes)
     multi = materialize(crimes.groupBy("id_reporte").agg(F.count(F.lit(1)).alias("_n"))
                         .where(F.col("_n") >= 2).select("id_reporte"), "latest/multi_row_ids")
-    if multi.limit(MULTI_ROW_REPORTS_BROADCAST + 1).count() > MULTI_ROW_REPORTS_BROADCAST:
-        return aggregate(crimes)
-    ids = F.broadcast(multi)
-    singles = crimes.join(ids, "id_reporte", "left_anti").select(
+    singles = crimes.join(multi, "id_reporte", "left_anti").select(
         "id_reporte", *cols, *[F.col("capturado").alias(e) for e in extra])
-    return singles.unionByName(aggregate(crimes.join(ids, "id_reporte", "left_semi")))
+    return singles.unionByName(aggregate(crimes.join(multi, "id_reporte", "left_semi")))
 
 
 def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -113,11 +105,10 @@ def conform_reports(latest: DataFrame, catalog: DataFrame, keep: tuple[str, ...]
     ``latest`` holds one row per report (see :func:`latest_versions`).  The
     spelling lookup has one row per distinct spelling, taken from
     ``spellings`` (any frame with an ``estado`` column covering the reports,
-    typically the raw feed: a one-column scan) or else from ``latest``;
-    adaptive execution turns its join into a broadcast once the lookup is
-    seen to be small.
+    typically the raw feed: a one-column scan) or else from ``latest``.  It is
+    stored first, so Spark knows its size and need not shuffle the reports.
     """
-    lookup = state_resolution(spellings if spellings is not None else latest, catalog)
+    lookup = materialize(state_resolution(spellings if spellings is not None else latest, catalog), "crimes/spellings")
     return (latest.join(lookup, "estado", "left")
             .select("id_reporte",
                     parse_flexible_date("fecha").alias("fecha"),
@@ -194,8 +185,8 @@ def capture_lag_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Regular expressions for the raw-load typing pass.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def infer_text_types(df: DataFrame) -> DataFrame:
@@ -247,7 +238,7 @@ def crime_validation_summary(crimes: DataFrame, catalog: DataFrame) -> DataFrame
     :func:`duplicate_groups` (row hashes first, exact grouping of candidates
     only) and superseded versions from counts per (report, capture time).
     """
-    names = bounded_broadcast(catalog.select(F.col("estado").alias("_cat")).distinct())
+    names = catalog.select(F.col("estado").alias("_cat")).distinct()
     flagged = crimes.select("fecha", "estado").join(names, F.col("estado") == names["_cat"], "left")
     per_row = flagged.agg(
         F.count_if(is_missing("fecha")).alias("fecha_missing"),
@@ -280,7 +271,7 @@ def unmatched_state_names(spark: SparkSession, data_dir: str) -> DataFrame:
     and the catalog state they evidently mean."""
     crimes = read_crimes(spark, data_dir)
     catalog = read_catalog(spark, data_dir)
-    names = bounded_broadcast(catalog.select("estado").distinct())
+    names = catalog.select("estado").distinct()
     misses = (crimes.where(~is_missing("estado"))
               .join(names, "estado", "left_anti")
               .groupBy("estado").agg(F.count(F.lit(1)).alias("filas")))

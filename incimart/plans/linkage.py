@@ -37,7 +37,7 @@ def link_reports(crimes: DataFrame, catalog: DataFrame) -> DataFrame:
     keep = ("hora", "descripcion")
     latest = latest_versions(crimes, columns=CONFORMED_SOURCE_COLUMNS + keep, singles_pass_through=True)
     conformed = conform_reports(latest, catalog, keep=keep, spellings=crimes)
-    words = F.size(F.split(F.trim("descripcion"), r"\s+"))
+    words = F.regexp_count("descripcion", F.lit(r"\S+"))
     # Materialised once: both kinds of key read these rows twice each.
     reports = materialize(conformed.select(
         "id_reporte", "fecha", "estado", "hora",

@@ -155,7 +155,6 @@ def text_training_rows(reports: DataFrame) -> DataFrame:
 
 def text_pipeline(num_features: int = 1 << 14, reg_param: float = 0.5) -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol="tipo", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="descripcion", outputCol="palabras", pattern=r"[^\p{L}]+", toLowercase=True),
         HashingTF(inputCol="palabras", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
@@ -181,8 +180,10 @@ def crime_type_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                                               singles_pass_through=True))
     rows = rows.withColumn("en_prueba", held_out(rows))
     train = rows.where(~F.col("en_prueba") & F.col("tipo").isNotNull())
-    model = text_pipeline().fit(train)
-    labels = model.stages[0].labels
+    # Only training rows need a label, so reports without a type are scored too.
+    types = StringIndexer(inputCol="tipo", outputCol="label").fit(train)
+    model = text_pipeline().fit(types.transform(train))
+    labels = types.labels
     scored = model.transform(rows)
     to_label = IndexToString(inputCol="prediction", outputCol="tipo_predicho", labels=labels)
     out = to_label.transform(scored)

@@ -79,3 +79,8 @@ def assert_matches_sql(df, sql: str, data_dir: str, ordered: bool = False):
             f"column {name}: {spark_type} vs {duck_type}"
     actual = [tuple(r) for r in df.collect()]
     assert_same_rows(actual, expected, ordered)
+
+
+def data_dir(name: str) -> str:
+    """Folder of one data set."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -8,7 +8,7 @@ import pytest
 from incimart.plans import accidents, accidents_sql, cases, cases_sql, crimes, crimes_sql, mart, mart_sql
 from incimart.plans import reports, reports_sql
 
-from compare import assert_matches_sql
+from compare import assert_matches_sql, data_dir
 
 # (query function, reference SQL, whether the order of rows is specified)
 CASES = {
@@ -75,7 +75,6 @@ CASES = {
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, folder, name):
-    from conftest import data_dir
     fn, sql, ordered = CASES[name]
     d = data_dir(folder)
     assert_matches_sql(fn(spark, d), sql, d, ordered)

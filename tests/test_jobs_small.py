@@ -277,11 +277,9 @@ def test_jdbc_credentials_come_from_caller_or_environment(monkeypatch):
         "user": "otro", "password": "no-es-real", "driver": "org.example.Driver"}
 
 
-def test_duplicate_groups_with_nulls_and_without_broadcast(spark, monkeypatch):
+def test_duplicate_groups_with_nulls(spark):
     rows = [("a", None), ("a", None), ("a", "x"), (None, None), (None, None), (None, None), ("b", "y")]
     df = spark.createDataFrame(rows, "p string, q string")
     want = {("a", None, 2), (None, None, 3)}
     from incimart.operators import relational
     assert {tuple(r) for r in relational.duplicate_groups(df, ["p", "q"]).collect()} == want
-    monkeypatch.setattr(relational, "CANDIDATE_BROADCAST_ROWS", 0)
-    assert {tuple(r) for r in relational.duplicate_groups(df, ["p", "q"]).collect()} == want

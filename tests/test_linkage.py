@@ -62,8 +62,8 @@ def test_components_follow_chains(spark):
 
 
 def test_long_chain_converges(spark):
-    # a path 0-1-2-...-12 written as consecutive shared groups
-    rows = [(i, g) for g in range(12) for i in (g, g + 1)]
+    # a path 0-1-2-...-300 written as consecutive shared groups
+    rows = [(i, g) for g in range(300) for i in (g, g + 1)]
     m = spark.createDataFrame(rows, "node long, group long")
     labels = components_from_memberships(m).agg(F.max("component"), F.count("*")).first()
-    assert tuple(labels) == (0, 13)
+    assert tuple(labels) == (0, 301)

@@ -46,7 +46,7 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_pass_through_paths_equal_plain_ones(spark, odd, monkeypatch):
+def test_pass_through_paths_equal_plain_ones(spark, odd):
     from incimart.operators import relational
     from incimart.plans import crimes
     feed = spark.read.parquet(f"{odd}/crime_reports.parquet")
@@ -54,7 +54,3 @@ def test_pass_through_paths_equal_plain_ones(spark, odd, monkeypatch):
     assert _rows(crimes.latest_versions(feed, first_capture="primera", singles_pass_through=True)) == plain
     want = _rows(feed.distinct())
     assert _rows(relational.distinct_rows(feed)) == want
-    monkeypatch.setattr(relational, "CANDIDATE_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(crimes, "MULTI_ROW_REPORTS_BROADCAST", 0)
-    assert _rows(relational.distinct_rows(feed)) == want
-    assert _rows(crimes.latest_versions(feed, first_capture="primera", singles_pass_through=True)) == plain
