@@ -23,12 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incimart.llm.textbytes import blocks
 from incimart.sources.tables import read_table
 
 # How texts are split before encoding; merges never cross these pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts split into words at a time, which bounds the word objects in memory.
 SPLIT_ROWS = 500
+# Text bytes whose distinct words are encoded together.
+WORD_BLOCK_BYTES = 12 << 20
 END = -1
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -70,11 +73,11 @@ def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.nd
         return np.zeros(0, "<u4"), np.zeros(0, np.int64)
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
     text = np.frombuffer(b"\0".join(words) + b"\0", np.uint8)
-    word = np.repeat(np.arange(len(words)), lengths)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
     tokens = merges.byte_ids[text]
     tokens[np.cumsum(lengths) - 1] = END
-    after, before = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
-    rank_at = np.append(merges.of(tokens[:-1], tokens[1:]), NO_MERGE)  # of the pair that starts here
+    after, before = np.arange(1, len(tokens) + 1, dtype=np.int32), np.arange(-1, len(tokens) - 1, dtype=np.int32)
+    rank_at = np.append(merges.of(tokens[:-1], tokens[1:]), NO_MERGE).astype(np.int32)  # of the pair that starts here
     order = np.argsort(rank_at, kind="stable")
     order = order[:np.searchsorted(rank_at[order], NO_MERGE)]
     present, first = np.unique(rank_at[order], return_index=True)
@@ -127,25 +130,31 @@ def encoder(ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN) -> Call
     """Column function: text -> token ids as little-endian unsigned 32-bit integers."""
     merges = Merges(ranks)
 
+    def encode_block(texts: pa.Array, split: Callable[[str], list[str]]) -> list[bytes]:
+        number = defaultdict(itertools.count().__next__)  # word -> its place among the distinct ones
+        pieces = []
+        for start in range(0, len(texts), SPLIT_ROWS):
+            for text in texts.slice(start, SPLIT_ROWS).to_pylist():
+                found = split(text or "")
+                pieces.append(np.fromiter(map(number.__getitem__, found), np.int32, len(found)))
+        ids, counts = replay_merges([w.encode() for w in number], merges)
+        first = np.concatenate([[0], np.cumsum(counts)])
+        out = []
+        for own in pieces:
+            n = counts[own]
+            begin = np.cumsum(n) - n
+            out.append(ids[np.arange(n.sum()) + np.repeat(first[own] - begin, n)].tobytes())
+        return out
+
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import regex
 
         split = regex.compile(split_pattern).findall
-        for texts in batches:
-            number = defaultdict(itertools.count().__next__)  # word -> its place among the distinct ones
-            pieces = []
-            for start in range(0, len(texts), SPLIT_ROWS):
-                for text in texts.slice(start, SPLIT_ROWS).to_pylist():
-                    found = split(text or "")
-                    pieces.append(np.fromiter(map(number.__getitem__, found), np.int32, len(found)))
-            ids, counts = replay_merges([w.encode() for w in number], merges)
-            first = np.concatenate([[0], np.cumsum(counts)])
+        for batch in batches:
             out = []
-            for own in pieces:
-                n = counts[own]
-                begin = np.cumsum(n) - n
-                out.append(ids[np.arange(n.sum()) + np.repeat(first[own] - begin, n)].tobytes())
+            for a, b in blocks(batch, WORD_BLOCK_BYTES):
+                out += encode_block(batch.slice(a, b - a), split)
             yield pa.array(out, pa.binary())
 
     return encode.asNondeterministic()
