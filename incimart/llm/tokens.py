@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Texts split into words at a time, which bounds the word objects in memory.
 SPLIT_ROWS = 500
 # Text bytes whose distinct words are encoded together.
-WORD_BLOCK_BYTES = 12 << 20
+WORD_BLOCK_BYTES = 6 << 20
 END = -1
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -81,8 +81,10 @@ def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.nd
     order = np.argsort(rank_at, kind="stable")
     order = order[:np.searchsorted(rank_at[order], NO_MERGE)]
     present, first = np.unique(rank_at[order], return_index=True)
-    # The inverted index: merge -> places where its pair stands.
-    places = {r: order[a:b].tolist() for r, a, b in zip(present.tolist(), first.tolist(), [*first[1:].tolist(), len(order)])}
+    order = order.astype(np.int32)
+    # The inverted index: merge -> places where its pair stands, at first and since then.
+    given = {r: order[a:b] for r, a, b in zip(present.tolist(), first.tolist(), [*first[1:].tolist(), len(order)])}
+    places: dict[int, list[int]] = {r: [] for r in given}
     waiting = list(places)
     dead = np.zeros(len(tokens), bool)
 
@@ -98,7 +100,9 @@ def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.nd
 
     while waiting:
         rank = heapq.heappop(waiting)
-        at = np.array(places.pop(rank))
+        at = np.array(places.pop(rank), np.int32)
+        if rank in given:
+            at = np.concatenate([given.pop(rank), at])
         at = at[rank_at[at] == rank]  # a neighbour may have taken a part
         if not len(at):
             continue
@@ -152,10 +156,8 @@ def encoder(ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN) -> Call
 
         split = regex.compile(split_pattern).findall
         for batch in batches:
-            out = []
             for a, b in blocks(batch, WORD_BLOCK_BYTES):
-                out += encode_block(batch.slice(a, b - a), split)
-            yield pa.array(out, pa.binary())
+                yield pa.array(encode_block(batch.slice(a, b - a), split), pa.binary())
 
     return encode.asNondeterministic()
 
@@ -166,8 +168,10 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {i: t for t, i in ranks.items()}.__getitem__
-        for ids in batches:
-            yield pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in ids.to_pylist()], pa.binary())
+        for batch in batches:
+            for a, b in blocks(batch):
+                texts = (np.frombuffer(x.as_py() or b"", "<u4").tolist() for x in batch.slice(a, b - a))
+                yield pa.array([b"".join(map(token, ids)) for ids in texts], pa.binary())
 
     return decode
 
