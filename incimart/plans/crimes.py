@@ -332,7 +332,7 @@ def crime_description_top_words(spark: SparkSession, data_dir: str, k: int = 10)
     return ranked.select("tipo", F.col("rango").cast("int").alias("rango"), "palabra", "veces")
 
 
-HOUR_TEXT = r"^[0-9]{1,2}:[0-9]{2}$"
+HOUR_TEXT = r"^[0-9]{1,2}:[0-9]{2}\z"
 
 
 def crime_hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -238,12 +238,33 @@ def _rebuilt_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return emergency_mart_rows(spark, data_dir)
 
 
+def append_missing_days(stored: DataFrame, batch: DataFrame, path: str) -> None:
+    """Add the rows of ``batch`` whose (fecha, estado) ``stored`` lacks to the files
+    at ``path``, with ids above the largest stored one.  Stored rows are not written
+    again.  A batch that breaks a declared constraint is refused as a whole."""
+    keys = ["fecha", "estado"]
+    new = _typed_batch(batch).join(stored.select(*keys), keys, "left_anti")
+    numbered = materialize(surrogate_key(new, keys, start=_max_id(stored) + 1).select(*MART_OUTPUT), "mart_append/new")
+    assert_constraints(constraint_report(numbered, MART_OUTPUT, "id", {"estado": 100}))
+    numbered.write.mode("append").parquet(path)
+
+
+def mart_missing_days_append(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Append the day-state rows that the stored mart lacks, rebuilt from the feeds.
+    The mart is then the stored files and those at ``path``, which a later run continues."""
+    target = path or scratch_path(spark, "mart_additions")
+    spark.createDataFrame([], MART_SCHEMA).write.mode("append").parquet(target)  # readable from the start
+    whole = lambda: read_mart(spark, data_dir).select(*MART_OUTPUT).unionByName(spark.read.parquet(target))
+    append_missing_days(whole(), _rebuilt_mart(spark, data_dir), target)
+    return whole()
+
+
 def mart_incremental_merge(spark: SparkSession, data_dir: str, path: str | None = None,
                            since: str = "2024-07-01") -> DataFrame:
     """Upsert the mart rows rebuilt from the feeds for dates from ``since``
-    into the stored mart.  The mart is kept partitioned by year (laid out at
-    ``path`` first when it is a new folder) and only the years the batch
-    touches are rewritten."""
+    into the stored mart.  The mart is partitioned by year and only the years
+    the batch touches are rewritten.  ``path`` holds a mart laid out that way; without
+    it, a new folder is laid out first."""
     batch = _rebuilt_mart(spark, data_dir).where(F.col("fecha") >= since)
     target = path or scratch_path(spark, "mart_merged")
     if path is None:
@@ -254,8 +275,8 @@ def mart_incremental_merge(spark: SparkSession, data_dir: str, path: str | None
 def mart_range_overwrite(spark: SparkSession, data_dir: str, path: str | None = None,
                          start: dt.date = dt.date(2024, 1, 1), end: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
     """Backfill: recompute the mart for [start, end] and overwrite exactly
-    that range of the year-partitioned mart (laid out at ``path`` first when
-    it is a new folder), rewriting only the years the range covers."""
+    that range of the year-partitioned mart at ``path``, rewriting only the years the
+    range covers.  Without ``path``, a new folder is laid out first."""
     target = path or scratch_path(spark, "mart_backfill")
     if path is None:
         write_clustered(read_mart(spark, data_dir), target)

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incimart.functions.cleaning import count_text, decimal_int
+from incimart.functions.names import resolve_names
 from incimart.plans.accidents import usable_accidents
 from incimart.plans.cases import valid_location
 from incimart.plans.crimes import latest_versions
@@ -124,10 +125,18 @@ def case_hotspot_kmeans(spark: SparkSession, data_dir: str, k: int = 12) -> Data
 # State profiles
 # --------------------------------------------------------------------------
 
+def mart_by_catalog_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored mart with every spelling of a state under its catalog name;
+    names that the catalog lacks stay as they are."""
+    mart = read_mart(spark, data_dir)
+    names = resolve_names(mart, "estado", read_catalog(spark, data_dir))
+    return mart.join(names, "estado", "left").withColumn("estado", F.coalesce("estado_catalogo", "estado")).drop("estado_catalogo")
+
+
 def state_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Group states by the shape of their monthly emergency profile: the share
     of each state's emergencies falling in each calendar month."""
-    mart = read_mart(spark, data_dir)
+    mart = mart_by_catalog_state(spark, data_dir)
     monthly = (mart.withColumn("mes_", F.month("fecha"))
                .groupBy("estado").pivot("mes_", list(range(1, 13))).agg(F.sum("total_emergencias")))
     months = [str(m) for m in range(1, 13)]
@@ -200,7 +209,7 @@ def crime_type_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 FORECAST_SCHEMA = "estado string, fecha date, pronostico double"
 
 
-def _make_forecaster(horizon: int):
+def _make_forecaster(horizon: int, after: dt.date):
     # Built in a closure so it ships to executors by value.
     def forecast(history: pd.DataFrame) -> pd.DataFrame:
         import numpy as np
@@ -210,8 +219,7 @@ def _make_forecaster(horizon: int):
         y = h["total"].to_numpy(dtype=float)
         start = dates.iloc[0]
         t = (dates - start).dt.days.to_numpy(dtype=float)
-        last = dates.iloc[-1]
-        future = pd_.date_range(last + pd_.Timedelta(days=1), periods=horizon, freq="D")
+        future = pd_.date_range(pd_.Timestamp(after) + pd_.Timedelta(days=1), periods=horizon, freq="D")
         tf = (future - start).days.to_numpy(dtype=float)
 
         def design(tt, wd):
@@ -229,15 +237,18 @@ def _make_forecaster(horizon: int):
 
 
 def forecast_daily(per_day: DataFrame, horizon: int = 28) -> DataFrame:
-    """Per-state forecast of ``total`` for the ``horizon`` days after each
-    state's last day: least squares on a linear trend plus weekday effects
+    """Per-state forecast of ``total`` for the ``horizon`` days after the last
+    day of all states: least squares on a linear trend plus weekday effects
     (plain mean for states with under two weeks of history)."""
-    return per_day.groupBy("estado").applyInPandas(_make_forecaster(horizon), FORECAST_SCHEMA)
+    last = per_day.agg(F.max("fecha")).first()[0]
+    if last is None:
+        return per_day.sparkSession.createDataFrame([], FORECAST_SCHEMA)
+    return per_day.groupBy("estado").applyInPandas(_make_forecaster(horizon, last), FORECAST_SCHEMA)
 
 
 def daily_emergency_forecast(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
     """Forecast each state's daily emergencies for the next four weeks."""
-    mart = read_mart(spark, data_dir)
+    mart = mart_by_catalog_state(spark, data_dir)
     per_day = mart.groupBy("estado", "fecha").agg(F.sum("total_emergencias").cast("double").alias("total"))
     return forecast_daily(per_day, horizon)
 

@@ -54,10 +54,12 @@ def read_csv_text(spark: SparkSession, path: str | Sequence[str], encoding: str
     """Read a CSV feed with a header line as all-text columns.
 
     ``multiline`` allows quoted fields with line breaks; it makes each file a
-    single read task, so large feeds should arrive as many files.
+    single read task, so large feeds should arrive as many files.  All files need
+    the same header: one with other columns, or in another order, fails the read.
     """
     df = (spark.read
           .option("header", True)
+          .option("enforceSchema", False)
           .option("inferSchema", False)
           .option("encoding", encoding)
           .option("multiLine", multiline)

@@ -41,8 +41,8 @@ def test_hotspots_cover_every_valid_case_file(spark, sf001):
 
 def test_state_profiles_are_shares(spark, sf001):
     rows = models.state_profile_clusters(spark, sf001, k=3).collect()
-    mart = spark.read.parquet(f"{sf001}/emergency_mart.parquet")
-    assert len(rows) == mart.select("estado").distinct().count()
+    names = {r.estado for r in spark.read.parquet(f"{sf001}/state_catalog.parquet").collect()}
+    assert {r.estado for r in rows} <= names and len({r.estado for r in rows}) == len(rows)
     for r in rows:
         assert sum(r[f"participacion_mes_{m}"] for m in range(1, 13)) == pytest.approx(1.0)
         assert 0 <= r.grupo < 3
@@ -59,8 +59,9 @@ def test_text_classifier_is_no_worse_than_the_class_prior(spark, sf001):
 
 def test_forecast_shape_and_backtest(spark, sf001):
     fc = models.daily_emergency_forecast(spark, sf001, horizon=7)
-    per_state = fc.groupBy("estado").count().collect()
-    assert all(r["count"] == 7 for r in per_state)
+    last = spark.read.parquet(f"{sf001}/emergency_mart.parquet").agg(F.max("fecha")).first()[0]
+    per_state = fc.groupBy("estado").agg(F.count_distinct("fecha").alias("n"), F.min("fecha").alias("first")).collect()
+    assert all(r.n == 7 and r.first == last + dt.timedelta(days=1) for r in per_state)
     assert fc.where(F.col("pronostico") < 0).count() == 0
     mart = spark.read.parquet(f"{sf001}/emergency_mart.parquet")
     per_day = (mart.where(F.col("estado").isin("Distrito Capital", "Estado Central", "Tres Cumbres"))
