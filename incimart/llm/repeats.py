@@ -125,26 +125,44 @@ _SPANS = "key long, start long, end long"
 
 
 def _find(pieces: pa.Table) -> pa.Table:
-    """Spans of one bucket's texts that repeat a document with a smaller id."""
+    """Spans of one bucket's texts that repeat a document with a smaller id.
+
+    Equal pieces are sorted once, for the smallest of their ids.  In documents with a
+    larger id such a piece is a repeat as a whole."""
     column = lambda name: [unpack(x) for x in pieces[name].to_pylist()]
     sizes, places, docs = column("sizes"), column("places"), column("docs")
-    data = np.frombuffer(b"".join(pa.decompress(t, decompressed_size=int(n.sum()), codec="zstd", asbytes=True)
-                                  for t, n in zip(pieces["text"].to_pylist(), sizes)), np.uint8)
+    sent = b"".join(pa.decompress(t, decompressed_size=int(n.sum()), codec="zstd", asbytes=True)
+                    for t, n in zip(pieces["text"].to_pylist(), sizes))
     ids = np.concatenate([i[d] for i, d in zip(column("ids"), docs)])
     keys = np.concatenate([k[d] for k, d in zip(column("keys"), docs)])
     sizes, places = np.concatenate(sizes), np.concatenate(places)
-    begin = np.cumsum(sizes) - sizes
-    count = sizes - LENGTH + 1
-    piece = np.repeat(np.arange(len(sizes), dtype=np.int32), count)
+    number: dict[bytes, int] = {}
+    ends = np.cumsum(sizes)
+    which = np.fromiter((number.setdefault(sent[a:b], len(number)) for a, b in zip((ends - sizes).tolist(), ends.tolist())),
+                        np.int64, len(sizes))
+    least = np.full(len(number), NO_ID)
+    np.minimum.at(least, which, ids)
+
+    data = np.frombuffer(b"".join(number), np.uint8)
+    lengths = np.fromiter(map(len, number), np.int64, len(number))
+    count = lengths - LENGTH + 1
+    piece = np.repeat(np.arange(len(lengths), dtype=np.int32), count)
     inside = np.arange(len(piece), dtype=np.int32) - np.repeat((np.cumsum(count) - count).astype(np.int32), count)
-    order, starts = equal_strings(data, begin[piece] + inside)
-    own = ids[piece]
+    order, starts = equal_strings(data, (np.cumsum(lengths) - lengths)[piece] + inside)
+    own = least[piece]
     smallest = np.repeat(np.minimum.reduceat(own[order], starts), np.diff(np.append(starts, len(order))))
     again = np.zeros(len(piece), bool)
     again[order] = own[order] > smallest
     found = runs(again, np.concatenate([[0], np.cumsum(count)]))
-    of = piece[found.starts]
-    return pa.table({"key": keys[of], "start": places[of] + inside[found.starts], "end": places[of] + inside[found.ends - 1] + LENGTH})
+
+    later = ids > least[which]
+    others = np.flatnonzero(~later)
+    n = np.diff(found.first)[which[others]]
+    run = np.arange(n.sum()) + np.repeat(found.first[which[others]] - np.cumsum(n) + n, n)
+    of = np.repeat(others, n)
+    return pa.table({"key": np.concatenate([keys[of], keys[later]]),
+                     "start": np.concatenate([places[of] + inside[found.starts[run]], places[later]]),
+                     "end": np.concatenate([places[of] + inside[found.ends[run] - 1] + LENGTH, (places + sizes)[later]])})
 
 
 _KEPT = StructType().add("n_removed", LongType()).add("n_spans", LongType()).add("kept", BinaryType())
@@ -157,8 +175,7 @@ def _compressed(texts: pa.Array) -> pa.Array:
     return pa.array([zstd.compress(t.as_py().encode(), asbytes=True) for t in texts], pa.binary())
 
 
-@F.arrow_udf(_KEPT)
-def _cut(texts: pa.Array, sizes: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_block(texts: pa.Array, sizes: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, size, found in zip(texts, sizes, spans):
         text, kept, at, n = pa.decompress(text.as_py(), size.as_py(), codec="zstd", asbytes=True), [], 0, 0
@@ -173,6 +190,13 @@ def _cut(texts: pa.Array, sizes: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
 
+@F.arrow_udf(_KEPT)
+def _cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for columns in batches:
+        for a, b in blocks(columns[0], 1 << 20):
+            yield _cut_block(*[c.slice(a, b - a) for c in columns])
+
+
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``id, n_bytes, n_removed, n_spans`` (removed runs) and ``kept``, the
     remaining bytes.  All strings are judged on the given texts."""
