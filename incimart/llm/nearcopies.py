@@ -7,12 +7,15 @@ own count: in its last doubling, a point counts only if its level lies below.  T
 earliest time in each slot is the signature.  Two bags agree in a slot with the
 probability of their weighted Jaccard similarity.
 
-Bags that agree in a whole band of slots are candidates.  A band's group may be
-very large, so no pairs are built inside it: each member is compared with the
-group's hub, the one that shares most groups with others, and with one member of
-the smaller group that also shares the next band.  Candidates count as linked if
-the exact overlap of their bags is at least ``SIMILARITY``.  Linked documents and
-those linked through others form a class.
+Bags that agree in a whole band of slots are candidates.  They count as linked if the
+exact overlap of their bags is at least ``SIMILARITY``.  Linked documents and those
+linked through others form a class.
+
+A band's group may be very large, so its pairs are not all built.  First each member is
+compared with the group's hub, the one that shares most groups with others, and with one
+member of the smaller group that also shares the next band.  This settles most classes.
+Then all members of a group that are still in different classes are compared, block by
+block.  Only the links found leave the task.
 
 Words are runs of characters other than ASCII white space, A-Z lower-cased.  A text
 of one to four words is one shingle.  A text without words is in a class of its own.
@@ -36,6 +39,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 24, 5
 SLOTS = BANDS * BAND_SLOTS
+# Text bytes in a block of a group's members.
+GROUP_BYTES = 1 << 20
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,9 +122,8 @@ def _sign_block(texts: pa.Array) -> pa.Array:
     bag = np.zeros(n, np.uint64)
     np.add.at(bag, rows, mix(found) * counts.astype(np.uint64))
     empty = np.bincount(rows, minlength=n) == 0
-    return pa.StructArray.from_arrays(
-        [pa.array(mix(bag).view(np.int64), mask=empty), pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(mix(bands).view(np.int64)))],
-        names=["bag", "bands"])
+    bands = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(mix(bands).view(np.int64)))
+    return pa.StructArray.from_arrays([pa.array(mix(bag).view(np.int64), mask=empty), bands], names=["bag", "bands"])
 
 
 @F.arrow_udf(_SIGNED)
@@ -147,13 +151,16 @@ def bag_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
-def _candidates(bags: DataFrame) -> DataFrame:
-    """Pairs (a, b) of bags worth comparing: a few for each bag."""
-    keys = bags.select("bag", F.posexplode("bands").alias("band", "key"),
+def _band_members(bags: DataFrame) -> DataFrame:
+    """``bag, size, key, next`` and the group's size ``n`` for every band that a bag shares with others."""
+    keys = bags.select("bag", "size", F.posexplode("bands").alias("band", "key"),
                        F.concat(F.slice("bands", 2, BANDS - 1), F.slice("bands", 1, 1)).alias("next"))
-    keys = keys.select("bag", "key", F.element_at("next", F.col("band") + 1).alias("next"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = materialize(keys.join(shared, "key"), "nearcopies/members")
+    keys = keys.select("bag", "size", "key", F.element_at("next", F.col("band") + 1).alias("next"))
+    return keys.join(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key")
+
+
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of bags worth comparing first: a few for each bag."""
     weight = members.groupBy("bag").agg(F.sum("n").alias("weight"))
     hubs = members.join(weight, "bag").groupBy("key").agg(F.max(F.struct("weight", "bag"))["bag"].alias("hub"))
     closer = members.groupBy("key", "next").agg(F.min("bag").alias("hub"))
@@ -162,31 +169,98 @@ def _candidates(bags: DataFrame) -> DataFrame:
     return pairs.where("bag != hub").select(F.least("bag", "hub").alias("a"), F.greatest("bag", "hub").alias("b")).distinct()
 
 
+@F.arrow_udf(ArrayType(StructType().add("a", LongType()).add("b", LongType())))
+def _cell_links(cells: pa.Array) -> pa.Array:
+    """Similar pairs that join different classes, for each list of (bag, class, text)."""
+    out = []
+    for cell in cells:
+        bag, of, texts = cell.values.flatten()
+        of = np.asarray(of)
+        names, sizes = np.unique(of, return_counts=True)
+        largest = of == names[sizes.argmax()]
+        # Members of the largest class come last; they need no comparison with each other.
+        order = np.argsort(largest, kind="stable")
+        bag, of, texts = np.asarray(bag)[order], of[order], texts.take(pa.array(order))
+        parts = [(start, shingles(texts.slice(start, end - start))) for start, end in blocks(texts)]
+        rows = np.concatenate([start + part[0] for start, part in parts])
+        counts = np.concatenate([part[2] for _, part in parts]).astype(np.int32)
+        names, codes = np.unique(np.concatenate([part[1] for _, part in parts]), return_inverse=True)
+        first = np.searchsorted(rows, np.arange(len(of) + 1))
+        total = np.add.reduceat(counts, first[:-1])
+        own, found = np.zeros(len(names), np.int32), []
+        for i in range(min(len(of) - largest.sum(), len(of) - 1)):
+            mine, later = slice(first[i], first[i + 1]), slice(first[i + 1], None)
+            if (of[i + 1:] == of[i]).all():
+                continue
+            own[codes[mine]] = counts[mine]
+            common = np.add.reduceat(np.minimum(own[codes[later]], counts[later]), first[i + 1:-1] - first[i + 1])
+            own[codes[mine]] = 0
+            near = common >= SIMILARITY * (total[i] + total[i + 1:] - common)
+            near = i + 1 + np.flatnonzero(near & (of[i + 1:] != of[i]))
+            joined, one = np.unique(of[near], return_index=True)
+            found += [{"a": bag[i], "b": b} for b in bag[near[one]]]
+            of[np.isin(of, joined)] = of[i]
+        out.append(found)
+    return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+
+def _texts_of(bags: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text for each of the given bags; ``texts`` holds ``bag, row, text`` of all rows."""
+    one = texts.groupBy("bag").agg(F.min("row").alias("row")).join(bags.select("bag").distinct(), "bag")
+    return materialize(texts.join(one, ["bag", "row"]).select("bag", "text"), "nearcopies/texts")
+
+
+def _hub_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between members of a group and its hubs."""
+    pairs = materialize(_hub_pairs(members), "nearcopies/pairs")
+    texts = _texts_of(pairs.select(F.col("a").alias("bag")).union(pairs.select("b")), texts)
+    return (pairs.join(texts.select(F.col("bag").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("bag").alias("b"), F.col("text").alias("text_b")), "b")
+            .where(bag_similarity.asNondeterministic()("text_a", "text_b") >= SIMILARITY).select("a", "b"))
+
+
+def _other_links(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between members of a group that are in different classes.
+
+    A group is cut into blocks: those of its largest class, and those of all others.
+    Each of the others meets every block, so a group with few others stays cheap."""
+    placed = (members.select("bag", "size", "key").join(classes.withColumnRenamed("node", "bag"), "bag", "left")
+              .select("key", "bag", "size", F.coalesce("component", "bag").alias("class")))
+    sizes = placed.groupBy("key", "class").agg(F.sum("size").alias("size"))
+    mixed = (sizes.groupBy("key").agg(F.sum("size").alias("size"), F.max(F.struct("size", "class")).alias("main")).where("size > main.size")
+             .select("key", F.col("main.class").alias("main"), F.ceil((F.col("size") - F.col("main.size")) / GROUP_BYTES).alias("others"),
+                     F.ceil(F.col("main.size") / GROUP_BYTES).alias("mains")))
+    placed = materialize(placed.join(mixed, "key"), "nearcopies/mixed")
+    is_main, spread = F.col("class") == F.col("main"), F.xxhash64("bag")
+    cells = (placed.withColumn("block", F.when(is_main, F.col("others") + F.pmod(spread, "mains")).otherwise(F.pmod(spread, "others")))
+             .withColumn("meets", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains")))))
+             .where("block != meets").join(_texts_of(placed, texts), "bag")
+             .groupBy("key", F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high"))
+             .agg(F.collect_list(F.struct("bag", "class", "text")).alias("cell")))
+    return cells.select(F.explode(_cell_links.asNondeterministic()("cell")).alias("link")).select("link.*")
+
+
 def with_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", out: str = "copies") -> DataFrame:
     """Add the struct column ``out``: ``class_id``, the smallest document id of the
     row's class, and ``first``, true for exactly one row of each class (one with the
     smallest id; ids that are null come last).  A column already called ``out`` is replaced."""
-    kept = [c for c in docs.columns if c != out]
-    rows = materialize(docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("doc"), F.col(doc_id).alias("id"),
-                                   F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"),
+    rows = materialize(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"),
                                    _sign.asNondeterministic()(F.col(text)).alias("signed"))
-                       .select("doc", "id", "row", "text", "signed.*"), "nearcopies/rows")
-    bags = rows.where("bag IS NOT NULL").groupBy("bag").agg(F.min("bands").alias("bands"))
-    pairs = materialize(_candidates(bags), "nearcopies/pairs")
-    compared = pairs.select(F.col("a").alias("bag")).union(pairs.select("b")).distinct()
-    texts = materialize(rows.select("bag", "text", "row").join(rows.groupBy("bag").agg(F.min("row").alias("row")).join(compared, "bag"), ["bag", "row"])
-                        .select("bag", "text"), "nearcopies/texts")
-    links = (pairs.join(texts.select(F.col("bag").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts.select(F.col("bag").alias("b"), F.col("text").alias("text_b")), "b")
-             .where(bag_similarity.asNondeterministic()("text_a", "text_b") >= SIMILARITY).select("a", "b"))
-    classes = connected_components(links)
+                       .select("doc", "row", "signed.*"), "nearcopies/rows")
+    bags = rows.where("bag IS NOT NULL").groupBy("bag").agg(F.min("bands").alias("bands"), F.max(F.octet_length(F.col("doc")[text])).alias("size"))
+    texts = rows.select("bag", "row", F.col("doc")[text].alias("text"))
+    members = materialize(_band_members(bags), "nearcopies/members")
+    classes = connected_components(_hub_links(members, texts))
+    others = _other_links(members, classes, texts)
+    classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(others))
     # A row without words has no bag; its own number keeps it apart.
-    placed = (rows.join(classes.withColumnRenamed("node", "bag"), "bag", "left")
+    placed = (rows.withColumn("id", F.col("doc")[doc_id]).join(classes.withColumnRenamed("node", "bag"), "bag", "left")
               .withColumn("class", F.struct(F.coalesce("component", "bag").alias("bag"), F.when(F.col("bag").isNull(), F.col("row")).alias("row"))))
     firsts = (placed.groupBy("class").agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("first"))
               .select(F.to_json("class").alias("class"), "first"))
     return (placed.withColumn("class", F.to_json("class")).join(firsts, "class")
-            .select("doc.*", F.struct(F.col("first.id").alias("class_id"), (F.col("row") == F.col("first.row")).alias("first")).alias(out)))
+            .select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != out],
+                    F.struct(F.col("first.id").alias("class_id"), (F.col("row") == F.col("first.row")).alias("first")).alias(out)))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

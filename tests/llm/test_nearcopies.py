@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from incimart.llm import nearcopies
 from incimart.llm.nearcopies import bag_similarity, document_classes, shingles, signatures, with_near_copies
 from llm.helpers import ODD_TEXTS, documents
 
@@ -23,6 +24,23 @@ def _similarity(a, b):
     return sum((a & b).values()) / max(1, sum((a | b).values()))
 
 
+def _classes(texts):
+    """Smallest member of each text's class, from all pairs."""
+    parent = list(range(len(texts)))
+
+    def find(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for i in range(len(texts)):
+        for j in range(i):
+            if _similarity(texts[i], texts[j]) >= 0.8:
+                a, b = sorted((find(i), find(j)))
+                parent[b] = a
+    return {i: find(i) for i in range(len(texts))}
+
+
 def _texts(rng, copies):
     words = [f"w{rng.randrange(400)}" for _ in range(200)]
     out = [" ".join(words)]
@@ -62,20 +80,24 @@ def test_classes_match_all_pairs(spark):
     df = documents(spark, texts, copies="taken", row=1, bag=2)
     rows = with_near_copies(df).select("doc_id", "copies.*").collect()
     assert len(rows) == len(texts) + 1
-    parent = list(range(len(texts)))
-
-    def find(i):
-        while parent[i] != i:
-            i = parent[i]
-        return i
-
-    for i in range(len(texts)):
-        for j in range(i):
-            if _similarity(texts[i], texts[j]) >= 0.8:
-                a, b = sorted((find(i), find(j)))
-                parent[b] = a
-    assert {r.doc_id: r.class_id for r in rows} == {i: find(i) for i in range(len(texts))}
-    assert Counter(r.class_id for r in rows if r.first) == Counter({find(i): 1 for i in range(len(texts))})
+    classes = _classes(texts)
+    assert {r.doc_id: r.class_id for r in rows} == classes
+    assert Counter(r.class_id for r in rows if r.first) == Counter(set(classes.values()))
+
+
+def test_links_far_from_every_hub_count(spark, monkeypatch):
+    """Texts around the least similarity, some of whose links join no hub; small blocks meet each other."""
+    monkeypatch.setattr(nearcopies, "GROUP_BYTES", 3000)
+    rng = random.Random(11)
+    base = [f"w{k}" for k in range(200)]
+    texts = []
+    for _ in range(150):
+        own = list(base)
+        for k in rng.sample(range(40), 5):
+            own[k * 5] = f"v{rng.randrange(3)}"
+        texts.append(" ".join(own))
+    rows = with_near_copies(documents(spark, texts)).select("doc_id", "copies.class_id").collect()
+    assert {r.doc_id: r.class_id for r in rows if r.doc_id < len(texts)} == _classes(texts)
 
 
 def test_query_and_empty_table(spark, odd):
