@@ -114,7 +114,9 @@ def equal_strings(data: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, n
         rest = mix(rest + bytes_at[at + offset] * factor)
     # The group goes into the fingerprint's place in the order: equal ones stay side by side.
     again = np.argsort(rest)
-    again = again[np.argsort(group[again], kind="stable")]
+    # Sorting (group, place) as one number is much faster than a stable argsort.
+    place = np.sort(group[again].astype(np.int64) << 32 | np.arange(len(again))) & 0xFFFFFFFF
+    again = again[place]
     rest, group = rest[again], group[again]
     order[slots] = members[again]
     new[slots[1:]] |= (rest[1:] != rest[:-1]) | (group[1:] != group[:-1])
