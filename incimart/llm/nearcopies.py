@@ -207,7 +207,9 @@ def _cell_links(cells: pa.Array) -> pa.Array:
 def _texts_of(bags: DataFrame, texts: DataFrame) -> DataFrame:
     """One text for each of the given bags; ``texts`` holds ``bag, row, text`` of all rows."""
     one = texts.groupBy("bag").agg(F.min("row").alias("row")).join(bags.select("bag").distinct(), "bag")
-    return materialize(texts.join(one, ["bag", "row"]).select("bag", "text"), "nearcopies/texts")
+    # Stored first, so that Spark knows its size and can spare the texts a shuffle if it is small.
+    one = materialize(one.select("row"), "nearcopies/chosen")
+    return materialize(texts.join(one, "row").select("bag", "text"), "nearcopies/texts")
 
 
 def _hub_links(members: DataFrame, texts: DataFrame) -> DataFrame:
