@@ -59,6 +59,7 @@ def load_mart_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+MART_TABLE = "emergencias_nacionales_consolidado"
 MART_DDL = ("id BIGINT NOT NULL, fecha DATE NOT NULL, estado VARCHAR(100) NOT NULL, "
             "total_delitos INT NOT NULL, total_accidentes INT NOT NULL, total_emergencias INT NOT NULL")
 
@@ -89,10 +90,14 @@ def insert_rows(rows: DataFrame, path: str, staging: str) -> DataFrame:
     return spark.read.parquet(staging)
 
 
-def mart_table_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Reload the stored mart's rows (ids regenerated) into a typed table."""
-    rows = read_mart(spark, data_dir).drop("id")
-    return load_mart_table(rows, path or scratch_path(spark, "mart_table"))
+def mart_table_load(spark: SparkSession, data_dir: str, path: str | None = None,
+                    table: str = MART_TABLE) -> DataFrame:
+    """Reload the stored mart's rows (ids regenerated) and recreate the typed
+    catalog table ``table`` over them.  A refused load leaves both the files
+    and the table definition as they were."""
+    target = path or scratch_path(spark, "mart_table")
+    load_mart_table(read_mart(spark, data_dir).drop("id"), target)
+    return register_mart_table(spark, table, target)
 
 
 # --------------------------------------------------------------------------

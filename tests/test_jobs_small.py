@@ -283,3 +283,15 @@ def test_duplicate_groups_with_nulls(spark):
     want = {("a", None, 2), (None, None, 3)}
     from incimart.operators import relational
     assert {tuple(r) for r in relational.duplicate_groups(df, ["p", "q"]).collect()} == want
+
+
+def test_load_recreates_the_catalog_table(spark, tmp_path):
+    """A second load replaces the table definition and keeps the declared types."""
+    rows = spark.sql("SELECT DATE'2024-01-01' fecha, 'Colima' estado, 1 total_delitos, 2 total_accidentes, 3 total_emergencias")
+    rows.withColumn("id", F.lit(7).cast("bigint")).write.parquet(str(tmp_path / "emergency_mart.parquet"))
+    for version in ("a", "b"):
+        maintenance.mart_table_load(spark, str(tmp_path), str(tmp_path / version), table="loaded_mart")
+        assert [r.id for r in spark.table("loaded_mart").collect()] == [1]
+    location = spark.sql("DESCRIBE EXTENDED loaded_mart").where("col_name = 'Location'").first().data_type
+    assert location.endswith("/b")
+    spark.sql("DROP TABLE loaded_mart")
