@@ -66,19 +66,37 @@ SIDE_WORDS = frozenset(
     "promotion related reply replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe "
     "toolbar widget".split())
 MAIN_WORDS = frozenset("article main".split())
+# Side words for parts that often hold articles of their own.
+REPLY_WORDS = frozenset("comment comments related replies reply respond".split())
+# Beside a side word in one name, as in has-sidebar or comments-open, these tell of the page's state.
+STATE_WORDS = frozenset("closed disabled enabled has no open with without".split())
 
 _BLOCKS = ArrayType(_BLOCK := StructType().add("text", StringType()))
 for _name in FEATURES:
     _BLOCK.add(_name, DoubleType())
 
 
+def _name_words(attrs) -> tuple[set[str], set[str]]:
+    """Words in class, id and role, and those of them that can mark a side part."""
+    names = [{*"".join(c if c.isalpha() else " " for c in name).split()}
+             for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()]
+    return set().union(*names), set().union(*(n & SIDE_WORDS for n in names if not n & STATE_WORDS))
+
+
 class _Blocks(HTMLParser):
-    """Collects (text, words, words in links, in article, in side part)."""
+    """Collects (text, words, words in links, in article, side marks).
+
+    A side mark is a list with one of the levels below.  Wrappers of a whole page
+    are often named after the sidebar or menu in them, so an article that starts
+    inside clears the marks that names gave; a main element clears all."""
+
+    CLEARED, BY_NAME, FIRM = range(3)
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # tag, article, side, hidden
+        self.found: list[tuple[str, int, int, bool, tuple[list[int], ...]]] = []
+        self.open: list[tuple[str, bool, tuple[list[int], ...], bool]] = [("", False, (), False)]  # tag, article, side marks, hidden
+        self.seen_article = False
         self.parts: list[str] = []
         self.links = self.link_words = 0
 
@@ -90,11 +108,20 @@ class _Blocks(HTMLParser):
         if tag in SELF_ENDING:
             self._close(tag, within=("ul", "ol", "dl", "table", "tr", "div", "article", "section"))
         _, article, side, hidden = self.open[-1]
-        names = {w for key, value in attrs if key in ("class", "id", "role") and value
-                 for w in "".join(c if c.isalpha() else " " for c in value.lower()).split()}
-        starts_article = tag in ("article", "main") or (tag not in INLINE and bool(names & MAIN_WORDS))
+        names, side_names = _name_words(attrs) if attrs else ((), ())
+        is_article = tag in MAIN_WORDS or tag in ("div", "section") and any(k in ("id", "role") and v and v.lower() in MAIN_WORDS for k, v in attrs)
+        inside = (is_article or bool(side_names)) and any(x[0] == "article" for x in self.open)
+        if is_article and not inside:
+            for mark in side:
+                if tag == "main" or mark[0] == self.BY_NAME:
+                    mark[0] = self.CLEARED
         # An article may have a header and a footer of its own.
-        side = side or tag in SIDE_TAGS and not (article and tag in ("header", "footer")) or bool(names & SIDE_WORDS) and tag not in ("html", "body")
+        elif tag in SIDE_TAGS and tag != "form" and not (article and tag in ("header", "footer")):
+            side += ([self.FIRM],)
+        elif tag == "form" or side_names and tag not in ("html", "body"):
+            side += ([self.FIRM if inside or self.seen_article and not REPLY_WORDS.isdisjoint(side_names) else self.BY_NAME],)
+        self.seen_article |= is_article
+        starts_article = is_article or tag not in INLINE and not MAIN_WORDS.isdisjoint(names)
         self.open.append((tag, article or starts_article, side, hidden or tag in HIDDEN))
         self.links += tag == "a"
 
@@ -133,7 +160,7 @@ def page_blocks(html: str | None) -> list[dict]:
     parser.close()
     parser.end_block()
     shape = [(0.0, 0.0), *((float(n), k / n) for _, n, k, _, _ in parser.found), (0.0, 0.0)]
-    return [dict(zip(("text", *FEATURES), (text, *shape[i], *shape[i - 1], *shape[i + 1], float(article), float(side))))
+    return [dict(zip(("text", *FEATURES), (text, *shape[i], *shape[i - 1], *shape[i + 1], float(article), float(any(m[0] for m in side)))))
             for i, (text, _, _, article, side) in enumerate(parser.found, 1)]
 
 

@@ -28,6 +28,16 @@ def test_article_without_its_surroundings(spark):
     assert got == ["A & B First bold text. Next line. Short. one two", "", "", "", "", long.strip()]
 
 
+def test_names_of_wrappers_do_not_hide_the_article(spark):
+    post = "<article class='post comment-open'><h1>Title</h1><p>Text.</p><div class=promo><article>Buy</article></div></article>"
+    replies = "<div id=comments><ol><li class=comment><article class=comment-body><p>Nice.</p></article></ol></div>"
+    long = "A page without an article element whose paragraph is long enough to be the main text of it, all in all. " * 2
+    pages = [f"<div class=content-sidebar-wrap>{post}<div class=sidebar>Links</div></div>", f"<div class=has-sidebar>{post}</div>{replies}",
+             f"<main><div class=menu-layout>{post}</div>{replies}</main>", f"<form id=page><div class=sidebar-page><main><p>Title Text.</main></div></form>",
+             f"<div class=has-sidebar><p>{long}</p></div>", f"<aside>{post}</aside>", f"<div class=nav-page>{post}</div><div class=nav-page>{post}</div>"]
+    assert _texts(spark, pages) == ["Title Text."] * 4 + [long.strip(), "", "Title Text. Title Text."]
+
+
 def test_every_page_gives_its_article(spark, odd):
     pages = spark.read.parquet(f"{odd}/pages.parquet")
     assert page_texts(spark, odd).count() == pages.count()
