@@ -54,6 +54,8 @@ LABELLED_BLOCKS = (
 
 # Elements whose text is never shown as running text.
 HIDDEN = frozenset("head script style noscript template svg math iframe object select option textarea button title".split())
+# Elements that can stand in a head; any other one ends it, as its end tag may be left out.
+HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 # Elements that a new one of the same name ends.
@@ -101,6 +103,8 @@ class _Blocks(HTMLParser):
         self.links = self.link_words = 0
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self._close("head")
         if tag not in INLINE:
             self.end_block()
         if tag in VOID:
@@ -140,6 +144,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._close("head")
         if not self.open[-1][3]:
             self.parts.append(data)
             if self.links:

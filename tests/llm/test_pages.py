@@ -38,6 +38,11 @@ def test_names_of_wrappers_do_not_hide_the_article(spark):
     assert _texts(spark, pages) == ["Title Text."] * 4 + [long.strip(), "", "Title Text. Title Text."]
 
 
+def test_head_without_end_tag(spark):
+    head, text = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style>\n", "<article><p>First.<p>Second.</article>"
+    assert _texts(spark, [f"{head}<body>{text}", head + text, f"{head}Loose words {text}</body>", f"{head}</head><body>{text}"]) == ["First. Second."] * 4
+
+
 def test_every_page_gives_its_article(spark, odd):
     pages = spark.read.parquet(f"{odd}/pages.parquet")
     assert page_texts(spark, odd).count() == pages.count()
