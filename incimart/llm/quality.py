@@ -23,7 +23,7 @@ from incimart.llm.textbytes import (SPACE, by_blocks, byte_class, hash_runs, has
 from incimart.sources.tables import read_table
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_letters", "n_capitals",
-            "n_plain_words")
+            "n_plain_words", "dup_line_chars")
 REPEAT_WINDOW = 3
 
 # Rule name -> condition under which a document fails it.  A rule's bit is its
@@ -37,14 +37,17 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "repeated_lines": lambda m: 10 * m["n_dup_lines"] > 3 * m["n_lines"],
     "few_plain_words": lambda m: 10 * m["n_plain_words"] < 8 * m["n_words"],
     "capitals": lambda m: 10 * m["n_capitals"] > 3 * m["n_letters"],
+    # By the share of the text: one short line that comes twice is nothing odd in a text of few lines.
+    "repeated_line_text": lambda m: 10 * m["dup_line_chars"] > 3 * m["word_chars"],
 }
 
 # Policy version -> the rules that reject a document under it.
 POLICIES: dict[str, tuple[str, ...]] = {
     "base": ("few_words", "repeated_words"),
-    "2024-1": tuple(RULES),
+    "2024-1": ("few_words", "repeated_words", "symbols", "short_words", "long_words", "repeated_lines", "few_plain_words", "capitals"),
+    "2024-2": ("few_words", "repeated_words", "symbols", "short_words", "long_words", "repeated_line_text", "few_plain_words", "capitals"),
 }
-DEFAULT_POLICY = "2024-1"
+DEFAULT_POLICY = "2024-2"
 
 _SYMBOL = byte_class(lambda b: chr(b) in "#*$%&|<>")
 _CONTINUED = byte_class(lambda b: 0x80 <= b < 0xC0)
@@ -69,8 +72,10 @@ def _measure_block(texts: pa.Array) -> pa.Array:
         in_repeat[again + k] = True
 
     lines = runs(data != 10, offsets)
-    has_word = np.concatenate([[0], np.cumsum(in_word)])
-    has_word = has_word[lines.ends] > has_word[lines.starts]
+    in_word &= ~_CONTINUED[data]
+    line_chars = np.concatenate([[0], np.cumsum(in_word)])
+    line_chars = line_chars[lines.ends] - line_chars[lines.starts]
+    has_word = line_chars > 0
     line_rows = lines.rows()
     line_keys = hash_runs(data, lines.starts, lines.ends) ^ (line_rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     later = np.ones(len(line_keys), bool)
@@ -78,7 +83,7 @@ def _measure_block(texts: pa.Array) -> pa.Array:
 
     measured = {
         "n_words": np.diff(words.first),
-        "word_chars": count(in_word & ~_CONTINUED[data]),
+        "word_chars": count(in_word),
         "n_symbols": count(_SYMBOL[data]),
         "n_lines": sum_by_row(has_word, lines.first),
         "n_dup_lines": sum_by_row(has_word & later, lines.first),
@@ -86,6 +91,7 @@ def _measure_block(texts: pa.Array) -> pa.Array:
         "n_letters": count(_LETTER[data]),
         "n_capitals": count(_CAPITAL[data]),
         "n_plain_words": sum_by_row(letters[words.ends] > letters[words.starts], words.first),
+        "dup_line_chars": sum_by_row(np.where(later, line_chars, 0), lines.first),
     }
     return pa.StructArray.from_arrays([pa.array(measured[m], pa.int64()) for m in MEASURES], names=list(MEASURES))
 

@@ -28,6 +28,13 @@ def test_measurements_match_plain_count(spark, odd):
         assert tuple(r[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == _plain(r.text)
 
 
+def test_repeated_lines_count_by_their_text(spark):
+    words = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    texts = [f"Überschrift\n{words}\nÜberschrift", f"{words}\nshort\n{words}", f"{words}\n\n{words[::-1]}"]
+    rows = with_ledger(documents(spark, texts)).where("doc_id < 2").orderBy("doc_id").select("quality.*", passes(F.col("quality")).alias("kept")).collect()
+    assert [(r.dup_line_chars, r.kept) for r in rows] == [(11, True), (len(words.replace(" ", "")), False)]
+
+
 def test_query_covers_every_document(spark, odd):
     out = document_quality(spark, odd)
     assert out.count() == spark.read.parquet(f"{odd}/documents.parquet").count()
