@@ -10,12 +10,12 @@ Weak candidates are common in harmless text, so one is reported only if a
 complementary part lies in the same paragraph, at most ``SCOPE_BYTES`` away:
 
 * ``ident``: a user, login, account or client id with its value; needs a secret,
-* ``key``: a long run that mixes digits, capitals and small letters; needs an
-  identifier or an endpoint,
+* ``key``: a long run that mixes digits, capitals and small letters, with the
+  lines that carry it on if it is wrapped; needs an identifier or an endpoint,
 * ``endpoint``: a URL; needs an identifier and a secret.
 
 The parts are joined by position: each candidate's scope is an interval, and two
-binary searches tell whether a part of the other kind starts in it.  No pairs are
+binary searches tell whether a part of the other kind reaches into it.  No pairs are
 built.  A null text counts as empty.  Positions are code points, ends exclusive.
 """
 
@@ -41,6 +41,14 @@ _ASSIGN = re.compile(rb"(password|passwd|secret|token|api_?key)" + _VALUE + rb"(
 _IDENT = re.compile(rb"(username|user|login|account|client_?id)" + _VALUE + rb"([A-Za-z0-9_.@-]+)", re.I)
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _URL_REST = re.compile(rb"://[^\x00-\x20\"'<>]+")
+# What carries a wrapped key on: a line break, as such or escaped, perhaps between string
+# literals, then a long line, or a last one that is padded, mixed or before an end mark.
+_NEXT_LINE = re.compile(
+    rb"""(?:(?:(?:\\r)?\\n)?["']?[\x20\t]*[+,\\]?[\x20\t]*\r?\n[\x20\t]*["']?|(?:\\r)?\\n)"""
+    rb"""(?:(?=[a-z0-9+/=_-]*[A-Z])(?=[A-Z0-9+/=_-]*[a-z])[A-Za-z0-9+/=_-]{32,}"""
+    rb"""|[A-Za-z0-9+/_-]+={1,2}(?=["'\\\s]|\Z)"""
+    rb"""|(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]+(?=["'\\\r\n]|\Z)"""
+    rb"""|[A-Za-z0-9+/]+(?=(?:\\r)?\\n-----|\r?\n[\x20\t]*-----))""")
 _HEX = byte_class(lambda b: chr(b) in "0123456789abcdef")
 _KEY = byte_class(lambda b: chr(b).isalnum() and b < 128 or chr(b) in "+/=_-")
 _CLASSES = [byte_class(lambda b, r=r: r[0] <= b <= r[1]) for r in ((48, 57), (65, 90), (97, 122))]
@@ -69,6 +77,19 @@ def _matches(pattern: re.Pattern, data: bytes, places: list[int], offsets: np.nd
     return found
 
 
+def _whole_keys(keys: list[tuple[int, int]], data: bytes, offsets: np.ndarray) -> list[tuple[int, int]]:
+    """Keys with the lines that carry them on, each wrapped key as one."""
+    whole, done = [], 0
+    for start, end in keys:
+        if start >= done:
+            row_end = int(offsets[np.searchsorted(offsets, start, side="right")])
+            while m := _NEXT_LINE.match(data, end, row_end):
+                end = m.end()
+            whole.append((start, end))
+            done = end
+    return whole
+
+
 def _spans(texts: pa.Array) -> list[np.ndarray]:
     """Per kind, an array of (start, end) byte positions in the block."""
     array, offsets = utf8_bytes(texts)
@@ -81,7 +102,7 @@ def _spans(texts: pa.Array) -> list[np.ndarray]:
     hexes = long(_HEX, 16)
     idents = [m.span() for m in _matches(_IDENT, data, _find_all(lower, b"username", b"user", b"login", b"account", b"client_id", b"clientid"), offsets)
               if len(m[2]) >= 3]
-    keys = [(a, b) for a, b in long(_KEY, 32).tolist() if all(c[array[a:b]].any() for c in _CLASSES)]
+    keys = _whole_keys([(a, b) for a, b in long(_KEY, 32).tolist() if all(c[array[a:b]].any() for c in _CLASSES)], data, offsets)
     urls = []
     for m in _matches(_URL_REST, data, _find_all(data, b"://"), offsets):
         start = m.start()
@@ -98,15 +119,15 @@ def _linked(found: list[np.ndarray], data: bytes, offsets: np.ndarray) -> list[n
     """Drop weak candidates without a complementary part in their scope."""
     assign, access, hexes, idents, keys, urls = found
     breaks = np.union1d(offsets, _find_all(data, b"\n\n"))
-    secrets = np.sort(np.concatenate([x[:, 0] for x in (assign, hexes, keys)]))
-    names = np.sort(np.concatenate([x[:, 0] for x in (access, idents)]))
-    places = np.sort(urls[:, 0])
+    ordered = lambda *spans: np.sort(np.concatenate(spans), axis=0)  # starts and ends, each by size
+    secrets, names, places = ordered(assign, hexes, keys), ordered(access, idents), ordered(urls)
 
     def near(spans: np.ndarray, parts: np.ndarray) -> np.ndarray:
         paragraph = np.searchsorted(breaks, spans[:, 0], side="right")
         low = np.maximum(spans[:, 0] - SCOPE_BYTES, breaks[paragraph - 1])
         high = np.minimum(spans[:, 1] + SCOPE_BYTES, breaks[np.minimum(paragraph, len(breaks) - 1)])
-        return np.searchsorted(parts, high) > np.searchsorted(parts, low)
+        # More parts start before the scope's end than end before its start.
+        return np.searchsorted(parts[:, 0], high) > np.searchsorted(parts[:, 1], low, side="right")
 
     return [assign, access, hexes, idents[near(idents, secrets)], keys[near(keys, names) | near(keys, places)],
             urls[near(urls, names) & near(urls, secrets)]]
