@@ -9,8 +9,10 @@ Of records with the same payload of at least ``REVISIT_BYTES``, one keeps it and
 the others become revisits that refer to it.
 
 Archives are read whole, one file at a time, so keep them to some hundred
-megabytes, as crawlers do.  Files may be gzipped.  A damaged file ends at the
-first record whose header line or length does not fit.
+megabytes, as crawlers do.  Files may be gzipped.  Addresses and content types may
+hold spaces.  Where a header line cannot be read, the next one that can follows, and
+the part between is listed as skipped.  A record whose length does not lead to the
+end of a record reaches to the next header line.
 """
 
 from __future__ import annotations
@@ -26,15 +28,16 @@ from pyspark.sql import functions as F
 from incimart.session import materialize
 
 REVISIT_BYTES = 1000
-ARC_FIELDS = {
-    b"1": ("url", "ip", "date", "type", "length"),
-    b"2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "file", "length"),
-}
+# Fields of a header line after the date, by version: type and length; in version 2 also
+# status, checksum, location, offset and file between them.
+FIELDS_AFTER_DATE = {b"1": 2, b"2": 7}
+_ADDRESS_START = re.compile(rb"^[A-Za-z][A-Za-z0-9+.-]*:", re.M)
+_IP = re.compile(rb"[0-9A-Fa-f.:]+|-")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 CRLF = "\r\n"
 
 _ARC_SCHEMA = ("file string, offset long, url string, ip string, date string, content_type string, "
-               "http_header binary, payload binary")
+               "http_header binary, payload binary, skipped long")
 _WARC_SCHEMA = ("record_id string, record_type string, date string, url string, refers_to string, payload_digest string, "
                 "http_header binary, payload binary")
 
@@ -47,28 +50,58 @@ def _split_http(url: bytes, block: bytes) -> tuple[bytes, bytes]:
     return b"", block
 
 
+def _header(data: bytes, at: int, version: bytes) -> dict | None:
+    """The header line at a place, None if it is none.  The date is looked for from
+    the right, so that spaces in the address do no harm."""
+    end = data.find(b"\n", at)
+    values = data[at:end].split(b" ") if end > 0 else []
+    if len(values) < 5 or not values[-1].strip().isdigit():
+        return None
+    if data.startswith(b"filedesc://", at):
+        version = b"1" if len(values) == 5 else b"2"
+    for date in range(len(values) - 1 - FIELDS_AFTER_DATE[version], 1, -1):
+        if values[date].isdigit() and 8 <= len(values[date]) <= 17:
+            after = len(values) - 1
+            if version == b"2":  # the type ends before the status
+                after = next((k for k in range(date + 2, after) if values[k] == b"-" or values[k].isdigit()), after)
+            return {"url": b" ".join(values[:date - 1]), "ip": values[date - 1], "date": values[date],
+                    "type": b" ".join(values[date + 1:after]), "length": int(values[-1]), "start": end + 1}
+    return None
+
+
+def _next_header(data: bytes, at: int, version: bytes) -> int:
+    """Place of the first header line after a place, or the end of the data."""
+    for m in _ADDRESS_START.finditer(data, at + 1):
+        if (head := _header(data, m.start(), version)) and _IP.fullmatch(head["ip"]):
+            return m.start()
+    return len(data)
+
+
 def arc_records(data: bytes) -> Iterator[dict]:
-    """Records of one ARC file, the version block first."""
-    fields, at = ARC_FIELDS[b"1"], 0
+    """Records of one ARC file, the version block first.  A part that is no record
+    gives its ``offset`` and, as ``skipped``, its length."""
+    version, at = b"1", 0
     while at < len(data):
         if data[at:at + 1] in (b"\n", b"\r"):
             at += 1
             continue
-        end = data.find(b"\n", at)
-        values = data[at:end].split(b" ") if end > 0 else []
-        version_block = data.startswith(b"filedesc://", at)
-        names = ARC_FIELDS[b"1"] if version_block and len(values) == 5 else ARC_FIELDS[b"2"] if version_block else fields
-        if len(values) != len(names) or not values[-1].strip().isdigit():
-            return
-        head = dict(zip(names, values))
-        block = data[end + 1:end + 1 + int(head["length"])]
-        if version_block:
-            fields = ARC_FIELDS.get(block[:1], fields)
+        head = _header(data, at, version)
+        if head is None:
+            end = _next_header(data, at, version)
+            yield {"offset": at, "skipped": end - at}
+            at = end
+            continue
+        end = head["start"] + head["length"]
+        if end > len(data) or data[end:end + 1] not in (b"", b"\n", b"\r") and not _header(data, end, version):
+            end = _next_header(data, head["start"] - 1, version)
+        block = data[head["start"]:end]
+        if head["url"].startswith(b"filedesc://") and block[:1] in FIELDS_AFTER_DATE:
+            version = block[:1]
         http, payload = _split_http(head["url"], block)
         yield {"offset": at, "url": head["url"].decode("utf-8", "replace"), "ip": head["ip"].decode("ascii", "replace"),
                "date": head["date"].decode("ascii", "replace"), "content_type": head["type"].decode("ascii", "replace"),
                "http_header": http, "payload": payload}
-        at = end + 1 + int(head["length"])
+        at = end
 
 
 def warc_records(data: bytes) -> Iterator[dict]:
@@ -93,7 +126,7 @@ def _read(spark: SparkSession, path: str, records: Callable[[bytes], Iterator[di
                 rows, size = [], 0
                 for record in records(data):
                     rows.append({"file": file.as_py()} | record)
-                    size += len(record["payload"])
+                    size += len(record.get("payload", b""))
                     if size > per_batch:
                         yield pa.RecordBatch.from_pylist(rows, arrow)
                         rows, size = [], 0
@@ -106,7 +139,12 @@ def _read(spark: SparkSession, path: str, records: Callable[[bytes], Iterator[di
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """Records of all ARC files in a folder."""
-    return _read(spark, path, arc_records, _ARC_SCHEMA)
+    return _read(spark, path, arc_records, _ARC_SCHEMA).where("skipped IS NULL").drop("skipped")
+
+
+def skipped_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Parts of the ARC files in a folder that are no records: file, offset and length."""
+    return _read(spark, path, arc_records, _ARC_SCHEMA).where("skipped IS NOT NULL").select("file", "offset", F.col("skipped").alias("length"))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -161,6 +199,8 @@ def write_warc(records: DataFrame, path: str) -> None:
     records.select(F.concat(head.cast("binary"), block).cast("string").alias("value")).write.text(path, compression="gzip", lineSep=CRLF * 2)
 
 
-def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, order: Column | None = None) -> None:
-    """Write the records of all ARC files in a folder as WARC files to a new one."""
+def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, order: Column | None = None) -> DataFrame:
+    """Write the records of all ARC files in a folder as WARC files to a new one.
+    Returns the parts skipped, which are looked for when this result is read."""
     write_warc(as_warc(read_arc(spark, arc_path), order), warc_path)
+    return skipped_parts(spark, arc_path)
