@@ -37,7 +37,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-dig
 CRLF = "\r\n"
 
 _ARC_SCHEMA = ("file string, offset long, url string, ip string, date string, content_type string, "
-               "http_header binary, payload binary, skipped long")
+               "http_header binary, payload binary")
 _WARC_SCHEMA = ("record_id string, record_type string, date string, url string, refers_to string, payload_digest string, "
                 "http_header binary, payload binary")
 
@@ -139,12 +139,13 @@ def _read(spark: SparkSession, path: str, records: Callable[[bytes], Iterator[di
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """Records of all ARC files in a folder."""
-    return _read(spark, path, arc_records, _ARC_SCHEMA).where("skipped IS NULL").drop("skipped")
+    return _read(spark, path, lambda data: (r for r in arc_records(data) if "skipped" not in r), _ARC_SCHEMA)
 
 
 def skipped_parts(spark: SparkSession, path: str) -> DataFrame:
     """Parts of the ARC files in a folder that are no records: file, offset and length."""
-    return _read(spark, path, arc_records, _ARC_SCHEMA).where("skipped IS NOT NULL").select("file", "offset", F.col("skipped").alias("length"))
+    parts = lambda data: ({"offset": r["offset"], "length": r["skipped"]} for r in arc_records(data) if "skipped" in r)
+    return _read(spark, path, parts, "file string, offset long, length long")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
