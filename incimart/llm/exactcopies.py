@@ -1,17 +1,18 @@
 """Exact copies found with an extendible-hash index.
 
 Texts are equal if they match after every run of white space became one space.  A
-text's key is its 64-bit hash.  Only texts whose key occurs more than once can have a
-copy, so only they enter the index.
+text's key is its 64-bit hash.
 
-The index is a table in the shared checkpoint folder.  Its directory maps the leading
+The index is a table in the shared checkpoint folder with an entry for each different
+text.  Its directory maps the leading
 bits of a key to a bucket.  A bucket that holds too many entries is split by one more
 bit, and the directory doubles with it, until every bucket fits.  So each bucket is a
 range of keys, and one task owns it.  Different texts with the same key follow each
 other in a chain.  They are told apart by their bytes.
 
-One text may make up a large part of the table: copies are counted before they are
-moved, and their rows look up the index from many tasks.
+The texts are moved once, whatever the share of copies.  One text may make up a large
+part of the table: its copies are counted before they are moved, and their rows look up
+the index from many tasks.
 
 A null text counts as empty.  A null id is never the smallest unless all ids of the
 copies are null.  If rows share id and text, one of them stays.
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from incimart.session import materialize
 from incimart.sources.tables import read_table
 
-BUCKET_ENTRIES = 100_000
+BUCKET_ENTRIES = 20_000
 # Bits that the directory may grow beyond those that evenly spread keys need.
 SPARE_BITS = 4
 # White space that is not already a single space.
@@ -57,14 +58,11 @@ def bucket_directory(keys: DataFrame, capacity: int = BUCKET_ENTRIES) -> tuple[D
     return holders.join(fitting.select("bucket"), "bucket").groupBy("slot").agg(F.min("bucket").alias("bucket")), depth
 
 
-def copies_index(texts: DataFrame, repeated: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """The index ``bucket, key, chain, text_sha256, keep_id, group_size``, an entry for each
-    different text whose key is repeated.
-
-    ``texts`` holds ``doc_id, key, part, body`` and ``repeated`` the ``key, part`` to index."""
+def copies_index(texts: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+    """The index ``bucket, key, chain, text_sha256, keep_id, group_size`` for texts given as
+    ``doc_id, key, body``."""
     # Grouping by the text itself compares bytes; copies inside a task are counted there.
-    entries = (texts.join(repeated, ["key", "part"]).groupBy("key", "body")
-               .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    entries = (texts.groupBy("key", "body").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
                .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"))
     entries = materialize(entries, "exactcopies/entries")
     directory, depth = bucket_directory(entries.select("key").distinct(), capacity)
@@ -80,13 +78,12 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ca
     texts = texts.select("doc_id", "body", F.xxhash64("body").alias("key"), spread(F.col("doc_id"), ways).alias("part"))
     rows = materialize(texts.select("doc_id", "key", "part", F.sha2("body", 256).alias("text_sha256"), F.monotonically_increasing_id().alias("row")),
                        "exactcopies/rows")
-    same_key, same_text = Window.partitionBy("key"), Window.partitionBy("key", "text_sha256")
+    same_text = Window.partitionBy("key", "text_sha256")
     places = (rows.groupBy("key", "text_sha256", "part")
               .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")).alias("first"))
-              .withColumn("n", F.sum("n").over(same_key)).where("n > 1")
+              .withColumn("n", F.sum("n").over(same_text)).where("n > 1")
               .select("key", "text_sha256", "part", F.min("first").over(same_text)["row"].alias("first_row")))
-    places = materialize(places, "exactcopies/places")
-    index = copies_index(texts, places.select("key", "part").distinct(), capacity)
+    index = copies_index(texts, capacity)
     found = places.join(index.select("key", "text_sha256", "keep_id", "group_size"), ["key", "text_sha256"])
     return (rows.join(found, ["key", "text_sha256", "part"], "left")
             .select("doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),

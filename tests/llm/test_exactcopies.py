@@ -51,8 +51,8 @@ def test_directory_splits_overfull_buckets(spark):
 
 
 def test_equal_keys_are_told_apart_by_their_bytes(spark):
-    texts = spark.createDataFrame([(3, 7, 0, "a"), (1, 7, 0, "b"), (2, 7, 0, "a"), (9, 8, 0, "c")], "doc_id long, key long, part long, body string")
-    got = copies_index(texts, texts.select("key", "part").distinct()).orderBy("key", "chain").collect()
+    texts = spark.createDataFrame([(3, 7, "a"), (1, 7, "b"), (2, 7, "a"), (9, 8, "c")], "doc_id long, key long, body string")
+    got = copies_index(texts).orderBy("key", "chain").collect()
     assert [(r.key, r.chain, r.keep_id, r.group_size) for r in got] == [(7, 1, 1, 1), (7, 2, 2, 2), (8, 1, 9, 1)]
 
 
