@@ -30,6 +30,8 @@ WINDOW = 10
 SAMPLE = 8
 # The benchmark is searched in parts of at most this many bytes of text.
 PART_BYTES = 32 << 20
+# Text bytes in a training shard with an index of its own.
+SHARD_BYTES = 4 << 20
 END, SEPARATOR, FIRST_WORD = 0, 1, 2
 
 _WORD = byte_class(lambda b: 48 <= b <= 57 or 97 <= b <= 122 or b >= 128)
@@ -209,7 +211,7 @@ def _search_block(texts: pa.Array, earlier: pa.Array | None, phrases: Phrases) -
 
 def _searcher(phrases: Phrases):
     def search(texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
-        parts = [_search_block(texts.slice(a, b - a), earlier and earlier.slice(a, b - a), phrases) for a, b in blocks(texts)]
+        parts = [_search_block(texts.slice(a, b - a), earlier and earlier.slice(a, b - a), phrases) for a, b in blocks(texts, SHARD_BYTES)]
         return pa.concat_arrays(parts) if parts else pa.array([], _search_block(texts, None, phrases).type)
 
     first = F.arrow_udf(lambda texts: search(texts), _HITS)

@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from incimart.llm.textbytes import (LOWER, SPACE, blocks, by_blocks, factors, hash_runs, hash_windows, mix, runs, utf8_bytes,
-                                    window_starts)
+from incimart.llm.textbytes import (LOWER, SPACE, blocks, by_blocks, factors, hash_runs, hash_windows, mix, release_memory, runs,
+                                    utf8_bytes, window_starts)
 from incimart.operators.graph import connected_components
 from incimart.session import materialize
 from incimart.sources.tables import read_table
@@ -148,6 +148,7 @@ def bag_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
         common = np.bincount(rows[both], np.minimum(counts[both], counts[both + 1]), len(a))
         total = np.bincount(rows, counts, len(a))
         out[start:end] = (common / np.maximum(total - common, 1))[start:end]
+    release_memory()
     return pa.array(out)
 
 
@@ -169,39 +170,36 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return pairs.where("bag != hub").select(F.least("bag", "hub").alias("a"), F.greatest("bag", "hub").alias("b")).distinct()
 
 
-@F.arrow_udf(ArrayType(StructType().add("a", LongType()).add("b", LongType())))
-def _cell_links(cells: pa.Array) -> pa.Array:
-    """Similar pairs that join different classes, for each list of (bag, class, text)."""
-    out = []
-    for cell in cells:
-        bag, of, texts = cell.values.flatten()
-        of = np.asarray(of)
-        names, sizes = np.unique(of, return_counts=True)
-        largest = of == names[sizes.argmax()]
-        # Members of the largest class come last; they need no comparison with each other.
-        order = np.argsort(largest, kind="stable")
-        bag, of, texts = np.asarray(bag)[order], of[order], texts.take(pa.array(order))
-        parts = [(start, shingles(texts.slice(start, end - start))) for start, end in blocks(texts)]
-        rows = np.concatenate([start + part[0] for start, part in parts])
-        counts = np.concatenate([part[2] for _, part in parts]).astype(np.int32)
-        names, codes = np.unique(np.concatenate([part[1] for _, part in parts]), return_inverse=True)
-        first = np.searchsorted(rows, np.arange(len(of) + 1))
-        total = np.add.reduceat(counts, first[:-1])
-        own, found = np.zeros(len(names), np.int32), []
-        for i in range(min(len(of) - largest.sum(), len(of) - 1)):
-            mine, later = slice(first[i], first[i + 1]), slice(first[i + 1], None)
-            if (of[i + 1:] == of[i]).all():
-                continue
-            own[codes[mine]] = counts[mine]
-            common = np.add.reduceat(np.minimum(own[codes[later]], counts[later]), first[i + 1:-1] - first[i + 1])
-            own[codes[mine]] = 0
-            near = common >= SIMILARITY * (total[i] + total[i + 1:] - common)
-            near = i + 1 + np.flatnonzero(near & (of[i + 1:] != of[i]))
-            joined, one = np.unique(of[near], return_index=True)
-            found += [{"a": bag[i], "b": b} for b in bag[near[one]]]
-            of[np.isin(of, joined)] = of[i]
-        out.append(found)
-    return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+def _cell_links(cell: pa.Table) -> pa.Table:
+    """Similar pairs (a, b) that join different classes, among rows of ``bag, class, text``."""
+    cell = cell.combine_chunks()
+    bag, of, texts = np.asarray(cell["bag"]), np.asarray(cell["class"]), cell["text"].combine_chunks()
+    names, sizes = np.unique(of, return_counts=True)
+    largest = of == names[sizes.argmax()]
+    # Members of the largest class come last; they need no comparison with each other.
+    order = np.argsort(largest, kind="stable")
+    bag, of, texts = bag[order], of[order], texts.take(pa.array(order))
+    parts = [(start, shingles(texts.slice(start, end - start))) for start, end in blocks(texts)]
+    rows = np.concatenate([start + part[0] for start, part in parts])
+    counts = np.concatenate([part[2] for _, part in parts]).astype(np.int32)
+    names, codes = np.unique(np.concatenate([part[1] for _, part in parts]), return_inverse=True)
+    first = np.searchsorted(rows, np.arange(len(of) + 1))
+    total = np.add.reduceat(counts, first[:-1])
+    own, found = np.zeros(len(names), np.int32), []
+    for i in range(min(len(of) - largest.sum(), len(of) - 1)):
+        mine, later = slice(first[i], first[i + 1]), slice(first[i + 1], None)
+        if (of[i + 1:] == of[i]).all():
+            continue
+        own[codes[mine]] = counts[mine]
+        common = np.add.reduceat(np.minimum(own[codes[later]], counts[later]), first[i + 1:-1] - first[i + 1])
+        own[codes[mine]] = 0
+        near = common >= SIMILARITY * (total[i] + total[i + 1:] - common)
+        near = i + 1 + np.flatnonzero(near & (of[i + 1:] != of[i]))
+        joined, one = np.unique(of[near], return_index=True)
+        found += [(bag[i], b) for b in bag[near[one]]]
+        of[np.isin(of, joined)] = of[i]
+    links = np.array(found, np.int64).reshape(-1, 2)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
 def _texts_of(bags: DataFrame, texts: DataFrame) -> DataFrame:
@@ -234,12 +232,12 @@ def _other_links(members: DataFrame, classes: DataFrame, texts: DataFrame) -> Da
                      F.ceil(F.col("main.size") / GROUP_BYTES).alias("mains")))
     placed = materialize(placed.join(mixed, "key"), "nearcopies/mixed")
     is_main, spread = F.col("class") == F.col("main"), F.xxhash64("bag")
-    cells = (placed.withColumn("block", F.when(is_main, F.col("others") + F.pmod(spread, "mains")).otherwise(F.pmod(spread, "others")))
-             .withColumn("meets", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains")))))
-             .where("block != meets").join(_texts_of(placed, texts), "bag")
-             .groupBy("key", F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high"))
-             .agg(F.collect_list(F.struct("bag", "class", "text")).alias("cell")))
-    return cells.select(F.explode(_cell_links.asNondeterministic()("cell")).alias("link")).select("link.*")
+    # One cell after the other reaches a task, so its memory is that of two blocks.
+    return (placed.withColumn("block", F.when(is_main, F.col("others") + F.pmod(spread, "mains")).otherwise(F.pmod(spread, "others")))
+            .withColumn("meets", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains")))))
+            .where("block != meets").join(_texts_of(placed, texts), "bag")
+            .select("key", F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high"), "bag", "class", "text")
+            .groupBy("key", "low", "high").applyInArrow(_cell_links, "a long, b long"))
 
 
 def with_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", out: str = "copies") -> DataFrame:

@@ -8,6 +8,7 @@ text counts as empty.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 
 # Texts are handled in blocks of about this many bytes, which bounds a task's
 # working memory (some forty bytes per byte of text).  A longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 class Runs(NamedTuple):
@@ -64,10 +65,21 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[i
         start = end
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.  Python workers live on after a task, so what
+    they keep is missing for the tasks and executors beside them."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def by_blocks(column: pa.Array, work: Callable[[pa.Array], pa.Array], block_bytes: int = BLOCK_BYTES) -> pa.Array:
     """Apply ``work`` to the column block by block."""
     parts = [work(column.slice(a, b - a)) for a, b in blocks(column, block_bytes)]
-    return pa.concat_arrays(parts) if parts else work(column)
+    out = pa.concat_arrays(parts) if parts else work(column)
+    release_memory()
+    return out
 
 
 def runs(inside: np.ndarray, offsets: np.ndarray) -> Runs:
