@@ -2,7 +2,10 @@
 
 Each stage takes the documents that the one before kept, as written to Parquet,
 and returns those that stay.  All but the last return the columns of the documents
-table.
+table, whatever further columns it has.
+
+A null text counts as empty, and the quality rules drop empty texts.  Of repeated rows
+one stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,20 +18,31 @@ from incimart.session import materialize
 from incimart.sources.tables import read_table
 
 
+def _new_name(docs: DataFrame, name: str) -> str:
+    """``name``, longer if the table has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return quality.with_ledger(docs, out="_quality").where(quality.passes(F.col("_quality"))).select(*docs.columns)
+    ledger = _new_name(docs, "ledger")
+    return quality.with_ledger(docs, out=ledger).where(quality.passes(F.col(ledger))).drop(ledger)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return nearcopies.with_near_copies(docs, out="_copies").where("_copies.first").select(*docs.columns)
+    copies = _new_name(docs, "copies")
+    return nearcopies.with_near_copies(docs, out=copies).where(F.col(copies)["first"]).drop(copies)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a phrase of the benchmark."""
-    found = decontamination.with_contamination(docs, read_table(spark, sf_dir, "benchmark"), out="_leaks")
-    return found.where(F.size("_leaks.word_spans") == 0).select(*docs.columns)
+    leaks = _new_name(docs, "leaks")
+    found = decontamination.with_contamination(docs, read_table(spark, sf_dir, "benchmark"), out=leaks)
+    return found.where(F.size(F.col(leaks)["word_spans"]) == 0).drop(leaks)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
