@@ -7,16 +7,17 @@ Strong findings stand on their own:
 * ``hex``: a long run of lower-case hexadecimal digits.
 
 Weak candidates are common in harmless text, so one is reported only if a
-complementary part lies in the same paragraph, at most ``SCOPE_BYTES`` away:
+complementary part stands apart from it in the same paragraph:
 
 * ``ident``: a user, login, account or client id with its value; needs a secret,
-* ``key``: a long run that mixes digits, capitals and small letters, with the
-  lines that carry it on if it is wrapped; needs an identifier or an endpoint,
+* ``key``: a long run that keeps changing between digits, capitals and small letters,
+  with the lines that carry it on if it is wrapped; needs an identifier or an endpoint,
 * ``endpoint``: a URL; needs an identifier and a secret.
 
-The parts are joined by position: each candidate's scope is an interval, and two
-binary searches tell whether a part of the other kind reaches into it.  No pairs are
-built.  A null text counts as empty.  Positions are code points, ends exclusive.
+What stands inside a URL belongs to the address: it is no key and no one's secret.
+
+The parts are joined by position: each candidate's paragraph is an interval, and binary
+searches count the parts of the other kind in it.  No pairs are built.  A null text counts as empty.  Positions are code points, ends exclusive.
 """
 
 from __future__ import annotations
@@ -33,7 +34,9 @@ from incimart.llm.textbytes import by_blocks, byte_class, runs, utf8_bytes
 from incimart.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "ident", "key", "endpoint")
-SCOPE_BYTES = 300
+KEY_CHARS = 32
+# A key changes between digits, capitals and small letters at least once in so many characters; words rarely do.
+CHANGE_CHARS = 5
 REDACTED = "[REDACTED]"
 
 _VALUE = rb"""["']?\x20*[:=]\x20*["']?"""
@@ -51,7 +54,8 @@ _NEXT_LINE = re.compile(
     rb"""|[A-Za-z0-9+/]+(?=(?:\\r)?\\n-----|\r?\n[\x20\t]*-----))""")
 _HEX = byte_class(lambda b: chr(b) in "0123456789abcdef")
 _KEY = byte_class(lambda b: chr(b).isalnum() and b < 128 or chr(b) in "+/=_-")
-_CLASSES = [byte_class(lambda b, r=r: r[0] <= b <= r[1]) for r in ((48, 57), (65, 90), (97, 122))]
+# 1 for digits, 2 for capitals, 3 for small letters, else 0.
+_LETTER_KIND = np.fromiter((1 * (48 <= b <= 57) + 2 * (65 <= b <= 90) + 3 * (97 <= b <= 122) for b in range(256)), np.int8, 256)
 
 _FINDINGS = ArrayType(StructType().add("kind", StringType()).add("start", LongType()).add("end", LongType()))
 
@@ -90,6 +94,19 @@ def _whole_keys(keys: list[tuple[int, int]], data: bytes, offsets: np.ndarray) -
     return whole
 
 
+def _mixed(spans: np.ndarray, array: np.ndarray) -> np.ndarray:
+    """Which spans have all kinds of letters and change between them often."""
+    kinds = _LETTER_KIND[array]
+    changes = np.concatenate([[0, 0], np.cumsum((kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0))])
+    often = (changes[spans[:, 1]] - changes[np.minimum(spans[:, 0] + 1, len(array))]) * CHANGE_CHARS >= spans[:, 1] - spans[:, 0]
+    return often & np.array([len(np.setdiff1d((1, 2, 3), kinds[a:b])) == 0 for a, b in spans], bool)
+
+
+def _overlaps(spans: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """How many parts overlap each span.  The parts' starts and ends are each in order."""
+    return np.searchsorted(parts[:, 0], spans[:, 1]) - np.searchsorted(parts[:, 1], spans[:, 0], side="right")
+
+
 def _spans(texts: pa.Array) -> list[np.ndarray]:
     """Per kind, an array of (start, end) byte positions in the block."""
     array, offsets = utf8_bytes(texts)
@@ -102,7 +119,6 @@ def _spans(texts: pa.Array) -> list[np.ndarray]:
     hexes = long(_HEX, 16)
     idents = [m.span() for m in _matches(_IDENT, data, _find_all(lower, b"username", b"user", b"login", b"account", b"client_id", b"clientid"), offsets)
               if len(m[2]) >= 3]
-    keys = _whole_keys([(a, b) for a, b in long(_KEY, 32).tolist() if all(c[array[a:b]].any() for c in _CLASSES)], data, offsets)
     urls = []
     for m in _matches(_URL_REST, data, _find_all(data, b"://"), offsets):
         start = m.start()
@@ -111,25 +127,27 @@ def _spans(texts: pa.Array) -> list[np.ndarray]:
             start -= 1
         if start < m.start():
             urls.append((start, m.end()))
+    urls = np.array(urls, np.int64).reshape(-1, 2)
+    keys = long(_KEY, KEY_CHARS)
+    keys = keys[_overlaps(keys, urls) == 0]
+    keys = _whole_keys(keys[_mixed(keys, array)].tolist(), data, offsets)
     found = [np.array(x, np.int64).reshape(-1, 2) for x in (assign, access, hexes, idents, keys, urls)]
     return _linked(found, data, offsets)
 
 
 def _linked(found: list[np.ndarray], data: bytes, offsets: np.ndarray) -> list[np.ndarray]:
-    """Drop weak candidates without a complementary part in their scope."""
+    """Drop weak candidates without a complementary part in their paragraph."""
     assign, access, hexes, idents, keys, urls = found
-    breaks = np.union1d(offsets, _find_all(data, b"\n\n"))
+    breaks = np.union1d(offsets, _find_all(data, b"\n\n", b"\n\r\n"))
     ordered = lambda *spans: np.sort(np.concatenate(spans), axis=0)  # starts and ends, each by size
-    secrets, names, places = ordered(assign, hexes, keys), ordered(access, idents), ordered(urls)
+    secrets, names = ordered(assign, hexes[_overlaps(hexes, urls) == 0], keys), ordered(access, idents)
 
     def near(spans: np.ndarray, parts: np.ndarray) -> np.ndarray:
         paragraph = np.searchsorted(breaks, spans[:, 0], side="right")
-        low = np.maximum(spans[:, 0] - SCOPE_BYTES, breaks[paragraph - 1])
-        high = np.minimum(spans[:, 1] + SCOPE_BYTES, breaks[np.minimum(paragraph, len(breaks) - 1)])
-        # More parts start before the scope's end than end before its start.
-        return np.searchsorted(parts[:, 0], high) > np.searchsorted(parts[:, 1], low, side="right")
+        scopes = np.stack([breaks[paragraph - 1], breaks[np.minimum(paragraph, len(breaks) - 1)]], 1)
+        return _overlaps(scopes, parts) > _overlaps(spans, parts)
 
-    return [assign, access, hexes, idents[near(idents, secrets)], keys[near(keys, names) | near(keys, places)],
+    return [assign, access, hexes, idents[near(idents, secrets)], keys[near(keys, names) | near(keys, urls)],
             urls[near(urls, names) & near(urls, secrets)]]
 
 
