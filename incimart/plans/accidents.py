@@ -199,7 +199,7 @@ def driver_age_sex_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents and fatality share by driver sex and age band, nationwide."""
     rows = _usable(spark, data_dir, keep=("SEXO", "ID_EDAD", "CLASACC"))
     edad = F.trim("ID_EDAD")
-    edad_int = F.when(edad.rlike(r"^[+-]?[0-9]+$"), edad.try_cast("int"))
+    edad_int = F.when(edad.rlike(r"^[+-]?[0-9]+\z"), edad.try_cast("int"))
     agg = (rows.groupBy(F.col("SEXO").alias("sexo"), age_band(edad_int).alias("banda"))
            .agg(F.count(F.lit(1)).alias("accidentes"),
                 F.count_if(F.col("CLASACC") == "Fatal").alias("fatales")))

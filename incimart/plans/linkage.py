@@ -41,7 +41,8 @@ def link_reports(crimes: DataFrame, catalog: DataFrame) -> DataFrame:
     # Materialised once: both kinds of key read these rows twice each.
     reports = materialize(conformed.select(
         "id_reporte", "fecha", "estado", "hora",
-        F.when(F.col("descripcion").isNotNull() & (words >= MIN_NARRATIVE_WORDS), F.col("descripcion"))
+        # The hash stands for the long text wherever rows are grouped and joined.
+        F.when(F.col("descripcion").isNotNull() & (words >= MIN_NARRATIVE_WORDS), F.unhex(F.sha2("descripcion", 256)))
         .alias("narrativa")), "linkage/reports")
     memberships = _groups(reports, ["fecha", "estado", "hora"], 0).unionByName(
         _groups(reports, ["narrativa"], 1))

@@ -163,7 +163,8 @@ def peak_days_by_state(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
 
 
 def state_share_of_national(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's share of all emergencies, crimes and accidents."""
+    """Each state's share of all emergencies, crimes and accidents; null where the
+    national total is 0."""
     mart = read_mart(spark, data_dir)
     per_state = mart.groupBy("estado").agg(
         F.sum("total_emergencias").cast("bigint").alias("total"),
@@ -173,9 +174,9 @@ def state_share_of_national(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sum("total_accidentes")).first()
     return per_state.select(
         "estado", "total",
-        (F.col("total") / F.lit(nt)).alias("participacion"),
-        (F.col("_d") / F.lit(nd)).alias("participacion_delitos"),
-        (F.col("_a") / F.lit(na)).alias("participacion_accidentes"))
+        F.try_divide("total", F.lit(nt)).alias("participacion"),
+        F.try_divide("_d", F.lit(nd)).alias("participacion_delitos"),
+        F.try_divide("_a", F.lit(na)).alias("participacion_accidentes"))
 
 
 def rolling_7day_state_emergencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,17 +259,20 @@ def daily_anomalies_zscore(spark: SparkSession, data_dir: str, threshold: float
     state = Window.partitionBy("estado")
     scored = (per_day.withColumn("media", F.avg("total").over(state))
               .withColumn("desviacion", F.stddev_pop("total").over(state))
-              .withColumn("z", (F.col("total") - F.col("media")) / F.col("desviacion")))
+              .withColumn("z", F.try_divide(F.col("total") - F.col("media"), F.col("desviacion"))))
     return scored.where((F.col("desviacion") > 0) & (F.col("z") > threshold))
 
 
 def crime_accident_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, Pearson correlation of daily crimes and daily accidents."""
+    """Per state, Pearson correlation of daily crimes and daily accidents; null for a
+    single day and where one of the two never changes."""
     mart = read_mart(spark, data_dir)
     per_day = mart.groupBy("estado", "fecha").agg(
         F.sum("total_delitos").alias("d"), F.sum("total_accidentes").alias("a"))
     agg = per_day.groupBy("estado").agg(
-        F.count(F.lit(1)).alias("dias"), F.corr("d", "a").alias("_r"),
+        F.count(F.lit(1)).alias("dias"),
+        # ``F.corr`` itself fails on constant values in ANSI mode.
+        F.try_divide(F.covar_pop("d", "a"), F.stddev_pop("d") * F.stddev_pop("a")).alias("_r"),
         F.min("d").alias("_dmin"), F.max("d").alias("_dmax"),
         F.min("a").alias("_amin"), F.max("a").alias("_amax"))
     defined = (F.col("dias") >= 2) & (F.col("_dmin") != F.col("_dmax")) & (F.col("_amin") != F.col("_amax"))
@@ -327,7 +331,7 @@ def state_peak_day_alerts(spark: SparkSession, data_dir: str, factor: float = 1.
     """Days whose emergencies reach ``factor`` times the state's recent
     baseline: the mean daily total over the previous ``window_days``
     calendar days that have rows (at least ``min_days`` of them), for
-    dispatch planning.  Works on the (estado, fecha) totals, so each window
+    dispatch planning.  The ratio to a baseline of 0 is null.  Works on the (estado, fecha) totals, so each window
     partition holds one state's days."""
     per_day = daily_state_totals(read_mart(spark, data_dir))
     before = Window.partitionBy("estado").orderBy(F.unix_date("fecha")).rangeBetween(-window_days, -1)
@@ -335,4 +339,4 @@ def state_peak_day_alerts(spark: SparkSession, data_dir: str, factor: float = 1.
               .withColumn("dias_base", F.count(F.lit(1)).over(before).cast("int")))
     return (scored.where((F.col("dias_base") >= min_days) & (F.col("total_dia") >= F.col("base") * factor))
             .select("estado", "fecha", "total_dia", F.col("base").alias("linea_base"), "dias_base",
-                    (F.col("total_dia") / F.col("base")).alias("razon")))
+                    F.try_divide("total_dia", "base").alias("razon")))
