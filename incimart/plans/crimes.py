@@ -23,11 +23,14 @@ from incimart.functions.names import resolve_names
 from incimart.operators.relational import (
     distinct_rows, distribution_stats, duplicate_groups, fixed_rows, rank_within,
 )
-from incimart.session import materialize
-from incimart.sources.tables import read_catalog, read_crimes
+from incimart.session import materialize, scratch_path
+from incimart.sources.parts import PART, create_parts, read_parts, replace_parts
+from incimart.sources.tables import CRIME_SCHEMA, read_catalog, read_crimes
 
 CRIME_COLUMNS = ("id_reporte", "fecha", "hora", "estado", "municipio", "delito", "modalidad",
                  "victimas", "descripcion", "estatus", "capturado")
+# Report numbers in one part of the current-reports table.
+REPORTS_PER_PART = 1_000_000
 
 
 # --------------------------------------------------------------------------
@@ -75,7 +78,29 @@ def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of report versions into a current-reports table keyed
     by ``id_reporte``: a newer ``capturado`` replaces the stored row, an older
     or equal one changes nothing.  Merging the same batch twice is a no-op."""
-    return latest_versions(current.unionByName(batch))
+    return latest_versions(current.unionByName(batch), singles_pass_through=True)
+
+
+def _id_range(reports: DataFrame) -> DataFrame:
+    return reports.withColumn(PART, F.floor(F.col("id_reporte") / REPORTS_PER_PART).cast("string"))
+
+
+def merge_current_reports(batch: DataFrame, path: str) -> None:
+    """Merge report versions into the current-reports table at ``path``, keyed by
+    ``id_reporte`` and stored by ranges of it.  Numbers rise over time, so a batch
+    mostly touches the last ranges, and only those are read and written again.  Readers see
+    the whole batch at once, and merging it again changes nothing."""
+    spark = batch.sparkSession
+    create_parts(spark, path)
+    newest = materialize(_id_range(latest_versions(batch, singles_pass_through=True)), "current_reports/batch")
+    touched = [r[0] for r in newest.select(PART).distinct().collect()]
+    if touched:
+        replace_parts(_id_range(merge_current(current_reports(spark, path, touched), newest.drop(PART))), path, touched)
+
+
+def current_reports(spark: SparkSession, path: str, parts: list[str] | None = None) -> DataFrame:
+    """The current-reports table after the last merged batch."""
+    return read_parts(spark, path, CRIME_SCHEMA, parts).drop(PART)
 
 
 def count_crimes_by_day_state(crimes: DataFrame) -> DataFrame:
@@ -140,9 +165,15 @@ def own_crime_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_crimes_by_day(read_crimes(spark, data_dir))
 
 
-def crime_report_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every report (upsert view of the feed)."""
-    return latest_versions(read_crimes(spark, data_dir), singles_pass_through=True)
+def crime_report_latest_version(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The current version of every report, kept in a table at ``path``.  The feed comes in
+    order of capture, so a later run merges only what was captured since."""
+    target = path or scratch_path(spark, "current_reports")
+    feed = read_crimes(spark, data_dir)
+    create_parts(spark, target)
+    last = current_reports(spark, target).agg(F.max("capturado")).first()[0]
+    merge_current_reports(feed if last is None else feed.where(F.col("capturado") >= F.lit(last).cast("timestamp_ntz")), target)
+    return current_reports(spark, target)
 
 
 def crime_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

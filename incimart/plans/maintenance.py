@@ -24,6 +24,7 @@ from incimart.operators.constraints import apply_defaults, assert_constraints, c
 from incimart.operators.keys import surrogate_key
 from incimart.session import materialize, scratch_path
 from incimart.sources.csv_io import read_csv_typed, write_csv
+from incimart.sources.parts import PART, create_parts, current_parts, read_parts, replace_parts
 from incimart.sources.tables import MART_SCHEMA, read_mart
 
 MART_TYPES = {"fecha": "date", "estado": "string", "total_delitos": "int",
@@ -74,20 +75,16 @@ def register_mart_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
-def insert_rows(rows: DataFrame, path: str, staging: str) -> DataFrame:
+def insert_rows(rows: DataFrame, path: str) -> DataFrame:
     """Append rows (no ids; date text is coerced to DATE) to the typed mart
-    table at ``path``: ids continue above the largest stored id, omitted
-    counts default to 0, and the combined table must still meet the declared
-    constraints.  The new table is written to ``staging`` (the current one
-    cannot be overwritten while it is being read); point readers at it, or
-    copy it over ``path``, once the call returns."""
+    table at ``path``: ids continue above the largest stored id and omitted
+    counts default to 0.  Rows that break a declared constraint are refused as a
+    whole.  Stored rows are neither read, but for their largest id, nor written again."""
     spark = rows.sparkSession
-    stored = spark.read.parquet(path)
-    new = prepare_mart_load(rows, start_id=_max_id(stored) + 1)
-    combined = materialize(stored.select(*MART_OUTPUT).unionByName(new), "mart_load/combined")
-    assert_constraints(constraint_report(combined, MART_OUTPUT, "id", {"estado": 100}))
-    combined.write.mode("overwrite").parquet(staging)
-    return spark.read.parquet(staging)
+    new = materialize(prepare_mart_load(rows, start_id=_max_id(spark.read.parquet(path)) + 1), "mart_load/new")
+    assert_constraints(constraint_report(new, MART_OUTPUT, "id", {"estado": 100}))
+    new.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def mart_table_load(spark: SparkSession, data_dir: str, path: str | None = None,
@@ -192,50 +189,57 @@ def overwrite_range(stored: DataFrame, rebuilt: DataFrame, start: dt.date, end:
     return kept.select(*cols).unionByName(numbered.select(*cols))
 
 
-def _rewrite_years(path: str, stored: DataFrame, years: list[int], new_rows: DataFrame) -> DataFrame:
-    """Replace only the ``years`` partitions of the year-partitioned table at
-    ``path`` with ``new_rows`` (staged first: a table cannot be overwritten
-    while it is being read), leaving every other year's files untouched."""
-    spark = stored.sparkSession
-    staged = materialize(new_rows.select(*MART_OUTPUT), "mart_partitions/staged")
-    present = {r[0] for r in staged.select(F.year("fecha")).distinct().collect()}
-    if set(years) <= present:
-        (_clustered(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("anio").parquet(path))
-    else:
-        # A year would be left empty, and a dynamic overwrite cannot empty a
-        # partition: rewrite the whole (small, day-by-state) table instead.
-        others = stored.where(~F.col("anio").isin(years)).select(*MART_OUTPUT)
-        whole = materialize(others.unionByName(staged), "mart_partitions/whole")
-        write_clustered(whole, path)
-    return spark.read.parquet(path)
+def _year_part(fecha: str = "fecha"):
+    return F.coalesce(F.year(fecha).cast("string"), F.lit("sin fecha"))
 
 
-def upsert_partitioned(path: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the year-partitioned mart at ``path`` (as laid out
-    by :func:`write_clustered`), rewriting only the years the batch touches.
-    Semantics as :func:`merge_mart`; ids stay unique across all years."""
-    spark = batch.sparkSession
-    stored = spark.read.parquet(path)
-    b = _typed_batch(batch)
-    years = [r[0] for r in b.select(F.year("fecha")).where(F.col("fecha").isNotNull()).distinct().collect()]
-    if not years:
-        return stored
-    affected = stored.where(F.col("anio").isin(years)).drop("anio")
-    merged = merge_mart(affected, b, start_id=_max_id(stored) + 1)
-    return _rewrite_years(path, stored, years, merged)
+def _replace_years(rows: DataFrame, path: str, years: list[str]) -> None:
+    """Make ``rows`` the only ones of these ``years``, all in one step.  A big year or state
+    spreads over several tasks and files."""
+    placed = rows.select(*MART_OUTPUT, _year_part().alias(PART))
+    replace_parts(placed.repartitionByRange(PART, "estado", "fecha").sortWithinPartitions(PART, "estado", "fecha"), path, years)
+
+
+def _years(rows: DataFrame) -> list[str]:
+    return [r[0] for r in rows.select(_year_part()).distinct().collect()]
 
 
-def overwrite_range_partitioned(path: str, rebuilt: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Backfill [start, end] in the year-partitioned mart at ``path``,
-    rewriting only the years the range covers (semantics as
+def store_by_year(mart: DataFrame, path: str) -> None:
+    """Store the mart at ``path`` by years, so that later changes rewrite only some of them."""
+    create_parts(mart.sparkSession, path)
+    _replace_years(mart, path, sorted({*_years(mart), *current_parts(mart.sparkSession, path)}))
+
+
+def read_by_year(spark: SparkSession, path: str, years: list[str] | None = None) -> DataFrame:
+    """The mart stored by :func:`store_by_year`, or some of its years."""
+    return read_parts(spark, path, MART_SCHEMA, years).drop(PART)
+
+
+def upsert_by_year(path: str, batch: DataFrame) -> DataFrame:
+    """Merge ``batch`` into the mart that :func:`store_by_year` stored at ``path``, rewriting
+    only the years the batch touches.  Readers see the whole batch at once.
+    Semantics as :func:`merge_mart`; ids stay unique across all years."""
+    spark = batch.sparkSession
+    batch = materialize(_typed_batch(batch).where("fecha IS NOT NULL"), "mart_merge/batch")
+    years = _years(batch)
+    if years:
+        first = _max_id(read_by_year(spark, path)) + 1
+        # Stored first, because the merge reads new rows twice to number them.
+        _replace_years(materialize(merge_mart(read_by_year(spark, path, years), batch, start_id=first), "mart_merge/merged"), path, years)
+    return read_by_year(spark, path)
+
+
+def overwrite_range_by_year(path: str, rebuilt: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Backfill [start, end] in the mart that :func:`store_by_year` stored at ``path``,
+    rewriting only the years the range covers, in one step (semantics as
     :func:`overwrite_range`)."""
     spark = rebuilt.sparkSession
-    stored = spark.read.parquet(path)
-    years = list(range(start.year, end.year + 1))
-    affected = stored.where(F.col("anio").isin(years)).drop("anio")
-    replaced = overwrite_range(affected, rebuilt, start, end, start_id=_max_id(stored) + 1)
-    return _rewrite_years(path, stored, years, replaced)
+    rebuilt = materialize(_typed_batch(rebuilt).where(F.col("fecha").between(start, end)), "mart_backfill/rebuilt")
+    years = [str(y) for y in range(start.year, end.year + 1)]
+    first = _max_id(read_by_year(spark, path)) + 1
+    replaced = overwrite_range(read_by_year(spark, path, years), rebuilt, start, end, start_id=first)
+    _replace_years(materialize(replaced, "mart_backfill/replaced"), path, years)
+    return read_by_year(spark, path)
 
 
 def _rebuilt_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,22 +271,22 @@ def mart_missing_days_append(spark: SparkSession, data_dir: str, path: str | Non
 def mart_incremental_merge(spark: SparkSession, data_dir: str, path: str | None = None,
                            since: str = "2024-07-01") -> DataFrame:
     """Upsert the mart rows rebuilt from the feeds for dates from ``since``
-    into the stored mart.  The mart is partitioned by year and only the years
-    the batch touches are rewritten.  ``path`` holds a mart laid out that way; without
-    it, a new folder is laid out first."""
+    into the stored mart.  The mart is stored by years and only those that
+    the batch touches are rewritten.  ``path`` holds a mart stored that way; without
+    it, the stored mart is copied to a new folder first."""
     batch = _rebuilt_mart(spark, data_dir).where(F.col("fecha") >= since)
     target = path or scratch_path(spark, "mart_merged")
     if path is None:
-        write_clustered(read_mart(spark, data_dir), target)
-    return upsert_partitioned(target, batch).select(*MART_OUTPUT)
+        store_by_year(read_mart(spark, data_dir), target)
+    return upsert_by_year(target, batch)
 
 
 def mart_range_overwrite(spark: SparkSession, data_dir: str, path: str | None = None,
                          start: dt.date = dt.date(2024, 1, 1), end: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
     """Backfill: recompute the mart for [start, end] and overwrite exactly
-    that range of the year-partitioned mart at ``path``, rewriting only the years the
-    range covers.  Without ``path``, a new folder is laid out first."""
+    that range of the mart stored by years at ``path``, rewriting only the years the
+    range covers.  Without ``path``, the stored mart is copied to a new folder first."""
     target = path or scratch_path(spark, "mart_backfill")
     if path is None:
-        write_clustered(read_mart(spark, data_dir), target)
-    return overwrite_range_partitioned(target, _rebuilt_mart(spark, data_dir), start, end).select(*MART_OUTPUT)
+        store_by_year(read_mart(spark, data_dir), target)
+    return overwrite_range_by_year(target, _rebuilt_mart(spark, data_dir), start, end)

@@ -16,7 +16,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from incimart.sources.csv_records import read_csv_records
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
@@ -53,21 +55,19 @@ def read_csv_text(spark: SparkSession, path: str | Sequence[str], encoding: str
                   multiline: bool = False, lower_headers: bool = False) -> DataFrame:
     """Read a CSV feed with a header line as all-text columns.
 
-    ``multiline`` allows quoted fields with line breaks; it makes each file a
-    single read task, so large feeds should arrive as many files.  All files need
-    the same header: one with other columns, or in another order, fails the read.
+    ``multiline`` allows quoted fields with line breaks.  Such files are read by many
+    tasks if they are UTF-8, otherwise by one task each.  All files need the same
+    header: one with other columns, or in another order, fails the read.
     """
-    df = (spark.read
-          .option("header", True)
-          .option("enforceSchema", False)
-          .option("inferSchema", False)
-          .option("encoding", encoding)
-          .option("multiLine", multiline)
-          .option("escape", '"')
-          .option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False)
-          .option("mode", "PERMISSIVE")
-          .csv(path))
+    options = {"escape": '"', "multiLine": str(multiline).lower(), "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
+    reader = spark.read.options(**options).option("encoding", encoding)
+    header = reader.csv(path).first() if multiline and encoding == UTF8 else None
+    df = reader.option("header", True).option("enforceSchema", False).csv(path)
+    if header is not None:
+        schema = StructType([StructField(c, StringType()) for c in df.columns])
+        records = read_csv_records(spark, path, [c or "" for c in header])
+        df = records.select(F.from_csv("text", schema.toDDL(), options).alias("row")).select("row.*")
     return empty_to_null(normalize_headers(df, lower=lower_headers))
 
 

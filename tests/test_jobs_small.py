@@ -13,6 +13,7 @@ from incimart.operators.constraints import LoadRejected
 from incimart.operators.keys import surrogate_key
 from incimart.plans import accidents, crimes, jobs, maintenance, mart, reports
 from incimart.sources import csv_io
+from incimart.sources.parts import current_parts
 
 CATALOG_ROWS = [(14, "Jalisco"), (15, "México"), (19, "Nuevo León")]
 
@@ -198,7 +199,7 @@ def test_insert_rows_continues_ids(spark):
     base = spark.createDataFrame([r[:5] for r in MART_ROWS], "fecha date, estado string, total_delitos int, total_accidentes int, total_emergencias int")
     maintenance.load_mart_table(base, path)
     more = spark.createDataFrame([("2024-01-03", "C", 1, 1)], "fecha string, estado string, total_delitos int, total_accidentes int")
-    out = maintenance.insert_rows(more, path, fresh("staged"))
+    out = maintenance.insert_rows(more, path)
     assert sorted(r.id for r in out.collect()) == [1, 2, 3, 4]
     assert out.where("id = 4").first().asDict() == {"id": 4, "fecha": dt.date(2024, 1, 3), "estado": "C",
                                                      "total_delitos": 1, "total_accidentes": 1, "total_emergencias": 0}
@@ -219,27 +220,28 @@ def test_partitioned_upsert_touches_only_batch_years(spark):
     path = fresh("by_year")
     stored = stored_mart(spark).union(spark.createDataFrame([(2, dt.date(2023, 5, 5), "Q", 1, 1, 2)],
                                                             stored_mart(spark).schema))
-    maintenance.write_clustered(stored, path)
-    files_2023_before = set(os.listdir(os.path.join(path, "anio=2023")))
-    files_2024_before = {f for f in os.listdir(os.path.join(path, "anio=2024"))}
+    maintenance.store_by_year(stored, path)
+    before = current_parts(spark, path)
     batch = spark.createDataFrame([("2024-07-01", "A", 4, 4, 8), ("2024-07-03", "C", 1, 1, 2)],
                                   "fecha string, estado string, total_delitos long, total_accidentes long, total_emergencias long")
     expected = sorted(tuple(r) for r in maintenance.merge_mart(stored, batch).collect())
-    out = maintenance.upsert_partitioned(path, batch).select(*maintenance.MART_OUTPUT)
-    assert sorted(tuple(r) for r in out.collect()) == expected
-    again = maintenance.upsert_partitioned(path, batch).select(*maintenance.MART_OUTPUT)
-    assert sorted(tuple(r) for r in again.collect()) == expected
-    assert {f for f in os.listdir(os.path.join(path, "anio=2024"))} != files_2024_before
-    assert set(os.listdir(os.path.join(path, "anio=2023"))) == files_2023_before
+    earlier = maintenance.read_by_year(spark, path)
+    unchanged = sorted(tuple(r) for r in earlier.collect())
+    assert sorted(tuple(r) for r in maintenance.upsert_by_year(path, batch).collect()) == expected
+    after = current_parts(spark, path)
+    assert after["2023"] == before["2023"] and after["2024"] != before["2024"]
+    assert sorted(tuple(r) for r in maintenance.upsert_by_year(path, batch).collect()) == expected
+    # A read that began before the merge still sees the old rows.
+    assert sorted(tuple(r) for r in earlier.collect()) == unchanged
 
 
 def test_partitioned_backfill_can_empty_a_year(spark):
     path = fresh("by_year")
     stored = stored_mart(spark).where("fecha >= '2024-07-01'")
-    maintenance.write_clustered(stored.union(spark.createDataFrame(
+    maintenance.store_by_year(stored.union(spark.createDataFrame(
         [(9, dt.date(2023, 5, 5), "Q", 1, 1, 2)], stored.schema)), path)
     rebuilt = spark.createDataFrame([], "fecha string, estado string, total_delitos long, total_accidentes long, total_emergencias long")
-    out = maintenance.overwrite_range_partitioned(path, rebuilt, dt.date(2023, 1, 1), dt.date(2023, 12, 31))
+    out = maintenance.overwrite_range_by_year(path, rebuilt, dt.date(2023, 1, 1), dt.date(2023, 12, 31))
     assert sorted(r.id for r in out.collect()) == [1, 3, 5]
 
 
