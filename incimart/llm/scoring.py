@@ -35,6 +35,8 @@ from incimart.sources.tables import read_table
 PLACE_BYTES = 16 << 20
 # Text bytes in a block.
 BLOCK_TEXT_BYTES = 12 << 20
+# Text bytes that are counted or scored at once.
+COUNT_BYTES = 4 << 20
 PAIR_BITS = 40
 EM_ROUNDS = 30
 # Held-out estimates are grouped by logarithms in steps of an eighth of a power of two.
@@ -49,7 +51,7 @@ TEXTS, WORDS, PAIRS, TOTALS = range(4)
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token hashes of all texts and the index of each text's first one."""
     parts, counts = [], []
-    for a, b in blocks(texts):
+    for a, b in blocks(texts, COUNT_BYTES):
         data, offsets = utf8_bytes(texts.slice(a, b - a))
         data = LOWER[data]
         words = runs(~SPACE[data], offsets)

@@ -32,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPLIT_ROWS = 500
 # Text bytes whose distinct words are encoded together.
 WORD_BLOCK_BYTES = 6 << 20
+# Bytes of ids that are decoded at once.
+ID_BLOCK_BYTES = 4 << 20
 END = -1
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -169,7 +171,7 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {i: t for t, i in ranks.items()}.__getitem__
         for batch in batches:
-            for a, b in blocks(batch):
+            for a, b in blocks(batch, ID_BLOCK_BYTES):
                 texts = (np.frombuffer(x.as_py() or b"", "<u4").tolist() for x in batch.slice(a, b - a))
                 yield pa.array([b"".join(map(token, ids)) for ids in texts], pa.binary())
 
