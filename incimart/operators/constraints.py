@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incimart.operators.relational import fixed_rows
+from incimart.session import materialize
 
 
 class LoadRejected(ValueError):
@@ -46,6 +47,14 @@ def constraint_report(df: DataFrame, not_null: Sequence[str], primary_key: str |
     return fixed_rows(long, "regla", rules, "violaciones")
 
 
+def stored_keys(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The keys of ``new`` that ``stored`` already has.  The new keys go to the stored table,
+    not the other way round: its rows are not moved while Spark can broadcast them, and
+    beyond that only its key column is."""
+    added = materialize(new.select(key).distinct(), "constraints/new_keys")
+    return stored.select(key).join(added, key, "left_semi").distinct()
+
+
 def apply_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Add columns missing from ``df`` with their default value.  Columns that
     are present keep their values, explicit nulls included (a null is not

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incimart.operators.constraints import apply_defaults, assert_constraints, constraint_report
+from incimart.operators.constraints import LoadRejected, apply_defaults, assert_constraints, constraint_report, stored_keys
 from incimart.operators.keys import surrogate_key
 from incimart.session import materialize, scratch_path
 from incimart.sources.csv_io import read_csv_typed, write_csv
@@ -87,6 +87,19 @@ def insert_rows(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def append_numbered_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Append rows that bring their ids to the typed mart table at ``path``.  An id that is
+    stored already, or comes twice, refuses the whole load."""
+    spark = rows.sparkSession
+    new = materialize(apply_defaults(rows, COUNT_DEFAULTS).select(F.col("id").cast("bigint").alias("id"), *[F.col(c).cast(t).alias(c) for c, t in MART_TYPES.items()]),
+                      "mart_load/numbered")
+    assert_constraints(constraint_report(new, MART_OUTPUT, "id", {"estado": 100}))
+    if taken := stored_keys(new, spark.read.parquet(path), "id").count():
+        raise LoadRejected({"primary_key_id": taken})
+    new.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def mart_table_load(spark: SparkSession, data_dir: str, path: str | None = None,
                     table: str = MART_TABLE) -> DataFrame:
     """Reload the stored mart's rows (ids regenerated) and recreate the typed
