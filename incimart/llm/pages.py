@@ -38,6 +38,7 @@ LABELLED_BLOCKS = (
     (70, 0.0, 9, 0.0, 50, 0.0, 0, 0, 1), (50, 0.1, 70, 0.0, 40, 0.0, 0, 0, 1), (40, 0.0, 50, 0.1, 6, 0.8, 0, 0, 1),
     (130, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (25, 0.0, 60, 0.0, 80, 0.0, 0, 0, 1), (9, 0.0, 4, 1.0, 70, 0.0, 0, 0, 1),
     (12, 0.0, 60, 0.0, 45, 0.0, 0, 0, 1), (35, 0.05, 20, 0.0, 33, 0.0, 0, 0, 1),
+    (3, 0.0, 60, 0.0, 80, 0.0, 0, 0, 1), (5, 0.0, 45, 0.0, 50, 0.05, 0, 0, 1), (2, 0.0, 90, 0.0, 35, 0.0, 0, 0, 1), (6, 0.0, 38, 0.1, 120, 0.0, 0, 0, 1),
     (42, 0.0, 1, 1.0, 1, 1.0, 0, 0, 1), (90, 0.0, 2, 1.0, 60, 0.0, 0, 0, 1), (38, 0.1, 3, 1.0, 0, 0.0, 0, 0, 1), (200, 0.0, 5, 0.9, 4, 1.0, 0, 0, 1),
     # menus, link lists and short notes outside articles
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0), (2, 1.0, 3, 1.0, 4, 1.0, 0, 0, 0), (3, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0),
@@ -53,11 +54,15 @@ LABELLED_BLOCKS = (
 )
 
 # Elements whose text is never shown as running text.
-HIDDEN = frozenset("head script style noscript template svg math iframe object select option textarea button title".split())
+HIDDEN = frozenset("head script style noscript template svg annotation annotation-xml iframe object select option textarea button title".split())
 # Elements that can stand in a head; any other one ends it, as its end tag may be left out.
 HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
+# Elements that hold text themselves.  Names such as share-price or search-algorithms tell of
+# their subject, so only names made of side words alone mark them.
+TEXT_TAGS = frozenset("p section li dt dd td th blockquote figure figcaption pre table".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that a new one of the same name ends.
 SELF_ENDING = frozenset("p li dt dd tr td th".split())
 SIDE_TAGS = frozenset("nav aside form menu dialog footer header".split())
@@ -78,11 +83,20 @@ for _name in FEATURES:
     _BLOCK.add(_name, DoubleType())
 
 
-def _name_words(attrs) -> tuple[set[str], set[str]]:
-    """Words in class, id and role, and those of them that can mark a side part."""
-    names = [{*"".join(c if c.isalpha() else " " for c in name).split()}
+def _name_words(tag: str, attrs, article: bool) -> tuple[set[str], set[str]]:
+    """Words in class, id and role, and those of them that mark a side part."""
+    names = [(key, {*"".join(c if c.isalpha() else " " for c in name).split()})
              for key, value in attrs if key in ("class", "id", "role") and value for name in value.lower().split()]
-    return set().union(*names), set().union(*(n & SIDE_WORDS for n in names if not n & STATE_WORDS))
+    marks = set()
+    for key, words in names:
+        side = words & SIDE_WORDS
+        if words & STATE_WORDS or tag in HEADINGS or tag in TEXT_TAGS and side != words:
+            continue
+        # Ids of sections often come from their headings; only those of reader comments count.
+        if tag != "section" or key != "id" or side <= REPLY_WORDS:
+            # The header of an article holds its headline.
+            marks |= side - {"header"} if article else side
+    return set().union(*(words for _, words in names)), marks
 
 
 class _Blocks(HTMLParser):
@@ -101,18 +115,20 @@ class _Blocks(HTMLParser):
         self.seen_article = False
         self.parts: list[str] = []
         self.links = self.link_words = 0
+        self.formulas = 0  # A formula and all elements in it belong to the sentence around it.
 
     def handle_starttag(self, tag, attrs):
         if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_TAGS:
             self._close("head")
-        if tag not in INLINE:
+        if tag not in INLINE and not self.formulas:
             self.end_block()
+        self.formulas += tag == "math"
         if tag in VOID:
             return
         if tag in SELF_ENDING:
             self._close(tag, within=("ul", "ol", "dl", "table", "tr", "div", "article", "section"))
         _, article, side, hidden = self.open[-1]
-        names, side_names = _name_words(attrs) if attrs else ((), ())
+        names, side_names = _name_words(tag, attrs, article) if attrs else ((), ())
         is_article = tag in MAIN_WORDS or tag in ("div", "section") and any(k in ("id", "role") and v and v.lower() in MAIN_WORDS for k, v in attrs)
         inside = (is_article or bool(side_names)) and any(x[0] == "article" for x in self.open)
         if is_article and not inside:
@@ -130,7 +146,9 @@ class _Blocks(HTMLParser):
         self.links += tag == "a"
 
     def handle_endtag(self, tag):
-        if tag not in INLINE:
+        if tag == "math":
+            self.formulas = 0
+        elif tag not in INLINE and not self.formulas:
             self.end_block()
         self._close(tag)
 

@@ -38,6 +38,23 @@ def test_names_of_wrappers_do_not_hide_the_article(spark):
     assert _texts(spark, pages) == ["Title Text."] * 4 + [long.strip(), "", "Title Text. Title Text."]
 
 
+def test_articles_keep_parts_named_after_their_subject(spark):
+    long = "Sentences of some length make up most of this made-up page, and each of them says a little about nothing much at all. " * 2
+    formula = "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p>"
+    side = ("<section id=comments><p>Nice.</p></section><p class=ad>Buy</p><div class='social-share'>Tell others</div><nav><a href=x>Next</a></nav>"
+            "<div class=related-posts><a href=y>More</a></div>")
+    pages = [f"<main><section id=search-algorithms><h2 id=search>Search</h2><p>Text.</p></section>{side}</main>",
+             f"<article><header class=entry-header><h1>Title</h1></header><h2 id=related-work>Related work</h2><p class=share-price>It rose.</p>{side}</article>",
+             f"<article><div class=post-header><h1>Title</h1></div>{formula}{side}</article>",
+             f"<body><nav><a href=x>Home</a></nav><p>{long}</p><p>He said no.</p><p>{long}</p><footer>Contact us</footer>",
+             f"<section id=search-engines><p>{long}</p></section>"]
+    assert _texts(spark, pages) == ["Search Text.", "Title Related work It rose.", "Title So x=2 holds.", f"{long}He said no. {long.strip()}", long.strip()]
+
+
+def test_empty_table(spark):
+    assert with_main_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
 def test_head_without_end_tag(spark):
     head, text = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style>\n", "<article><p>First.<p>Second.</article>"
     assert _texts(spark, [f"{head}<body>{text}", head + text, f"{head}Loose words {text}</body>", f"{head}</head><body>{text}"]) == ["First. Second."] * 4
