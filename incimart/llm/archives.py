@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from incimart.session import materialize
 
@@ -35,10 +36,11 @@ _ADDRESS_START = re.compile(rb"^[A-Za-z][A-Za-z0-9+.-]*:", re.M)
 _IP = re.compile(rb"[0-9A-Fa-f.:]+|-")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 CRLF = "\r\n"
+ZIP_LEVEL = 4
 
 _ARC_SCHEMA = ("file string, offset long, url string, ip string, date string, content_type string, "
                "http_header binary, payload binary")
-_WARC_SCHEMA = ("record_id string, record_type string, date string, url string, refers_to string, payload_digest string, "
+_WARC_SCHEMA = ("record_id string, record_type string, date string, ip string, url string, refers_to string, payload_digest string, "
                 "http_header binary, payload binary")
 
 
@@ -112,7 +114,7 @@ def warc_records(data: bytes) -> Iterator[dict]:
         length = int(head["content-length"])
         http, payload = _split_http(head.get("warc-target-uri", "").encode(), data[end + 4:end + 4 + length])
         yield {"record_id": head["warc-record-id"], "record_type": head["warc-type"], "date": head["warc-date"],
-               "url": head.get("warc-target-uri"), "refers_to": head.get("warc-refers-to"),
+               "ip": head.get("warc-ip-address"), "url": head.get("warc-target-uri"), "refers_to": head.get("warc-refers-to"),
                "payload_digest": head.get("warc-payload-digest"), "http_header": http, "payload": payload}
         at = end + 4 + length + 4
 
@@ -168,11 +170,12 @@ def as_warc(records: DataFrame, order: Column | None = None) -> DataFrame:
     name = F.sha1(F.concat_ws("|", "file", "offset"))
     uuid = F.concat_ws("-", F.substring(name, 1, 8), F.substring(name, 9, 4), F.concat(F.lit("5"), F.substring(name, 14, 3)),
                        F.concat(F.lit("8"), F.substring(name, 18, 3)), F.substring(name, 21, 12))
-    day = F.regexp_replace("date", r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
+    # Parts that a short date lacks are zero.
+    day = F.regexp_replace(F.rpad(F.substring("date", 1, 14), 14, "0"), r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
     kind = (F.when(F.col("url").startswith("filedesc://"), "warcinfo").when(F.octet_length("http_header") > 0, "response")
             .otherwise("resource"))
     rows = records.select(F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">")).alias("record_id"), kind.alias("record_type"), day.alias("date"),
-                          "url", "content_type", F.sha1("payload").alias("digest"), order.alias("order"), "http_header", "payload")
+                          F.when(F.col("ip").rlike("[1-9A-Fa-f]"), F.col("ip")).alias("ip"), "url", "content_type", F.sha1("payload").alias("digest"), order.alias("order"), "http_header", "payload")
     large = (F.octet_length("payload") >= REVISIT_BYTES) & (F.col("record_type") == "response")
     keepers = (rows.where(large).groupBy("digest")
                .agg(F.max(F.struct("order", "record_id")).alias("keeper"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -180,24 +183,41 @@ def as_warc(records: DataFrame, order: Column | None = None) -> DataFrame:
     # Stored first: if few payloads are shared, the records need no shuffle to meet them.
     joined = rows.join(materialize(keepers, "archives/keepers"), large & (F.col("digest") == F.col("shared")), "left")
     revisit = F.coalesce(~F.col("order").eqNullSafe(F.col("keeper.order")), F.lit(False)) & F.col("shared").isNotNull()
-    return joined.select("record_id", F.when(revisit, "revisit").otherwise(F.col("record_type")).alias("record_type"), "date", "url",
+    return joined.select("record_id", F.when(revisit, "revisit").otherwise(F.col("record_type")).alias("record_type"), "date", "ip", "url",
                          "content_type", F.when(revisit, F.col("keeper.record_id")).alias("refers_to"),
                          F.concat(F.lit("sha1:"), "digest").alias("payload_digest"), "http_header",
                          F.when(~revisit, F.col("payload")).alias("payload"))
 
 
+@F.arrow_udf(BinaryType())
+def _zipped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each record as a gzip member of its own, without its last byte, which is always zero."""
+    import zlib
+
+    def member(data: bytes) -> bytes:
+        pack = zlib.compressobj(ZIP_LEVEL, zlib.DEFLATED, 31)
+        return pack.compress(data) + pack.flush()
+
+    for batch in batches:
+        found = [member(r.as_py()) for r in batch]
+        # The last byte belongs to the length; after a record of 16 MB or more, an empty member gives the zero.
+        yield pa.array([(m if m[-1] == 0 else m + member(b""))[:-1] for m in found], pa.binary())
+
+
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write WARC records as gzipped files, one for each partition."""
+    """Write WARC records as gzipped files, one for each partition.  Every record is a gzip
+    member of its own, so readers can start at any record."""
     block = F.concat("http_header", F.coalesce("payload", F.lit(b"")))
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value)
     kind = F.when(F.octet_length("http_header") > 0, "application/http; msgtype=response").otherwise(F.col("content_type"))
     head = F.concat_ws(CRLF, F.lit("WARC/1.0"), field("WARC-Type", F.col("record_type")), field("WARC-Record-ID", F.col("record_id")),
-                       field("WARC-Date", F.col("date")), field("WARC-Target-URI", F.col("url")),
+                       field("WARC-Date", F.col("date")), field("WARC-IP-Address", F.col("ip")), field("WARC-Target-URI", F.col("url")),
                        field("WARC-Refers-To", F.col("refers_to")), F.when(F.col("refers_to").isNotNull(), field("WARC-Profile", F.lit(REVISIT_PROFILE))),
                        field("WARC-Payload-Digest", F.col("payload_digest")), field("Content-Type", kind),
                        field("Content-Length", F.octet_length(block).cast("string")), F.lit(""), F.lit(""))
-    # The writer puts the two line ends after each record that the format asks for.
-    records.select(F.concat(head.cast("binary"), block).cast("string").alias("value")).write.text(path, compression="gzip", lineSep=CRLF * 2)
+    record = F.concat(head.cast("binary"), block, F.lit(CRLF * 2).cast("binary"))
+    # The text writer puts a separator after each value, which is here the member's last byte.
+    records.select(_zipped.asNondeterministic()(record).cast("string").alias("value")).write.text(path, lineSep="\0")
 
 
 def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, order: Column | None = None) -> DataFrame:

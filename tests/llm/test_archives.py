@@ -5,6 +5,8 @@ All archives in this file are made up for the tests.
 
 from __future__ import annotations
 
+import zlib
+
 import pytest
 
 from incimart.llm.archives import arc_records, convert_archives, read_warc
@@ -43,3 +45,32 @@ def test_conversion_goes_on_after_a_damaged_header(spark, tmp_path):
     skipped = convert_archives(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
     assert {r.url for r in read_warc(spark, str(tmp_path / "warc")).collect()} == {"filedesc://x.arc", "http://a/1", "http://a/2"}
     assert [(r.offset, r.length) for r in skipped.collect()] == [(data.index(damaged.encode()), len(damaged))]
+
+
+def test_each_record_is_a_gzip_member_with_all_fields(spark, tmp_path):
+    big = "0123456789abcdef" * (17 << 16)  # over 16 MB
+    records = [_record("http://a/1", "one", 1), _record("http://a/2", "zwei ä", 1, length=7).replace("20010203040506", "200102030405"), _record("http://a/3", big, 1)]
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc/x.arc").write_bytes(_archive(1, *records))
+    convert_archives(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
+    found = []
+    for file in (tmp_path / "warc").glob("part-*"):
+        data = file.read_bytes()
+        while data:
+            member = zlib.decompressobj(31)
+            found.append(member.decompress(data))
+            assert member.eof
+            data = member.unused_data
+    found = [m for m in found if m]
+    assert len(found) == 4 and all(m.startswith(b"WARC/1.0\r\n") and m.endswith(b"\r\n\r\n") for m in found)
+    second = next(m for m in found if b"http://a/2" in m)
+    assert b"WARC-Date: 2001-02-03T04:05:00Z\r\n" in second and b"WARC-IP-Address: 192.0.2.1\r\n" in second
+    got = {r.url: bytes(r.payload) for r in read_warc(spark, str(tmp_path / "warc")).collect()}
+    assert got["http://a/3"] == big.encode() and got["http://a/2"] == "zwei ä".encode()
+
+
+def test_empty_archive(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc/x.arc").write_bytes(b"")
+    assert convert_archives(spark, str(tmp_path / "arc"), str(tmp_path / "warc")).count() == 0
+    assert read_warc(spark, str(tmp_path / "warc")).count() == 0
