@@ -56,6 +56,38 @@ def emergency_incident_log(spark: SparkSession, data_dir: str, path: str | None
     return spark.read.parquet(target)
 
 
+DRILLDOWN = ("estado", "fuente", "anio", "mes")
+
+
+def drilldown_cube(log: DataFrame) -> DataFrame:
+    """Incidents, busiest day and busiest hour for each of twelve levels of detail: all
+    states or each, both kinds or each, and all time, each year or each month.
+
+    Incidents are first counted by state, kind, day and hour, and only these counts are
+    repeated for the levels."""
+    counts = (log.groupBy("estado", "fuente", "fecha", F.hour("momento").alias("hora")).agg(F.count(F.lit(1)).alias("n"))
+              .withColumns({"anio": F.year("fecha"), "mes": F.month("fecha")}))
+    levels = [(state, kind, *time) for state in (0, 1) for kind in (0, 1) for time in ((0, 0), (1, 0), (1, 1))]
+    keys = F.array(*[F.struct(*[(F.col(c) if shown else F.lit(None)).alias(c) for c, shown in zip(DRILLDOWN, level)]) for level in levels])
+    groups = counts.select(F.explode(keys).alias("group"), "fecha", "hora", "n")
+    days = (groups.groupBy("group", "fecha").agg(F.sum("n").alias("n")).groupBy("group")
+            .agg(F.sum("n").alias("emergencias"), F.count(F.lit(1)).alias("dias"), F.max(F.struct("n", (-F.unix_date("fecha")).alias("earlier"), "fecha")).alias("day")))
+    hours = (groups.where("hora IS NOT NULL").groupBy("group", "hora").agg(F.sum("n").alias("n")).groupBy("group")
+             .agg(F.max(F.struct("n", (-F.col("hora")).alias("earlier"), "hora")).alias("hour")))
+    # A struct of nulls equals itself, so the groups can be joined as they are.
+    return (days.join(hours, "group", "left")
+            .select("group.*", "emergencias", "dias", F.col("day.fecha").alias("dia_pico"), F.col("day.n").alias("emergencias_dia_pico"),
+                    F.col("hour.hora").alias("hora_pico")))
+
+
+def emergency_drilldown_cube(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The drill-down levels as a table for BI tools, written to ``path`` in place of the previous one."""
+    target = path or scratch_path(spark, "drilldown_cube")
+    log = incident_log(read_crimes(spark, data_dir), read_accidents(spark, data_dir), read_catalog(spark, data_dir))
+    drilldown_cube(log).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def busiest_windows(log: DataFrame, minutes: int = 60) -> DataFrame:
     """Per state, the window of ``minutes`` from one of its incidents on that holds
     the most incidents; the earliest of equal ones.

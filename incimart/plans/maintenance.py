@@ -17,15 +17,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from incimart.functions.names import resolve_names
 from incimart.operators.constraints import LoadRejected, apply_defaults, assert_constraints, constraint_report, stored_keys
 from incimart.operators.keys import surrogate_key
 from incimart.session import materialize, scratch_path
 from incimart.sources.csv_io import read_csv_typed, write_csv
 from incimart.sources.parts import PART, create_parts, current_parts, read_parts, replace_parts
-from incimart.sources.tables import MART_SCHEMA, read_mart
+from incimart.sources.tables import MART_SCHEMA, read_catalog, read_mart
 
 MART_TYPES = {"fecha": "date", "estado": "string", "total_delitos": "int",
               "total_accidentes": "int", "total_emergencias": "int"}
@@ -303,3 +304,36 @@ def mart_range_overwrite(spark: SparkSession, data_dir: str, path: str | None =
     if path is None:
         store_by_year(read_mart(spark, data_dir), target)
     return overwrite_range_by_year(target, _rebuilt_mart(spark, data_dir), start, end)
+
+
+# --------------------------------------------------------------------------
+# Repair
+# --------------------------------------------------------------------------
+
+def repair_mart(mart: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every row of ``mart`` with its right values and its fate.
+
+    ``destino`` is ``queda``, ``duplicada`` (a later load has the day and state) or
+    ``cuarentena`` (no catalog state has the name).  The columns ``antes`` hold the row as it
+    was.  Names differ from the catalog's only in case, accents and spaces; counts of
+    repeated keys are not added up, as they are loads of the same day."""
+    names = resolve_names(mart, "estado", catalog)
+    known = mart.select(F.struct(*MART_OUTPUT).alias("antes"), *MART_OUTPUT).join(names, "estado", "left")
+    latest = Window.partitionBy("fecha", "estado_catalogo").orderBy(F.desc("id"))
+    fate = (F.when(F.col("estado_catalogo").isNull(), "cuarentena").when(F.row_number().over(latest) > 1, "duplicada").otherwise("queda"))
+    return known.select("id", "fecha", F.col("estado_catalogo").alias("estado"), "total_delitos", "total_accidentes",
+                        (F.col("total_delitos").cast("bigint") + F.col("total_accidentes")).alias("total_emergencias"), "antes", fate.alias("destino"))
+
+
+def emergency_mart_repair(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One row for each day and catalog state, with true totals.  ``path`` gets the repaired
+    mart (``mart``), the rows without a state (``cuarentena``) and every row that was
+    changed or removed as it was before (``cambios``)."""
+    target = path or scratch_path(spark, "mart_repaired")
+    rows = materialize(repair_mart(read_mart(spark, data_dir), read_catalog(spark, data_dir)), "mart_repair/rows")
+    now = F.struct(*[F.col(c).cast("int").alias(c) if c == "total_emergencias" else F.col(c) for c in MART_OUTPUT])
+    rows.where("destino = 'cuarentena'").select("antes.*").write.mode("overwrite").parquet(f"{target}/cuarentena")
+    (rows.where((F.col("destino") == "duplicada") | (F.col("destino") == "queda") & ~now.eqNullSafe(F.col("antes")))
+     .select("destino", "antes.*").write.mode("overwrite").parquet(f"{target}/cambios"))
+    rows.where("destino = 'queda'").drop("antes", "destino").write.mode("overwrite").parquet(f"{target}/mart")
+    return spark.read.parquet(f"{target}/mart")
