@@ -18,6 +18,7 @@ end of a record reaches to the next header line.
 from __future__ import annotations
 
 import gzip
+import io
 import re
 from collections.abc import Callable, Iterator
 
@@ -124,7 +125,8 @@ def _read(spark: SparkSession, path: str, records: Callable[[bytes], Iterator[di
         for batch in batches:
             for file, content in zip(batch["path"], batch["content"]):
                 data = content.as_py()
-                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+                # Not gzip.decompress: it copies what is left of the file for every member.
+                data = gzip.GzipFile(fileobj=io.BytesIO(data)).read() if data[:2] == b"\x1f\x8b" else data
                 rows, size = [], 0
                 for record in records(data):
                     rows.append({"file": file.as_py()} | record)
