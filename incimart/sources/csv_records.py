@@ -68,7 +68,7 @@ def _cutter(open_splits: set[tuple[int, int]], header: list[str], pieces: bool)
                 if at_header and last > first:
                     import csv
                     if next(csv.reader([found[first].as_py().lstrip("﻿").rstrip("\r")]), []) != header:
-                        raise ValueError(f"a file's header differs from {header}")
+                        raise ValueError(f"CSV header does not conform to that of the other files: {header}")
                     first, at_header = first + 1, False
                 if not pieces and last > first:
                     yield rows(*split, 0, found.slice(first, last - first))

@@ -55,7 +55,7 @@ def test_short_rows_blank_lines_and_empty_files(spark, tmp_path):
 def test_other_header_and_odd_quotes_fail(spark, tmp_path):
     for name, text in {"a": "x,y\n1,2\n", "b": "y,x\n1,2\n", "c": 'x,y\n1,"2\n'}.items():
         (tmp_path / f"{name}.csv").write_text(text)
-    with pytest.raises(Exception, match="header differs"):
+    with pytest.raises(Exception, match="header does not conform"):
         read_csv_text(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")], multiline=True).collect()
     with pytest.raises(ValueError, match="odd number of quotes"):
         read_csv_text(spark, str(tmp_path / "c.csv"), multiline=True)
