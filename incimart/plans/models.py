@@ -38,6 +38,7 @@ from incimart.functions.names import resolve_names
 from incimart.plans.accidents import usable_accidents
 from incimart.plans.cases import valid_location
 from incimart.plans.crimes import latest_versions
+from incimart.session import materialize
 from incimart.sources.tables import read_accidents, read_case_files, read_catalog, read_crimes, read_mart
 
 SEED = 7
@@ -68,13 +69,13 @@ def accident_features(accidents: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def fatality_pipeline(categories: list[str], numeric: list[str]) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in categories]
+    indexer = StringIndexer(inputCols=categories, outputCols=[f"{c}_i" for c in categories], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in categories],
                             outputCols=[f"{c}_v" for c in categories], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in categories] + numeric, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="fatal", weightCol="peso",
                             maxIter=50, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def train_and_score_fatality(features: DataFrame, train_year: int = 2023, score_year: int = 2024) -> DataFrame:
@@ -187,7 +188,8 @@ def crime_type_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = text_training_rows(latest_versions(read_crimes(spark, data_dir), columns=("delito", "descripcion"),
                                               singles_pass_through=True))
-    rows = rows.withColumn("en_prueba", held_out(rows))
+    # Stored, because every training step reads them.
+    rows = materialize(rows.withColumn("en_prueba", held_out(rows)), "models/narratives")
     train = rows.where(~F.col("en_prueba") & F.col("tipo").isNotNull())
     # Only training rows need a label, so reports without a type are scored too.
     types = StringIndexer(inputCol="tipo", outputCol="label").fit(train)
