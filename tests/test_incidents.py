@@ -6,12 +6,15 @@ import datetime as dt
 import math
 import random
 import tempfile
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from incimart.plans import incidents, maintenance, mart
+from incimart.functions.cleaning import parse_flexible_date
+from incimart.plans import accidents, incidents, maintenance, mart
+from incimart.plans.crimes import conformed_reports
 from incimart.sources.csv_io import read_csv_text
+from incimart.sources.tables import read_accidents, read_case_files, read_catalog, read_table
 
 
 def test_busiest_window_crosses_midnight_and_ties_go_to_the_earliest(spark):
@@ -62,14 +65,49 @@ def test_second_append_adds_nothing(spark, tiny):
     assert len({r[0] for r in first}) == len(first)
 
 
-def test_reports_by_vehicle_borough_and_recent_day(spark, odd):
-    vehicles = incidents.accident_injury_rates_by_vehicle(spark, odd).collect()
-    assert [r.vehiculo for r in vehicles] == ["automovil", "camioneta", "motocicleta", "bicicleta"]
-    recent = incidents.crime_nowcast_recent_days(spark, odd).collect()
-    assert recent and all(r.vistos <= r.finales and (r.estimados is None or r.estimados >= r.vistos) for r in recent)
-    boroughs = incidents.case_file_vs_own_by_borough(spark, odd).collect()
-    assert len({(r.alcaldia, r.anio, r.mes) for r in boroughs}) == len(boroughs)
-    assert sum(r.propia for r in boroughs) > 0 and sum(r.externa for r in boroughs) > 0
+def _number(text):
+    text = (text or "").strip(" ")
+    return int(text) if text.isascii() and text.isdigit() else 0
+
+
+def test_casualties_by_vehicle_match_plain_counts(spark, odd):
+    people = accidents.DEAD_COLUMNS, accidents.INJURED_COLUMNS
+    rows = accidents.usable_accidents(read_accidents(spark, odd), read_catalog(spark, odd), keep=incidents.VEHICLES + people[0] + people[1]).collect()
+    want = []
+    for kind in incidents.VEHICLES:
+        involved = [r for r in rows if _number(r[kind]) > 0]
+        dead, injured = (sum(_number(r[c]) for r in involved for c in columns) for columns in people)
+        want.append((kind.lower(), len(involved), dead, injured, dead / len(involved), injured / len(involved)))
+    assert [tuple(r) for r in incidents.accident_injury_rates_by_vehicle(spark, odd).collect()] == want
+
+
+def test_nowcast_matches_plain_counts(spark, tiny):
+    cutoff, day = dt.date(2024, 10, 1), dt.timedelta(days=1)
+    reports = [(r.fecha, r.estado, r.primera.date()) for r in conformed_reports(spark, tiny, first_capture="primera").collect() if r.fecha and r.estado]
+    history = [(f, first) for f, _, first in reports if dt.date(2023, 9, 4) <= f < dt.date(2024, 9, 3) and first < cutoff]
+    recent = defaultdict(list)
+    for fecha, estado, first in reports:
+        if dt.date(2024, 9, 3) <= fecha < cutoff:
+            recent[fecha, estado].append(first < cutoff)
+    want = {}
+    for (fecha, estado), known in recent.items():
+        share = sum(first < f + (cutoff - fecha).days * day for f, first in history) / len(history)
+        want[fecha, estado] = (sum(known), pytest.approx(sum(known) / share) if share else None, len(known))
+    rows = incidents.crime_nowcast_recent_days(spark, tiny).collect()
+    assert len(rows) == len(want) > 0 and {(r.fecha, r.estado): tuple(r)[2:] for r in rows} == want
+
+
+def test_boroughs_match_plain_counts(spark, odd):
+    clean = lambda name: name and name.strip(" ").lower()
+    city, = [r.estado for r in read_catalog(spark, odd).collect() if r.code == 9]
+    of = {r.municipio: r.alcaldia for r in read_table(spark, odd, "capital_boroughs").collect()}
+    own = Counter((clean(of.get(r.municipio)), r.fecha.year, r.fecha.month)
+                  for r in conformed_reports(spark, odd, keep=("municipio",)).collect() if r.fecha and r.estado == city)
+    files = read_case_files(spark, odd).select("id_carpeta", "alcaldia_hecho", parse_flexible_date("fecha_hecho").alias("dia")).collect()
+    external = Counter((place, d.year, d.month) for _, place, d in {(r.id_carpeta, clean(r.alcaldia_hecho), r.dia) for r in files if r.dia})
+    want = {k: (own[k], external[k], own[k] / external[k] if external[k] else None) for k in own | external}
+    rows = incidents.case_file_vs_own_by_borough(spark, odd).collect()
+    assert len(rows) == len(want) and {tuple(r)[:3]: tuple(r)[3:] for r in rows} == want
 
 
 @pytest.mark.parametrize("multiline", [False, True])
