@@ -4,6 +4,9 @@ A byte goes if it lies in a ``LENGTH``-byte string that also starts in a documen
 with a smaller id.  To find these strings, the suffixes of all texts are sorted in
 buckets, one bucket at a time, as far as ``LENGTH`` bytes.
 
+Suffixes that tie on sixteen bytes are told apart by the ranks of a difference cover: a
+sample of places, ranked beforehand, of which any two suffixes reach a pair in a few steps.
+
 The bucket of a suffix follows from its smallest eight-byte string (by hash) within
 those bytes.  Neighbouring suffixes mostly share it, so they travel together as one
 piece of text instead of ``LENGTH`` bytes each.  Memory is bounded by the bucket size.
@@ -17,12 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from incimart.llm.packing import pack, unpack
-from incimart.llm.textbytes import blocks, factors, mix, runs, utf8_bytes
+from incimart.llm.textbytes import blocks, mix, repeated, runs, utf8_bytes
 from incimart.sources.tables import read_table
 
 LENGTH = 50
@@ -30,6 +34,13 @@ STEP = 8
 # Text bytes whose suffixes share a bucket, on average.
 BUCKET_BYTES = 3 << 19
 NO_ID = np.iinfo(np.int64).max
+# A difference cover: for any two places, some step below PERIOD leads both to places whose
+# remainders are in COVER.  PERIOD must not exceed the 2 * STEP bytes compared before.
+PERIOD = 13
+COVER = (0, 1, 3, 9)
+_COVERED = np.isin(np.arange(PERIOD), COVER)
+_STEPS = np.array([[next(k for k in range(PERIOD) if _COVERED[(a + k) % PERIOD] and _COVERED[(b + k) % PERIOD])
+                    for b in range(PERIOD)] for a in range(PERIOD)])
 
 
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -42,12 +53,13 @@ def _eight_bytes(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of suffixes with the same smallest string: first suffix, end, and that string's hash."""
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of suffixes with the same smallest string: first suffix, end, that string's
+    hash, and a number that equal pieces share."""
     n = len(data) - LENGTH + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    least = mix(_eight_bytes(data))
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+    hashes = least = mix(_eight_bytes(data))
     width = 1
     strings = LENGTH - STEP + 1
     while width * 2 <= strings:
@@ -60,25 +72,58 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     starts = np.flatnonzero(starts)
     inside = np.concatenate([[0], np.cumsum(whole)])
     ends = np.append(starts[1:], n)
-    return starts, starts + inside[ends] - inside[starts], least[starts]
+    ends = starts + inside[ends] - inside[starts]
+    alike = np.zeros(len(starts), np.uint64)
+    for place in (starts, (starts + ends + LENGTH - STEP) // 2, ends + LENGTH - 1 - STEP):
+        alike = mix(alike + hashes[place])
+    return starts, ends, least[starts], alike
+
+
+def _distinct(text: bytes, sizes: np.ndarray, ids: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different pieces, which of them each piece is, and the smallest id that each has."""
+    number: dict[bytes, int] = {}
+    ends = np.cumsum(sizes)
+    which = np.fromiter((number.setdefault(text[a:b], len(number)) for a, b in zip((ends - sizes).tolist(), ends.tolist())),
+                        np.int64, len(sizes))
+    least = np.full(len(number), NO_ID)
+    np.minimum.at(least, which, ids)
+    return list(number), which, least
+
+
+def _copies(text: np.ndarray, sizes: np.ndarray, ids: np.ndarray, alike: np.ndarray) -> np.ndarray:
+    """Which pieces another one with a smaller id equals."""
+    later = repeated(alike)
+    number = np.flatnonzero(later)
+    _, which, least = _distinct(text[np.repeat(later, sizes)].tobytes(), sizes[number], ids[number])
+    later[number] = ids[number] > least[which]
+    return later
+
+
+def _sent(bucket: int, text: bytes | None, *numbers: np.ndarray) -> pa.RecordBatch:
+    """Pieces of text for a bucket; without text, pieces already known to be repeats."""
+    return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([text], pa.binary()),
+                                       *(pa.array([pack(n)], pa.binary()) for n in numbers)],
+                                      names=["bucket", "text", "sizes", "places", "ids", "keys", "docs"])
 
 
 def _send(buckets: int):
+    """Cut texts into pieces for their buckets.  Of equal pieces in a batch only those with the
+    smallest id travel; the others are repeats, however many documents share a passage."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         zstd = pa.Codec("zstd", compression_level=5)
         for batch in batches:
             ids, keys = np.asarray(batch["id"]), np.asarray(batch["key"])
-            parts = []
+            parts, settled = [], []
             for a, b in blocks(batch["text"], 1 << 20):
                 data, offsets = utf8_bytes(batch["text"].slice(a, b - a))
-                starts, ends, least = _pieces(data, offsets)
+                starts, ends, least, alike = _pieces(data, offsets)
                 rows = np.searchsorted(offsets, starts, side="right") - 1
                 bucket = (least % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                parts.append((bucket[order], starts[order], (ends - starts + LENGTH - 1)[order], rows[order], offsets, data, a))
-            for bucket in range(buckets):
-                text, sizes, at, row = [], [], [], []
-                for of, starts, lengths, rows, offsets, data, a in parts:
+                parts.append((bucket[order], starts[order], (ends - starts + LENGTH - 1)[order], rows[order], alike[order], offsets, data, a))
+            for bucket in np.unique(np.concatenate([p[0] for p in parts])).tolist() if parts else ():
+                text, sizes, at, row, same = [], [], [], [], []
+                for of, starts, lengths, rows, alike, offsets, data, a in parts:
                     low, high = np.searchsorted(of, [bucket, bucket + 1])
                     if high > low:
                         s, n, r = starts[low:high], lengths[low:high], rows[low:high]
@@ -86,51 +131,121 @@ def _send(buckets: int):
                         sizes.append(n)
                         at.append(s - offsets[r])
                         row.append(r + a)
-                if text:
-                    text, sizes, at, row = map(np.concatenate, (text, sizes, at, row))
-                    own, which = np.unique(row, return_inverse=True)
-                    yield pa.RecordBatch.from_pydict(
-                        {"bucket": pa.array([bucket], pa.int32()), "text": [zstd.compress(text.tobytes(), asbytes=True)], "sizes": [pack(sizes)],
-                         "places": [pack(at)], "ids": [pack(ids[own])], "keys": [pack(keys[own])], "docs": [pack(which)]})
+                        same.append(alike[low:high])
+                text, sizes, at, row, same = map(np.concatenate, (text, sizes, at, row, same))
+                later = _copies(text, sizes, ids[row], same)
+                if later.any():
+                    settled.append((keys[row[later]], at[later], (at + sizes)[later]))
+                    text = text[np.repeat(~later, sizes)]
+                    sizes, at, row = sizes[~later], at[~later], row[~later]
+                own, which = np.unique(row, return_inverse=True)
+                yield _sent(bucket, zstd.compress(text.tobytes(), asbytes=True), sizes, at, ids[own], keys[own], which)
+            if settled:
+                # These need no search, so any bucket will do.
+                key, start, end = map(np.concatenate, zip(*settled))
+                yield _sent(int(keys[0]) % buckets, None, end - start, start, key[:0], key, key[:0])
 
     return send
 
 
+def _sorted_within(group: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """The order by group, then key.  Sorting (group, place) as one number is much faster
+    than a stable argsort."""
+    order = np.argsort(key)
+    return order[np.sort(group[order].astype(np.int64) << 32 | np.arange(len(order))) & 0xFFFFFFFF]
+
+
+def cover_ranks(words: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Ranks of the suffixes at the cover's places, as far as ``LENGTH`` bytes after the given ones.
+
+    The strings of one period are ranked first.  As a period later the cover has a place
+    again, pairs of ranks then give those of two and of four periods."""
+    near = np.zeros(len(words) + 1, np.int8)
+    near[suffixes] += 1
+    near[suffixes + LENGTH] -= 1
+    sample = np.flatnonzero(np.cumsum(near, dtype=np.int32)[:-1])
+    sample = sample[_COVERED[sample % PERIOD]]
+    dense = lambda values: np.unique(values, return_inverse=True)[1] + 1
+    ranks = dense(dense(words[sample]) << 32 | dense(words[sample + PERIOD - STEP]))
+    at = np.zeros(len(words), np.int64)
+    for later in (PERIOD, 2 * PERIOD):
+        at[sample] = ranks
+        ranks = dense(ranks << 32 | at[sample + later])
+    at[sample] = ranks
+    return at
+
+
+def _by_cover(ranks: np.ndarray, suffixes: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The order of suffixes by group, then by the ranks at the next place that the cover has after both.
+
+    All groups are split at once: into what comes before, with and after their middle
+    suffix, until none is left to split."""
+    order = np.arange(len(suffixes))
+    open_ = np.arange(len(suffixes))  # places in the order that belong to unsplit groups
+    while len(open_):
+        first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        size = np.diff(np.append(first, len(group)))
+        own = suffixes[order[open_]]
+        middle = np.repeat(own[first + size // 2], size)
+        step = _STEPS[own % PERIOD, middle % PERIOD]
+        side = np.sign(ranks[own + step] - ranks[middle + step]) + 1
+        part = np.repeat(np.arange(len(first)) * 3, size) + side
+        moved = np.sort(part << 32 | np.arange(len(part)))
+        order[open_] = order[open_][moved & 0xFFFFFFFF]
+        part = moved >> 32
+        again = (part % 3 != 1) & (np.bincount(part)[part] > 1)
+        open_, group = open_[again], part[again]
+    return order
+
+
 def equal_strings(data: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort suffixes by their first eight bytes, and those that tie by a 64-bit
-    fingerprint of the others up to ``LENGTH``.  Returns the order and where each
-    group of equal strings starts."""
-    bytes_at = _eight_bytes(data)
-    key = bytes_at[suffixes]
+    """Sort suffixes as far as ``LENGTH`` bytes: by sixteen bytes, and those that still tie by
+    the ranks of a difference cover.  Returns the order and where each group of equal
+    strings starts."""
+    words = _eight_bytes(np.append(data, np.zeros(2 * LENGTH, np.uint8)))
+    key = words[suffixes]
     order = np.argsort(key)
     key = key[order]
     new = np.append(True, key[1:] != key[:-1])
-    slots = np.flatnonzero(~(new & np.append(new[1:], True)))
-    group = np.cumsum(new, dtype=np.int32)[slots]
-    members = order[slots]
-    rest = np.zeros(len(slots), np.uint64)
-    at = suffixes[members]
-    for factor, offset in zip(factors(LENGTH // STEP, seed=3), [*range(STEP, LENGTH - STEP, STEP), LENGTH - STEP]):
-        rest = mix(rest + bytes_at[at + offset] * factor)
-    # The group goes into the fingerprint's place in the order: equal ones stay side by side.
-    again = np.argsort(rest)
-    # Sorting (group, place) as one number is much faster than a stable argsort.
-    place = np.sort(group[again].astype(np.int64) << 32 | np.arange(len(again))) & 0xFFFFFFFF
-    again = again[place]
-    rest, group = rest[again], group[again]
-    order[slots] = members[again]
-    new[slots[1:]] |= (rest[1:] != rest[:-1]) | (group[1:] != group[:-1])
+    tied = lambda: np.flatnonzero(~(new & np.append(new[1:], True)))
+
+    slots = tied()
+    group, members = np.cumsum(new, dtype=np.int32)[slots], order[slots]
+    key = words[suffixes[members] + STEP]
+    again = _sorted_within(group, key)
+    order[slots], key = members[again], key[again]
+    new[slots[1:]] |= key[1:] != key[:-1]
+
+    slots = tied()
+    if len(slots):
+        group, members = np.cumsum(new, dtype=np.int32)[slots], order[slots]
+        at = suffixes[members]
+        again = _by_cover(cover_ranks(words, at), at, group)
+        order[slots], at = members[again], at[again]
+        for offset in (*range(2 * STEP, LENGTH - STEP, STEP), LENGTH - STEP):
+            key = words[at + offset]
+            new[slots[1:]] |= key[1:] != key[:-1]
     return order, np.flatnonzero(new)
 
 
 _SPANS = "key long, start long, end long"
 
 
+def _span_table(*columns: np.ndarray) -> pa.Table:
+    return pa.table([pa.array(c, pa.int64()) for c in columns], names=["key", "start", "end"])
+
+
 def _find(pieces: pa.Table) -> pa.Table:
     """Spans of one bucket's texts that repeat a document with a smaller id.
 
     Equal pieces are sorted once, for the smallest of their ids.  In documents with a
     larger id such a piece is a repeat as a whole."""
+    known = pc.is_null(pieces["text"])
+    settled, pieces = pieces.filter(known), pieces.filter(pc.invert(known))
+    spans = [_span_table(unpack(k), unpack(p), unpack(p) + unpack(n))
+             for k, p, n in zip(*(settled[c].to_pylist() for c in ("keys", "places", "sizes")))]
+    if not len(pieces):
+        return pa.concat_tables(spans)
     column = lambda name: [unpack(x) for x in pieces[name].to_pylist()]
     sizes, places, docs = column("sizes"), column("places"), column("docs")
     sent = b"".join(pa.decompress(t, decompressed_size=int(n.sum()), codec="zstd", asbytes=True)
@@ -138,12 +253,7 @@ def _find(pieces: pa.Table) -> pa.Table:
     ids = np.concatenate([i[d] for i, d in zip(column("ids"), docs)])
     keys = np.concatenate([k[d] for k, d in zip(column("keys"), docs)])
     sizes, places = np.concatenate(sizes), np.concatenate(places)
-    number: dict[bytes, int] = {}
-    ends = np.cumsum(sizes)
-    which = np.fromiter((number.setdefault(sent[a:b], len(number)) for a, b in zip((ends - sizes).tolist(), ends.tolist())),
-                        np.int64, len(sizes))
-    least = np.full(len(number), NO_ID)
-    np.minimum.at(least, which, ids)
+    number, which, least = _distinct(sent, sizes, ids)
 
     data = np.frombuffer(b"".join(number), np.uint8)
     lengths = np.fromiter(map(len, number), np.int64, len(number))
@@ -162,9 +272,9 @@ def _find(pieces: pa.Table) -> pa.Table:
     n = np.diff(found.first)[which[others]]
     run = np.arange(n.sum()) + np.repeat(found.first[which[others]] - np.cumsum(n) + n, n)
     of = np.repeat(others, n)
-    return pa.table({"key": np.concatenate([keys[of], keys[later]]),
-                     "start": np.concatenate([places[of] + inside[found.starts[run]], places[later]]),
-                     "end": np.concatenate([places[of] + inside[found.ends[run] - 1] + LENGTH, (places + sizes)[later]])})
+    return pa.concat_tables([
+        *spans, _span_table(keys[later], places[later], (places + sizes)[later]),
+        _span_table(keys[of], places[of] + inside[found.starts[run]], places[of] + inside[found.ends[run] - 1] + LENGTH)])
 
 
 _KEPT = StructType().add("n_removed", LongType()).add("n_spans", LongType()).add("kept", BinaryType())

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from incimart.llm.repeats import LENGTH, document_repeats, without_repeats
+import numpy as np
+
+from incimart.llm.repeats import LENGTH, document_repeats, equal_strings, without_repeats
 from llm.helpers import ODD_TEXTS, documents
 
 
@@ -37,6 +39,17 @@ def test_removed_bytes_match_plain_search(spark):
         assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == want[r.id]
 
 
+def test_long_ties_are_sorted_by_cover_ranks():
+    rng = random.Random(5)
+    parts = ["".join(rng.choice("ab") for _ in range(n)) for n in (17, 30, 64, 200)] + ["ab" * 60, "a" * 90, "\0" * 70]
+    data = "".join(rng.choice(parts) for _ in range(300)).encode()
+    places = np.arange(0, len(data) - LENGTH + 1)
+    order, starts = equal_strings(np.frombuffer(data, np.uint8), places)
+    strings = [data[k:k + LENGTH] for k in places[order]]
+    assert strings == sorted(strings)
+    assert starts.tolist() == [k for k in range(len(strings)) if not k or strings[k] != strings[k - 1]]
+
+
 def test_query_and_empty_table(spark, odd):
     assert document_repeats(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
     assert without_repeats(documents(spark, ["x"]).limit(0)).count() == 0
