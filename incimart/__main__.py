@@ -17,9 +17,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from incimart.plans import accidents, cases, crimes, linkage, maintenance, mart, models, reports
+from incimart.plans import (accidents, cases, crimes, incidents, linkage, maintenance, mart, matching, models, patterns,
+                            profiles, reports, response)
 
-QUERY_MODULES = (accidents, cases, crimes, linkage, maintenance, mart, models, reports)
+QUERY_MODULES = (accidents, cases, crimes, incidents, linkage, maintenance, mart, matching, models, patterns, profiles,
+                 reports, response)
 
 
 def published_queries() -> dict:
