@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
@@ -29,7 +30,7 @@ from incimart.sources.tables import read_table
 WINDOW = 10
 SAMPLE = 8
 # The benchmark is searched in parts of at most this many bytes of text.
-PART_BYTES = 32 << 20
+PART_BYTES = 8 << 20
 # Text bytes in a training shard with an index of its own.
 SHARD_BYTES = 4 << 20
 END, SEPARATOR, FIRST_WORD = 0, 1, 2
@@ -41,13 +42,16 @@ _HITS = (StructType().add("n_words", LongType()).add("word_spans", _SPANS).add("
 
 
 class Phrases(NamedTuple):
-    """Benchmark phrases: the hashes of their words (sorted), each phrase as
-    symbols with END before a short one, and the items each one comes from."""
+    """Benchmark phrases as places in the items' words, so that overlapping ones share their room."""
 
-    vocabulary: np.ndarray
-    symbols: np.ndarray
+    vocabulary: np.ndarray  # hashes of the words, sorted
+    symbols: np.ndarray  # the items' words one after the other; END fills short items up to a window
+    window: int
+    starts: np.ndarray  # where each phrase's window starts
     lengths: np.ndarray
-    items: list[list[str]]
+    first: np.ndarray  # phrase p comes from the items of[first[p]:first[p + 1]]
+    of: np.ndarray
+    ids: list[str]
 
 
 def _words(texts: pa.Array):
@@ -57,18 +61,40 @@ def _words(texts: pa.Array):
     return data, offsets, words, hash_runs(data, words.starts, words.ends)
 
 
+def _window_ranks(symbols: np.ndarray, size: int) -> np.ndarray:
+    """A number for the ``size`` symbols from each place on, the same for equal ones:
+    pairs of numbers give those of twice the width."""
+    paired = lambda left, right, at: np.unique(left << 32 | np.append(right[at:], np.zeros(min(at, len(right)), np.int64)),
+                                               return_inverse=True)[1]
+    ranks, power = np.zeros(len(symbols), np.int64), symbols.astype(np.int64)
+    width, done = 1, 0
+    while width <= size:
+        if size & width:
+            ranks = paired(ranks, power, done)
+            done += width
+        if width * 2 <= size:
+            power = paired(power, power, width)
+        width *= 2
+    return ranks
+
+
 def phrases_of(items: list[tuple[str, str]], window: int = WINDOW) -> Phrases:
     """All distinct phrases of ``(item id, text)`` rows."""
     _, _, words, hashes = _words(pa.array([t for _, t in items], pa.string()))
     vocabulary = np.unique(hashes)
-    symbols = np.searchsorted(vocabulary, hashes) + FIRST_WORD
-    found: dict[tuple[int, ...], set[str]] = {}
-    for (item, _), a, b in zip(items, words.first[:-1], words.first[1:]):
-        own = tuple(symbols[a:b].tolist())
-        for k in range(max(1, len(own) - window + 1) if own else 0):
-            found.setdefault(own[k:k + window], set()).add(item)
-    padded = np.array([(END,) * (window - len(p)) + p for p in found], np.int64).reshape(-1, window)
-    return Phrases(vocabulary, padded, np.array([len(p) for p in found], np.int64), [sorted(i) for i in found.values()])
+    count = np.diff(words.first)
+    missing = np.where(count > 0, np.maximum(window - count, 0), 0)
+    ends = np.cumsum(count + missing)
+    symbols = np.full(max(window, int(count.sum() + missing.sum())), END, np.int32)
+    symbols[np.arange(len(hashes)) + np.repeat(np.cumsum(missing), count)] = np.searchsorted(vocabulary, hashes) + FIRST_WORD
+    item = np.repeat(np.arange(len(items)), count + missing)
+    starts = np.flatnonzero(ends[item] - np.arange(len(item)) >= window)
+    _, once, phrase = np.unique(_window_ranks(symbols, window)[starts], return_index=True, return_inverse=True)
+    pairs = np.unique(phrase << 32 | item[starts])
+    starts = starts[once]
+    small = lambda values: values.astype(np.int32)
+    return Phrases(vocabulary, symbols, window, small(starts), small(window - missing[item[starts]]),
+                   small(np.searchsorted(pairs >> 32, np.arange(len(starts) + 1))), small(pairs & 0xFFFFFFFF), [i for i, _ in items])
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
@@ -125,14 +151,15 @@ class FMIndex:
             start, place = (np.where(right, zeros + ones[p], p - ones[p]) for p in (start, place))
         return place - start
 
-    def search(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Range of suffixes that start with each string (END before short ones)."""
-        low = np.zeros(len(strings), np.int64)
-        high = np.full(len(strings), len(self.before), np.int64)
-        live = np.arange(len(strings))
+    def search(self, strings: np.ndarray, rows: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Range of suffixes that start with each string (END before short ones), or with those at ``rows``."""
+        rows = np.arange(len(strings)) if rows is None else rows
+        low = np.zeros(len(rows), np.int64)
+        high = np.full(len(rows), len(self.before), np.int64)
+        live = np.arange(len(rows))
         for column in reversed(range(strings.shape[1])):
-            live = live[(strings[live, column] != END) & (low[live] < high[live])]
-            symbol = strings[live, column]
+            live = live[(strings[rows[live], column] != END) & (low[live] < high[live])]
+            symbol = strings[rows[live], column]
             known = symbol < len(self.first) - 1
             high[live[~known]] = low[live[~known]]
             live, symbol = live[known], symbol[known]
@@ -183,7 +210,7 @@ def _search_block(texts: pa.Array, earlier: pa.Array | None, phrases: Phrases) -
     if len(hashes) and len(phrases.vocabulary):
         symbols, word = _shard_symbols(hashes, words.first, phrases.vocabulary)
         index = FMIndex(symbols)
-        low, high = index.search(phrases.symbols)
+        low, high = index.search(sliding_window_view(phrases.symbols, phrases.window), phrases.starts)
         counts = high - low
         which = np.repeat(np.arange(len(low)), counts)
         suffixes = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts) + low[which]
@@ -192,7 +219,7 @@ def _search_block(texts: pa.Array, earlier: pa.Array | None, phrases: Phrases) -
         np.add.at(change, start + phrases.lengths[which], -1)
         rows = np.searchsorted(words.first, start, side="right") - 1
         for row, phrase in np.unique(np.stack([rows, which], 1), axis=0).tolist():
-            items.setdefault(row, set()).update(phrases.items[phrase])
+            items.setdefault(row, set()).update(phrases.ids[k] for k in phrases.of[phrases.first[phrase]:phrases.first[phrase + 1]])
     hit = np.cumsum(change[:-1]) > 0
     listed, starts, ends = _spans(hit, words.first)
     begin = np.repeat(words.first[:-1], np.diff(listed.to_numpy()))
