@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from incimart.llm.packing import pack, unpack
-from incimart.llm.textbytes import blocks, mix, repeated, runs, utf8_bytes
+from incimart.llm.textbytes import blocks, factors, mix, repeated, runs, utf8_bytes
 from incimart.sources.tables import read_table
 
 LENGTH = 50
@@ -34,6 +34,8 @@ STEP = 8
 # Text bytes whose suffixes share a bucket, on average.
 BUCKET_BYTES = 3 << 19
 NO_ID = np.iinfo(np.int64).max
+# Places whose strings are hashed together, so that they stay in the processor's cache.
+HASHED_AT_ONCE = 1 << 15
 # A difference cover: for any two places, some step below PERIOD leads both to places whose
 # remainders are in COVER.  PERIOD must not exceed the 2 * STEP bytes compared before.
 PERIOD = 13
@@ -120,19 +122,20 @@ def _send(buckets: int):
                 rows = np.searchsorted(offsets, starts, side="right") - 1
                 bucket = (least % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                parts.append((bucket[order], starts[order], (ends - starts + LENGTH - 1)[order], rows[order], alike[order], offsets, data, a))
+                parts.append((bucket[order], starts[order], (ends - starts + LENGTH - 1)[order], rows[order], alike[order], offsets, data.tobytes(), a))
             for bucket in np.unique(np.concatenate([p[0] for p in parts])).tolist() if parts else ():
                 text, sizes, at, row, same = [], [], [], [], []
                 for of, starts, lengths, rows, alike, offsets, data, a in parts:
                     low, high = np.searchsorted(of, [bucket, bucket + 1])
                     if high > low:
                         s, n, r = starts[low:high], lengths[low:high], rows[low:high]
-                        text.append(data[np.arange(n.sum()) + np.repeat(s - np.cumsum(n) + n, n)])
+                        text += map(data.__getitem__, map(slice, s.tolist(), (s + n).tolist()))
                         sizes.append(n)
                         at.append(s - offsets[r])
                         row.append(r + a)
                         same.append(alike[low:high])
-                text, sizes, at, row, same = map(np.concatenate, (text, sizes, at, row, same))
+                text = np.frombuffer(b"".join(text), np.uint8)
+                sizes, at, row, same = map(np.concatenate, (sizes, at, row, same))
                 later = _copies(text, sizes, ids[row], same)
                 if later.any():
                     settled.append((keys[row[later]], at[later], (at + sizes)[later]))
@@ -155,15 +158,20 @@ def _sorted_within(group: np.ndarray, key: np.ndarray) -> np.ndarray:
     return order[np.sort(group[order].astype(np.int64) << 32 | np.arange(len(order))) & 0xFFFFFFFF]
 
 
+def _reached(size: int, suffixes: np.ndarray) -> np.ndarray:
+    """Which of ``size`` bytes are among the first ``LENGTH`` of a suffix."""
+    change = np.zeros(size + 1, np.int8)
+    change[suffixes] += 1
+    change[suffixes + LENGTH] -= 1
+    return np.cumsum(change, dtype=np.int32)[:-1] > 0
+
+
 def cover_ranks(words: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     """Ranks of the suffixes at the cover's places, as far as ``LENGTH`` bytes after the given ones.
 
     The strings of one period are ranked first.  As a period later the cover has a place
     again, pairs of ranks then give those of two and of four periods."""
-    near = np.zeros(len(words) + 1, np.int8)
-    near[suffixes] += 1
-    near[suffixes + LENGTH] -= 1
-    sample = np.flatnonzero(np.cumsum(near, dtype=np.int32)[:-1])
+    sample = np.flatnonzero(_reached(len(words), suffixes))
     sample = sample[_COVERED[sample % PERIOD]]
     dense = lambda values: np.unique(values, return_inverse=True)[1] + 1
     ranks = dense(dense(words[sample]) << 32 | dense(words[sample + PERIOD - STEP]))
@@ -198,6 +206,30 @@ def _by_cover(ranks: np.ndarray, suffixes: np.ndarray, group: np.ndarray) -> np.
     return order
 
 
+def may_repeat(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Which of the ascending ``suffixes`` may share their first ``LENGTH`` bytes with another one:
+    all that do, and hardly any others.  A string whose hash no other has needs no sorting."""
+    keys = np.empty(len(suffixes), np.uint64)
+    first, second, third = factors(3)
+    for start in range(0, len(data), HASHED_AT_ONCE):
+        low, high = np.searchsorted(suffixes, [start, start + HASHED_AT_ONCE])
+        if high > low:
+            strings = _eight_bytes(data[start:start + HASHED_AT_ONCE + LENGTH - 1])
+            strings = mix(strings[:-STEP] * first + strings[STEP:])
+            strings = strings[:-2 * STEP] * second + strings[2 * STEP:]
+            at = suffixes[low:high] - start
+            keys[low:high] = mix(strings[at] * third + strings[at + LENGTH - 4 * STEP])
+    # Sorting (hash, number) as one number is much faster than an argsort.
+    bits = np.uint64(len(suffixes).bit_length())
+    keys = np.sort(keys >> bits << bits | np.arange(len(suffixes), dtype=np.uint64))
+    same = keys[1:] >> bits == keys[:-1] >> bits
+    number = (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    out = np.zeros(len(suffixes), bool)
+    out[number[1:][same]] = True
+    out[number[:-1][same]] = True
+    return out
+
+
 def equal_strings(data: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort suffixes as far as ``LENGTH`` bytes: by sixteen bytes, and those that still tie by
     the ranks of a difference cover.  Returns the order and where each group of equal
@@ -260,11 +292,16 @@ def _find(pieces: pa.Table) -> pa.Table:
     count = lengths - LENGTH + 1
     piece = np.repeat(np.arange(len(lengths), dtype=np.int32), count)
     inside = np.arange(len(piece), dtype=np.int32) - np.repeat((np.cumsum(count) - count).astype(np.int32), count)
-    order, starts = equal_strings(data, (np.cumsum(lengths) - lengths)[piece] + inside)
-    own = least[piece]
-    smallest = np.repeat(np.minimum.reduceat(own[order], starts), np.diff(np.append(starts, len(order))))
+    suffixes = (np.cumsum(lengths) - lengths)[piece] + inside
     again = np.zeros(len(piece), bool)
-    again[order] = own[order] > smallest
+    chosen = np.flatnonzero(may_repeat(data, suffixes))
+    if len(chosen):
+        # The other bytes are left out before sorting.
+        needed = _reached(len(data), suffixes[chosen])
+        order, starts = equal_strings(data[needed], np.cumsum(needed, dtype=np.int32)[suffixes[chosen]] - 1)
+        order = chosen[order]
+        own = least[piece[order]]
+        again[order] = own > np.repeat(np.minimum.reduceat(own, starts), np.diff(np.append(starts, len(order))))
     found = runs(again, np.concatenate([[0], np.cumsum(count)]))
 
     later = ids > least[which]

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from incimart.llm.repeats import LENGTH, document_repeats, equal_strings, without_repeats
+from incimart.llm.repeats import LENGTH, document_repeats, equal_strings, may_repeat, without_repeats
 from llm.helpers import ODD_TEXTS, documents
 
 
@@ -50,6 +50,15 @@ def test_long_ties_are_sorted_by_cover_ranks():
     assert starts.tolist() == [k for k in range(len(strings)) if not k or strings[k] != strings[k - 1]]
 
 
+def test_only_strings_that_repeat_are_sorted():
+    rng = random.Random(3)
+    passage = rng.randbytes(120)
+    data = rng.randbytes(40_000) + passage + rng.randbytes(30_000) + passage + rng.randbytes(77)
+    places = np.arange(0, len(data) - LENGTH + 1)
+    found = places[may_repeat(np.frombuffer(data, np.uint8), places)]
+    assert found.tolist() == [start + k for start in (40_000, 70_120) for k in range(120 - LENGTH + 1)]
+
+
 def test_query_and_empty_table(spark, odd):
     assert document_repeats(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
     assert without_repeats(documents(spark, ["x"]).limit(0)).count() == 0
