@@ -113,11 +113,16 @@ def approx_case_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: in
 def approx_distinct_neighbourhoods_by_borough(spark: SparkSession, data_dir: str,
                                               rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct neighbourhoods per borough, with the
-    exact number of distinct case files."""
+    exact number of distinct case files.
+
+    They are counted apart: one aggregation for both would keep a sketch for
+    every case file instead of one per borough."""
     cases = read_case_files(spark, data_dir)
-    return (cases.groupBy(borough().alias("alcaldia"))
-            .agg(F.approx_count_distinct("colonia_hecho", rsd).cast("bigint").alias("colonias"),
-                 F.count_distinct("id_carpeta").alias("carpetas")))
+    places = cases.groupBy(borough().alias("alcaldia")).agg(
+        F.approx_count_distinct("colonia_hecho", rsd).cast("bigint").alias("colonias"))
+    files = cases.groupBy(borough().alias("_alcaldia")).agg(F.count_distinct("id_carpeta").alias("carpetas"))
+    return (places.join(files, F.col("alcaldia").eqNullSafe(F.col("_alcaldia")))
+            .select("alcaldia", "colonias", "carpetas"))
 
 
 def approx_top_neighbourhoods(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

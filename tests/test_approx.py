@@ -32,6 +32,12 @@ def test_distinct_neighbourhoods_within_five_percent(spark, sf001):
         assert got[a][1] == n and abs(got[a][0] - c) <= 0.05 * c
 
 
+def test_neighbourhood_sketches_are_kept_per_borough_only(spark, sf001):
+    plan = cases.approx_distinct_neighbourhoods_by_borough(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("id_carpeta" in line for line in sketches)
+
+
 def test_delay_quantiles_within_one_percent_of_rank(spark, sf001):
     _, delays = duckdb_rows(f"WITH {CASE_DELAYS_CTE} SELECT categoria_delito, demora FROM delays", sf001)
     by_cat: dict = {}
