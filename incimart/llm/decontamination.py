@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from incimart.llm.textbytes import LOWER, blocks, byte_class, hash_runs, runs, utf8_bytes
+from incimart.llm.textbytes import LOWER, blocks, byte_class, hash_runs, release_memory, runs, utf8_bytes
 from incimart.sources.tables import read_table
 
 WINDOW = 10
@@ -33,6 +33,8 @@ SAMPLE = 8
 PART_BYTES = 8 << 20
 # Text bytes in a training shard with an index of its own.
 SHARD_BYTES = 4 << 20
+# Words that are hashed together.
+HASHED_AT_ONCE = 1 << 15
 END, SEPARATOR, FIRST_WORD = 0, 1, 2
 
 _WORD = byte_class(lambda b: 48 <= b <= 57 or 97 <= b <= 122 or b >= 128)
@@ -58,7 +60,9 @@ def _words(texts: pa.Array):
     data, offsets = utf8_bytes(texts)
     data = LOWER[data]
     words = runs(_WORD[data], offsets)
-    return data, offsets, words, hash_runs(data, words.starts, words.ends)
+    # Hashing takes some thirty bytes per byte of text, so it is done in pieces.
+    pieces = [slice(a, a + HASHED_AT_ONCE) for a in range(0, len(words.starts), HASHED_AT_ONCE)]
+    return data, offsets, words, np.concatenate([np.zeros(0, np.uint64), *(hash_runs(data, words.starts[p], words.ends[p]) for p in pieces)])
 
 
 def _window_ranks(symbols: np.ndarray, size: int) -> np.ndarray:
@@ -140,7 +144,7 @@ class FMIndex:
         level = self.before
         for bit in reversed(range(int(symbols.max()).bit_length())):
             ones = (level >> bit) & 1
-            self.levels.append((bit, int(len(ones) - ones.sum()), np.concatenate([[0], np.cumsum(ones)])))
+            self.levels.append((bit, int(len(ones) - ones.sum()), np.append(np.int32(0), np.cumsum(ones, dtype=np.int32))))
             level = np.concatenate([level[ones == 0], level[ones == 1]])
 
     def rank(self, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -215,6 +219,7 @@ def _search_block(texts: pa.Array, earlier: pa.Array | None, phrases: Phrases) -
         which = np.repeat(np.arange(len(low)), counts)
         suffixes = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts) + low[which]
         start = word[index.locate(suffixes)]
+        del index  # the largest part of the memory
         np.add.at(change, start, 1)
         np.add.at(change, start + phrases.lengths[which], -1)
         rows = np.searchsorted(words.first, start, side="right") - 1
@@ -225,9 +230,9 @@ def _search_block(texts: pa.Array, earlier: pa.Array | None, phrases: Phrases) -
     begin = np.repeat(words.first[:-1], np.diff(listed.to_numpy()))
     span = lambda a, b: pa.ListArray.from_arrays(listed, pa.StructArray.from_arrays([pa.array(a), pa.array(b)], names=["start", "end"]))
     # Characters: bytes from the row's start without continuation bytes.
-    continued = np.concatenate([[0], np.cumsum((data & 0xC0) == 0x80)])
+    continued = np.flatnonzero((data & 0xC0) == 0x80)
     row_start = np.repeat(offsets[:-1], np.diff(listed.to_numpy()))
-    chars = lambda at: at - row_start - (continued[at] - continued[row_start])
+    chars = lambda at: at - row_start - (np.searchsorted(continued, at) - np.searchsorted(continued, row_start))
     no_words = np.zeros(0, np.int64)
     return pa.StructArray.from_arrays(
         [pa.array(np.diff(words.first)), span(starts - begin, ends - begin),
@@ -239,6 +244,7 @@ def _search_block(texts: pa.Array, earlier: pa.Array | None, phrases: Phrases) -
 def _searcher(phrases: Phrases):
     def search(texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
         parts = [_search_block(texts.slice(a, b - a), earlier and earlier.slice(a, b - a), phrases) for a, b in blocks(texts, SHARD_BYTES)]
+        release_memory()
         return pa.concat_arrays(parts) if parts else pa.array([], _search_block(texts, None, phrases).type)
 
     first = F.arrow_udf(lambda texts: search(texts), _HITS)
