@@ -50,6 +50,18 @@ def test_profiles_of_files_add_up(spark, tmp_path):
     assert read() == _profile("t", "v", [v for column in values.values() for v in column])
 
 
+def test_new_files_share_one_aggregation(spark, tmp_path, monkeypatch):
+    values = {"a": ["-9223372036854775808", "0" * 30 + "7"], "b": ["-9223372036854775809"], "c": []}
+    for name, column in values.items():
+        spark.createDataFrame([(v,) for v in column], "v string").coalesce(1).write.parquet(str(tmp_path / name))
+    written = []
+    monkeypatch.setattr(profiles, "replace_parts", lambda rows, store, parts: written.append(rows))
+    profiles.add_profiles(spark, str(tmp_path / "store"), "t", [str(tmp_path / n) for n in values])
+    assert written[0]._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+    found = {r.part[-1]: (r.filas, r.no_enteros, r.no_decimales) for r in written[0].collect()}
+    assert found == {"a": (2, 0, 0), "b": (1, 1, 0), "c": (0, 0, 0)}
+
+
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
 def test_repaired_mart(spark, request, tmp_path, folder):
     folder = request.getfixturevalue(folder)
