@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from incimart.llm.textbytes import by_blocks, byte_class, runs, utf8_bytes
+from incimart.llm.textbytes import blocks, by_blocks, byte_class, release_memory, runs, utf8_bytes
 from incimart.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "ident", "key", "endpoint")
@@ -175,10 +175,7 @@ def find_credentials(texts: pa.Array) -> pa.Array:
     return by_blocks(texts, _find_block)
 
 
-@F.arrow_udf(StringType())
-def redact(texts: pa.Array, findings: pa.Array) -> pa.Array:
-    """Column function: the text with every finding replaced by ``REDACTED``;
-    findings that overlap are replaced as one.  A null text stays null."""
+def _redact_block(texts: pa.Array, findings: pa.Array) -> pa.Array:
     out = []
     for text, spans in zip(texts.to_pylist(), findings.to_pylist()):
         if text and spans:
@@ -192,6 +189,15 @@ def redact(texts: pa.Array, findings: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+@F.arrow_udf(StringType())
+def redact(texts: pa.Array, findings: pa.Array) -> pa.Array:
+    """Column function: the text with every finding replaced by ``REDACTED``;
+    findings that overlap are replaced as one.  A null text stays null."""
+    parts = [_redact_block(texts.slice(a, b - a), findings.slice(a, b - a)) for a, b in blocks(texts)]
+    release_memory()
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
 def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the credentials in every document."""
     found = (read_table(spark, data_dir, "documents")

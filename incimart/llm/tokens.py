@@ -15,6 +15,7 @@ import base64
 import heapq
 import itertools
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incimart.llm.textbytes import blocks
+from incimart.llm.textbytes import blocks, release_memory
 from incimart.sources.tables import read_table
 
 # How texts are split before encoding; merges never cross these pieces.
@@ -31,7 +32,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Texts split into words at a time, which bounds the word objects in memory.
 SPLIT_ROWS = 500
 # Text bytes whose distinct words are encoded together.
-WORD_BLOCK_BYTES = 6 << 20
+WORD_BLOCK_BYTES = 2 << 20
+# Neighbouring tokens whose merges are looked up at once.
+RANKED_AT_ONCE = 1 << 16
 # Bytes of ids that are decoded at once.
 ID_BLOCK_BYTES = 4 << 20
 END = -1
@@ -61,10 +64,10 @@ class Merges:
         for part in (self.pairs[:-1] >> 32, self.pairs[:-1] & 0xFFFFFFFF):
             np.minimum.at(lowest, part, self.merged[:-1])
         self.opens_earlier = lowest < np.arange(len(lowest))
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
 
     def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         at = np.searchsorted(self.pairs, pair)
         return np.where((self.pairs[at] == pair) & (left != END), self.merged[at], NO_MERGE)
 
@@ -74,19 +77,20 @@ def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.nd
     if not words:
         return np.zeros(0, "<u4"), np.zeros(0, np.int64)
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    text = np.frombuffer(b"\0".join(words) + b"\0", np.uint8)
     word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-    tokens = merges.byte_ids[text]
+    tokens = merges.byte_ids[np.frombuffer(b"\0".join([*words, b""]), np.uint8)]
     tokens[np.cumsum(lengths) - 1] = END
     after, before = np.arange(1, len(tokens) + 1, dtype=np.int32), np.arange(-1, len(tokens) - 1, dtype=np.int32)
-    rank_at = np.append(merges.of(tokens[:-1], tokens[1:]), NO_MERGE).astype(np.int32)  # of the pair that starts here
-    order = np.argsort(rank_at, kind="stable")
-    order = order[:np.searchsorted(rank_at[order], NO_MERGE)]
+    rank_at = np.full(len(tokens), NO_MERGE, np.int32)  # of the pair that starts here
+    for a in range(0, len(tokens) - 1, RANKED_AT_ONCE):
+        right = tokens[a + 1:a + 1 + RANKED_AT_ONCE]
+        rank_at[a:a + len(right)] = merges.of(tokens[a:a + len(right)], right)
+    order = np.flatnonzero(rank_at != NO_MERGE).astype(np.int32)
+    order = order[np.argsort(rank_at[order], kind="stable")]
     present, first = np.unique(rank_at[order], return_index=True)
-    order = order.astype(np.int32)
     # The inverted index: merge -> places where its pair stands, at first and since then.
     given = {r: order[a:b] for r, a, b in zip(present.tolist(), first.tolist(), [*first[1:].tolist(), len(order)])}
-    places: dict[int, list[int]] = {r: [] for r in given}
+    places = {r: array("i") for r in given}
     waiting = list(places)
     dead = np.zeros(len(tokens), bool)
 
@@ -97,7 +101,7 @@ def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.nd
             if r in places:
                 places[r].append(place)
             else:
-                places[r] = [place]
+                places[r] = array("i", (place,))
                 heapq.heappush(waiting, r)
 
     while waiting:
@@ -117,7 +121,7 @@ def replay_merges(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.nd
             if merges.opens_earlier[rank]:  # then a word's next place has to wait for what this merge opens up
                 leads = np.concatenate([[True], word[at[1:]] != word[at[:-1]]])
                 if not leads.all():
-                    places[rank] = at[~leads].tolist()
+                    places[rank] = array("i", at[~leads].tolist())
                     heapq.heappush(waiting, rank)
                     at = at[leads]
         gone = after[at]
@@ -159,7 +163,9 @@ def encoder(ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN) -> Call
         split = regex.compile(split_pattern).findall
         for batch in batches:
             for a, b in blocks(batch, WORD_BLOCK_BYTES):
-                yield pa.array(encode_block(batch.slice(a, b - a), split), pa.binary())
+                ids = pa.array(encode_block(batch.slice(a, b - a), split), pa.binary())
+                release_memory()
+                yield ids
 
     return encode.asNondeterministic()
 

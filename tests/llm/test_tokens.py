@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import tracemalloc
+
 import numpy as np
 import pytest
 import tiktoken
@@ -33,3 +36,16 @@ def test_lower_merge_that_appears_late_goes_first():
     words = ["abab", "ababab", "aabab", "bababa", "abaab", "x"]
     ids, counts = replay_merges([w.encode() for w in words], Merges(ranks))
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode_ordinary(w) for w in words]
+
+
+def test_merging_needs_little_memory(ranks):
+    rng = random.Random(1)
+    words = ["".join(rng.choices("etaoinshrdlu", k=8)).encode() for _ in range(50_000)]  # made up
+    merges = Merges(ranks)
+    tracemalloc.start()
+    try:
+        replay_merges(words, merges)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 54 * sum(map(len, words))
